@@ -1,0 +1,23 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides (a universe, a failure list) are broadcast up to this many
+# rows; a larger side falls back to a shuffled join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the frame is.  Beyond the bound the frame is returned unhinted and
+    the planner chooses a shuffled join (or a runtime broadcast under
+    adaptive execution when the side turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,36 @@
+"""Every model and report against its DuckDB statement, on regular and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from equity_income.plans import analytics as a
+from tests.oracle import assert_same_rows
+
+CASES = {
+    "clean_prices": (a.clean_prices_job, a.CLEAN_PRICES_SQL),
+    "clean_dividends": (a.clean_dividends_job, a.CLEAN_DIVIDENDS_SQL),
+    "conform_fundamentals": (a.conform_fundamentals_job, a.CONFORM_FUNDAMENTALS_SQL),
+    "annual_dividends": (a.annual_dividends_job, a.ANNUAL_DIVIDENDS_SQL),
+    "complete_year_dividends": (a.complete_year_dividends_job, a.COMPLETE_YEAR_DIVIDENDS_SQL),
+    "dividend_cagr": (a.dividend_cagr_job, a.DIVIDEND_CAGR_SQL),
+    "yield_history": (a.yield_history_job, a.YIELD_HISTORY_SQL),
+    "year_end_prices": (a.year_end_prices_job, a.YEAR_END_PRICES_SQL),
+    "latest_prices": (a.latest_prices_job, a.LATEST_PRICES_SQL),
+    "company_overview": (a.company_overview_job, a.COMPANY_OVERVIEW_SQL),
+    "buy_signals": (a.buy_signals_job, a.BUY_SIGNALS_SQL),
+    "dividend_growth": (a.dividend_growth_job, a.DIVIDEND_GROWTH_SQL),
+    "relative_valuation": (a.relative_valuation_job, a.RELATIVE_VALUATION_SQL),
+    "sector_summary": (a.sector_summary_job, a.SECTOR_SUMMARY_SQL),
+    "top_dividend_growers": (a.top_dividend_growers_job, a.TOP_DIVIDEND_GROWERS_SQL),
+    "top_yield_premiums": (a.top_yield_premiums_job, a.TOP_YIELD_PREMIUMS_SQL),
+    "largest_sectors": (a.largest_sectors_job, a.LARGEST_SECTORS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_matches_duckdb(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
