@@ -185,7 +185,7 @@ def refresh_raw_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _NUMERIC_KEYS = [(name, key) for name, key in feeds.VENDOR_KEYS.items() if name not in feeds.TEXT_FIELDS]
 
 
-def _flatten_sql(source: str) -> str:
+def flatten_sql(source: str) -> str:
     text = [f"json_extract_string(p.payload, '$.{feeds.VENDOR_KEYS[n]}') as {n}" for n in ("long_name", "sector", "industry")]
     numbers = {n: f"cast(json_extract_string(p.payload, '$.{k}') as double)" for n, k in _NUMERIC_KEYS}
     order = [
@@ -222,7 +222,7 @@ select ticker,
 from dividend_feed
 """
 
-FLATTEN_FUNDAMENTALS_SQL = _flatten_sql("vendor_payloads")
+FLATTEN_FUNDAMENTALS_SQL = flatten_sql("vendor_payloads")
 
 LATEST_FUNDAMENTALS_SNAPSHOT_SQL = f"""
 with latest as (
@@ -232,7 +232,7 @@ with latest as (
         where ticker in (select ticker from securities)
     ) where rn = 1
 )
-{_flatten_sql("latest")}
+{flatten_sql("latest")}
 """
 
 QUARANTINE_FAILED_TICKERS_SQL = """
