@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,19 +127,22 @@ class LandedHistory:
         never reads the files it replaces.
         """
         rows = self.shape(landed).withColumn(BATCH_COLUMN, F.lit(batch_id).cast(T.LongType()))
-        rows = rows.withColumn(YEAR_COLUMN, F.year("date"))
-        years = [r[0] for r in rows.select(YEAR_COLUMN).distinct().collect()]
-        if not years:
-            return
-        existing = self.stored().filter(F.col(YEAR_COLUMN).isin(years))
-        existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
-        merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(YEAR_COLUMN)
-            .parquet(self.path)
-        )
+        rows = rows.withColumn(YEAR_COLUMN, F.year("date")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            years = [r[0] for r in rows.select(YEAR_COLUMN).distinct().collect()]
+            if not years:
+                return
+            existing = self.stored().filter(F.col(YEAR_COLUMN).isin(years))
+            existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
+            merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(YEAR_COLUMN)
+                .parquet(self.path)
+            )
+        finally:
+            rows.unpersist()
 
 
 def price_history(spark: SparkSession, path: str) -> LandedHistory:
