@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import pct, round_half_away, safe_ratio
-from equity_income.operators.series import last_n_per_key, latest_per_key
+from equity_income.operators.series import at_latest, last_n_per_key
 
 
 def latest_yield(yields: DataFrame) -> DataFrame:
     """Each ticker's yield-history row of its latest year."""
-    return latest_per_key(yields, ["ticker"], ["dividend_year"], ["yield_5y_rolling_avg"])
+    return at_latest(yields, ["ticker"], "dividend_year", ["yield_5y_rolling_avg"])
 
 
 def _distance_from_high(price: F.Column, high: F.Column) -> F.Column:
@@ -113,7 +113,7 @@ def dividend_growth(fundamentals: DataFrame, cagr: DataFrame, annual: DataFrame,
     statistics are NULL, not 0.
     """
     base = fundamentals.select("ticker", "company_name", "sector", "consecutive_years")
-    latest = latest_per_key(annual, ["ticker"], ["dividend_year"], ["annual_dividend"])
+    latest = at_latest(annual, ["ticker"], "dividend_year", ["annual_dividend"])
     stats = recent_growth_stats(annual, recent)
     f = base.join(cagr, "ticker", "left").join(latest, "ticker", "left").join(stats, "ticker", "left")
     return f.select(

@@ -28,6 +28,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return picked.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in order], *[F.col(f"_top.{c}").alias(c) for c in values])
 
 
+def at_latest(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """One row per key: ``order`` and ``values`` of the row with the largest ``order``.
+
+    For tables where ``order`` is unique within a key (one row per ticker
+    and year).  ``max_by`` keeps fixed-width buffers, so Spark runs it as a
+    hash aggregation.
+    """
+    aggs = [F.max(order).alias(order)] + [F.max_by(v, order).alias(v) for v in values]
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def last_n_per_key(df: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:
     """The ``n`` rows that sort last by ``order`` within each key.
 
@@ -70,10 +81,9 @@ def latest_prices(year_end: DataFrame) -> DataFrame:
     year-end row already holds the highest close on that date, so this reads
     one row per ticker and year instead of the whole price history.
     """
-    top = F.max(F.struct("year_end_date", "year_end_price")).alias("_top")
-    latest = year_end.groupBy("ticker").agg(top)
+    latest = at_latest(year_end, ["ticker"], "year_end_date", ["year_end_price"])
     return latest.select(
         "ticker",
-        F.col("_top.year_end_date").alias("price_as_of"),
-        F.col("_top.year_end_price").alias("current_price"),
+        F.col("year_end_date").alias("price_as_of"),
+        F.col("year_end_price").alias("current_price"),
     )

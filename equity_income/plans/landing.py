@@ -50,12 +50,13 @@ class Landed:
 
 @dataclass
 class RawTables:
-    """The three raw tables of a run and the tickers whose fetch failed."""
+    """The three raw tables of a run, the tickers whose fetch failed and the price rows kept before the merge."""
 
     prices: DataFrame
     dividends: DataFrame
     fundamentals: DataFrame
     failed: DataFrame
+    landed_prices: DataFrame
 
 
 def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years: int = PRICE_YEARS) -> RawTables:
@@ -71,10 +72,11 @@ def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years
     tickers = broadcast_if_small(universe.select("ticker"))
     failures = ingest.landed_by(landed.fetch_failures, "failed_at", day)
     failed = ingest.failed_tickers(failures, day)
+    failed_side = broadcast_if_small(failed)
 
     def for_run(feed: DataFrame, landed_col: str) -> DataFrame:
         mine = ingest.landed_by(feed, landed_col, day).join(tickers, "ticker", "left_semi")
-        return ingest.quarantine(mine, failed)
+        return mine.join(failed_side, "ticker", "left_anti")
 
     start = feeds.history_start(day, years)
     price_rows = for_run(landed.price_feed, "landed_at").filter(F.col("bar_time") >= feeds.utc_day_start(start))
@@ -82,7 +84,7 @@ def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years
     dividends = feeds.normalize_dividend_feed(history.refresh_raw_dividends(for_run(landed.dividend_feed, "landed_at")))
     payloads = for_run(landed.vendor_payloads, "fetched_at")
     fundamentals = feeds.latest_fundamentals_snapshot(payloads, universe)
-    return RawTables(prices, dividends, fundamentals, failed)
+    return RawTables(prices, dividends, fundamentals, failed, price_rows)
 
 
 def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -91,7 +93,10 @@ def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date |
     The audit counts rows in the written tables, read back from storage.
     """
     raw = raw_tables(landed, run_date)
-    if raw.prices.isEmpty():
+    # The latest-delivery merge keeps at least one row of every key, so the
+    # raw price table is empty exactly when no landed row survives the
+    # filters; checking before the merge stops at the first such row.
+    if raw.landed_prices.isEmpty():
         raise NoPricesLanded(f"no price rows for the run of {as_date(run_date)}")
     paths = raw_paths(out_dir)
     write_table(raw.prices, paths["prices"])
