@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equity_income.functions import calendar_year, compound_growth, round_half_away
 from equity_income.operators.series import rolling_mean
@@ -120,3 +121,49 @@ def yield_history(annual: DataFrame, year_end: DataFrame, lookback: int = 5) ->
         "dividend_yield",
         round_half_away(mean, 6).alias("yield_5y_rolling_avg"),
     )
+
+
+def observed_growth_streak(annual: DataFrame, universe: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Consecutive complete years of dividend growth seen in the data, beside the curated streak.
+
+    A year counts when its total exceeds the total of the calendar year just
+    before it; a year without payments, or a flat or lower total, ends the
+    streak.  The streak ends at the last complete year before ``as_of`` and
+    is 0 when that year has no payments or did not grow.  Only tickers of
+    the universe with dividends in complete years get a row.  The curated
+    streak can exceed the observed one simply because the data starts later;
+    ``first_year`` says where the data starts.
+    """
+    last = as_date(as_of).year - 1
+    complete = annual.filter(F.col("dividend_year") <= F.lit(last))
+    w = Window.partitionBy("ticker").orderBy("dividend_year")
+    prev_year = F.lag("dividend_year").over(w)
+    prev_total = F.lag("annual_dividend").over(w)
+    grew = (prev_year == F.col("dividend_year") - 1) & (F.col("annual_dividend") > prev_total)
+    flagged = complete.select("ticker", "dividend_year", F.coalesce(grew, F.lit(False)).alias("grew"))
+    per_ticker = flagged.groupBy("ticker").agg(
+        F.min("dividend_year").alias("first_year"),
+        F.max(F.when(~F.col("grew"), F.col("dividend_year"))).alias("_last_break"),
+        F.max(F.when(F.col("dividend_year") == F.lit(last), F.col("grew"))).alias("_grew_last"),
+    )
+    streak = F.when(F.col("_grew_last"), F.lit(last) - F.col("_last_break")).otherwise(F.lit(0)).cast(T.LongType())
+    curated = universe.select("ticker", "consecutive_years")
+    return per_ticker.join(curated, "ticker", "inner").select(
+        "ticker",
+        "consecutive_years",
+        streak.alias("observed_growth_years"),
+        "first_year",
+        F.lit(last).cast(T.LongType()).alias("through_year"),
+    )
+
+
+def dividend_cuts(annual: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Complete years whose total fell below the prior observed year's, with the size of the cut."""
+    complete = complete_year_dividends(annual, as_of)
+    return complete.filter(F.col("yoy_growth_pct") < 0).select(
+        "ticker",
+        "dividend_year",
+        "prior_year_dividend",
+        "annual_dividend",
+        (-F.col("yoy_growth_pct")).alias("cut_pct"),
+    )

@@ -39,6 +39,16 @@ def complete_year_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame
     return landed_models(spark, data_dir).complete_year_dividends
 
 
+def observed_growth_streak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed consecutive years of dividend growth beside the curated streak."""
+    return landed_models(spark, data_dir).observed_growth_streak
+
+
+def dividend_cuts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete years in which a ticker's annual dividend fell."""
+    return landed_models(spark, data_dir).dividend_cuts
+
+
 def dividend_cagr_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five- and ten-year compound dividend growth."""
     return landed_models(spark, data_dir).dividend_cagr
@@ -364,3 +374,27 @@ LARGEST_SECTORS_SQL = models_sql(
        from sector_summary where sector is not null
        order by company_count desc, sector limit 5"""
 )
+
+OBSERVED_GROWTH_STREAK_SQL = models_sql(
+    """select ticker, consecutive_years,
+              cast(case when grew_last then 2025 - last_break else 0 end as bigint) as observed_growth_years,
+              first_year, cast(2025 as bigint) as through_year
+       from (
+           select g.ticker, min(g.dividend_year) as first_year,
+                  max(case when not g.grew then g.dividend_year end) as last_break,
+                  bool_or(g.dividend_year = 2025 and g.grew) as grew_last
+           from (
+               select ticker, dividend_year,
+                      coalesce(lag(dividend_year) over w = dividend_year - 1
+                               and annual_dividend > lag(annual_dividend) over w, false) as grew
+               from annual_dividends where dividend_year <= 2025
+               window w as (partition by ticker order by dividend_year)
+           ) g
+           group by g.ticker
+       ) t
+       join securities s using (ticker)"""
+)
+DIVIDEND_CUTS_SQL = models_sql(
+    """select ticker, dividend_year, prior_year_dividend, annual_dividend, -yoy_growth_pct as cut_pct
+       from annual_dividends where dividend_year < 2026 and yoy_growth_pct < 0"""
+)

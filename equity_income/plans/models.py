@@ -111,6 +111,14 @@ class Models:
     def complete_year_dividends(self) -> DataFrame:
         return metrics.complete_year_dividends(self.annual_dividends, self.as_of)
 
+    @cached_property
+    def observed_growth_streak(self) -> DataFrame:
+        return metrics.observed_growth_streak(self.annual_dividends, self.universe, self.as_of)
+
+    @cached_property
+    def dividend_cuts(self) -> DataFrame:
+        return metrics.dividend_cuts(self.annual_dividends, self.as_of)
+
     @cached_property
     def company_overview(self) -> DataFrame:
         return reports.company_overview(self.conform_fundamentals, self.dividend_cagr, self.latest_prices, self.yield_history)

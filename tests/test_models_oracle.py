@@ -25,6 +25,8 @@ CASES = {
     "top_dividend_growers": (a.top_dividend_growers_job, a.TOP_DIVIDEND_GROWERS_SQL),
     "top_yield_premiums": (a.top_yield_premiums_job, a.TOP_YIELD_PREMIUMS_SQL),
     "largest_sectors": (a.largest_sectors_job, a.LARGEST_SECTORS_SQL),
+    "observed_growth_streak": (a.observed_growth_streak_job, a.OBSERVED_GROWTH_STREAK_SQL),
+    "dividend_cuts": (a.dividend_cuts_job, a.DIVIDEND_CUTS_SQL),
 }
 
 
