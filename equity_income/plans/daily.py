@@ -23,12 +23,13 @@ from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed
 from equity_income.sources.tables import publish_tables, publish_views, read_table, write_table
 
 
-def build(spark: SparkSession, models: Models, target: str) -> DataFrame:
+def build(spark: SparkSession, models: Models, target: str, release: bool = True) -> DataFrame:
     """Publish the views, write the tables under ``target`` and return the model sizes.
 
     Build ``models`` with ``persist=True``: the shared intermediates are
     then cached for the duration of the build, so the five table writes do
-    not recompute them.
+    not recompute them.  With ``release=False`` they stay cached for the
+    caller, who releases them.
     """
     try:
         views = {name: models.model(name) for name in VIEW_MODELS}
@@ -38,7 +39,8 @@ def build(spark: SparkSession, models: Models, target: str) -> DataFrame:
         sizes = [(name, "view", views[name].count()) for name in VIEW_MODELS]
         sizes += [(name, "table", spark.read.parquet(paths[name]).count()) for name in TABLE_MODELS]
     finally:
-        models.release()
+        if release:
+            models.release()
     return spark.createDataFrame(sizes, schemas.MODEL_SIZES)
 
 
@@ -68,10 +70,13 @@ def daily_refresh(spark: SparkSession, landed: landing.Landed, out_dir: str, run
     raw_dividends = read_table(spark, paths["dividends"], schemas.RAW_DIVIDENDS)
     raw_fundamentals = read_table(spark, paths["fundamentals"], schemas.RAW_FUNDAMENTALS)
     models = Models(landed.securities, raw_prices, raw_dividends, raw_fundamentals, as_of=run_date, persist=True)
-    sizes = build(spark, models, f"{base}/models")
-    write_table(sizes, f"{base}/reports/model_sizes")
-    published = {name: spark.table(name) for name in VIEW_MODELS + TABLE_MODELS}
-    write_table(quality.run_rules(published), f"{base}/reports/data_tests")
+    try:
+        sizes = build(spark, models, f"{base}/models", release=False)
+        write_table(sizes, f"{base}/reports/model_sizes")
+        published = {name: spark.table(name) for name in VIEW_MODELS + TABLE_MODELS}
+        write_table(quality.run_rules(published), f"{base}/reports/data_tests")
+    finally:
+        models.release()
     freshness = checks.freshness_report(raw_prices, "date", raw_fundamentals, noon(run_date))
     write_table(freshness, f"{base}/reports/freshness")
     return spark.read.parquet(f"{base}/models/buy_signals")

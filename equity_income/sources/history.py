@@ -16,10 +16,11 @@ table: a replay neither loses nor repeats rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +38,17 @@ YEAR_COLUMN = "_year"
 def latest_landed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose ``landed_at`` equals the latest ``landed_at`` of their key.
 
-    The window is partitioned by the exact key, whose groups hold a handful
-    of deliveries each, so no task receives a large group even when one
-    ticker dominates the feed.
+    The latest delivery per exact key is an aggregate (combined on the map
+    side), and the rows are kept by a semi-join on key and time.  Unlike a
+    window, which must hold every row of a key in one task, the join lets
+    adaptive execution split a key whose copies make up a large share of
+    the feed across many tasks.
     """
-    latest = F.max("landed_at").over(Window.partitionBy(*keys))
-    return feed.withColumn("_latest", latest).filter(F.col("landed_at") == F.col("_latest")).drop("_latest")
+    latest = feed.groupBy(*keys).agg(F.max("landed_at").alias("_latest"))
+    f, l = feed.alias("_f"), latest.alias("_l")
+    same = [F.col(f"_f.{k}").eqNullSafe(F.col(f"_l.{k}")) for k in keys]
+    cond = reduce(lambda a, b: a & b, same, F.col("_f.landed_at") == F.col("_l._latest"))
+    return f.join(l, cond, "left_semi").select(*[F.col(f"_f.{c}").alias(c) for c in feed.columns])
 
 
 def price_history_rows(feed: DataFrame) -> DataFrame:
