@@ -20,6 +20,7 @@ from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.plans import checks, landing
 from equity_income.plans.analytics import MODEL_CTES, models_sql
 from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed_models
+from equity_income.session import run_together
 from equity_income.sources.tables import publish_tables, publish_views, read_table, write_table
 
 
@@ -36,8 +37,11 @@ def build(spark: SparkSession, models: Models, target: str, release: bool = True
         publish_views(views)
         tables = {name: models.model(name) for name in TABLE_MODELS}
         paths = publish_tables(spark, tables, target)
-        sizes = [(name, "view", views[name].count()) for name in VIEW_MODELS]
-        sizes += [(name, "table", spark.read.parquet(paths[name]).count()) for name in TABLE_MODELS]
+        counts = run_together(
+            [views[name].count for name in VIEW_MODELS] + [spark.read.parquet(paths[name]).count for name in TABLE_MODELS]
+        )
+        kinds = [(name, "view") for name in VIEW_MODELS] + [(name, "table") for name in TABLE_MODELS]
+        sizes = [(name, kind, n) for (name, kind), n in zip(kinds, counts)]
     finally:
         if release:
             models.release()
@@ -72,13 +76,16 @@ def daily_refresh(spark: SparkSession, landed: landing.Landed, out_dir: str, run
     models = Models(landed.securities, raw_prices, raw_dividends, raw_fundamentals, as_of=run_date, persist=True)
     try:
         sizes = build(spark, models, f"{base}/models", release=False)
-        write_table(sizes, f"{base}/reports/model_sizes")
         published = {name: spark.table(name) for name in VIEW_MODELS + TABLE_MODELS}
-        write_table(quality.run_rules(published), f"{base}/reports/data_tests")
+        freshness = checks.freshness_report(raw_prices, "date", raw_fundamentals, noon(run_date))
+        reports = {
+            "model_sizes": sizes,
+            "data_tests": quality.run_rules(published),
+            "freshness": freshness,
+        }
+        run_together([lambda df=df, name=name: write_table(df, f"{base}/reports/{name}") for name, df in reports.items()])
     finally:
         models.release()
-    freshness = checks.freshness_report(raw_prices, "date", raw_fundamentals, noon(run_date))
-    write_table(freshness, f"{base}/reports/freshness")
     return spark.read.parquet(f"{base}/models/buy_signals")
 
 

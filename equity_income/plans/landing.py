@@ -22,7 +22,7 @@ from equity_income.operators.joins import broadcast_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.sources import feeds, history
 from equity_income.sources.tables import read_landed, write_table
-from equity_income.session import input_tag, work_dir
+from equity_income.session import input_tag, run_together, work_dir
 
 DEFAULT_RUN_DATE = DEFAULT_AS_OF
 PRICE_YEARS = 10
@@ -99,9 +99,8 @@ def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date |
     if raw.landed_prices.isEmpty():
         raise NoPricesLanded(f"no price rows for the run of {as_date(run_date)}")
     paths = raw_paths(out_dir)
-    write_table(raw.prices, paths["prices"])
-    write_table(raw.dividends, paths["dividends"])
-    write_table(raw.fundamentals, paths["fundamentals"])
+    outputs = {"prices": raw.prices, "dividends": raw.dividends, "fundamentals": raw.fundamentals}
+    run_together([lambda df=df, path=paths[k]: write_table(df, path) for k, df in outputs.items()])
     written = {k: spark.read.parquet(p) for k, p in paths.items()}
     failed = raw.failed
     return ingest.landing_audit(landed.securities, written["prices"], written["dividends"], written["fundamentals"], failed)
@@ -165,8 +164,9 @@ def quarantine_failed_tickers_job(spark: SparkSession, data_dir: str, run_date:
     landed = Landed.read(spark, data_dir)
     failed = ingest.failed_tickers(landed.fetch_failures, run_date)
     out = default_out_dir(spark, data_dir, "quarantine")
-    for name, feed in (("price_feed", landed.price_feed), ("dividend_feed", landed.dividend_feed), ("vendor_payloads", landed.vendor_payloads)):
-        write_table(ingest.quarantine(feed, failed), f"{out}/{name}")
+    feeds_by_name = {"price_feed": landed.price_feed, "dividend_feed": landed.dividend_feed, "vendor_payloads": landed.vendor_payloads}
+    failed_side = broadcast_if_small(failed)
+    run_together([lambda f=f, n=n: write_table(f.join(failed_side, "ticker", "left_anti"), f"{out}/{n}") for n, f in feeds_by_name.items()])
     return ingest.quarantine_report(failed, landed.price_feed, landed.dividend_feed, landed.vendor_payloads)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +78,23 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def input_tag(path: str) -> str:
     """A short stable tag for an input folder, so outputs of different inputs never collide."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+# Independent writes of one run are submitted from this many threads, as
+# separate Spark jobs that share the cluster.
+WRITE_THREADS = 4
+
+
+def run_together(tasks, threads: int = WRITE_THREADS) -> list:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent writes overlap instead of queueing.  The first failure is
+    raised once every task has finished.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income import schemas
+from equity_income.session import run_together
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -17,7 +18,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     Columns are matched by name; a declared column the frame lacks becomes a
     typed NULL and undeclared columns are dropped.  Casting after the read
     (rather than forcing the schema onto the scan) accepts an all-NULL
-    column stored as an integer and money fields stored as bigint.
+    column stored as an integer, money fields stored as bigint and, where a
+    time is declared, nanosecond times read as longs.
     """
     present = {f.name.lower(): f for f in df.schema.fields}
     out = []
@@ -27,11 +29,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif src.dataType == field.dataType:
             out.append(F.col(src.name).alias(field.name))
+        elif isinstance(src.dataType, T.LongType) and isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            out.append(nanos_to_time(F.col(src.name), field.dataType).alias(field.name))
         else:
             out.append(F.col(src.name).cast(field.dataType).alias(field.name))
     return df.select(out)
 
 
+def nanos_to_time(nanos: F.Column, dtype: T.DataType) -> F.Column:
+    """A time stored as nanoseconds since the epoch, at microsecond precision.
+
+    Spark refuses nanosecond Parquet timestamps unless
+    ``spark.sql.legacy.parquet.nanosAsLong`` is set, and then reads them as
+    longs; this turns such a long into an instant (``timestamp``) or a
+    wall-clock time (``timestamp_ntz``), flooring to whole microseconds.
+    """
+    micros = ((nanos - F.pmod(nanos, F.lit(1000))) / F.lit(1000)).cast(T.LongType())
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(micros)
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.timestamp_add("MICROSECOND", micros, epoch)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a Parquet table in place and conform it to ``schema``."""
     return conform(spark.read.parquet(path), schema)
@@ -71,13 +90,12 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> dict[str, str]:
     """Fully rebuild each frame as a Parquet table under ``target``.
 
-    Each table is then registered under its name, reading the stored files,
-    so later SQL sees the published data and not a recomputation.
+    The writes are independent and run side by side.  Each table is then
+    registered under its name, reading the stored files, so later SQL sees
+    the published data and not a recomputation.
     """
-    paths = {}
-    for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        write_table(df, path)
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in tables}
+    run_together([lambda df=df, path=paths[name]: write_table(df, path) for name, df in tables.items()])
+    for name, path in paths.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-        paths[name] = path
     return paths
