@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
+from equity_income.operators.reports import presentation_order
 from equity_income.plans import analytics, checks, daily, landing
 from equity_income.session import build_session
 from equity_income.streaming import jobs as streams
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        presentation_order(result, args.job).show(50, truncate=False)
 
 
 if __name__ == "__main__":

@@ -112,6 +112,50 @@ def project_rules() -> list[Rule]:
 RULES = project_rules()
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is NULL."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` that occur in more than one row, with their count."""
+    c = F.col(column)
+    counted = df.filter(c.isNotNull()).groupBy(c.alias(column)).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.filter(F.col("occurrences") > 1)
+
+
+def check_accepted_values(df: DataFrame, column: str, values: tuple[str, ...]) -> DataFrame:
+    """Distinct non-NULL values of ``column`` outside ``values``, with their row counts."""
+    c = F.col(column)
+    return df.filter(c.isNotNull() & ~c.isin(*values)).groupBy(c.alias(column)).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def check_not_negative(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is below zero (zero and NULL pass)."""
+    return df.filter(F.col(column) < 0)
+
+
+def check_between(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
+    """Rows whose ``column`` lies outside the inclusive range ``[low, high]`` (NULL passes)."""
+    c = F.col(column)
+    return df.filter(c.isNotNull() & ((c < F.lit(low)) | (c > F.lit(high))))
+
+
+def violations(df: DataFrame, rule: Rule) -> DataFrame:
+    """The rows (row rules) or values (key rules) that break ``rule``."""
+    if rule.rule == "not_null":
+        return check_not_null(df, rule.column)
+    if rule.rule == "unique":
+        return check_unique(df, rule.column)
+    if rule.rule == "accepted_values":
+        return check_accepted_values(df, rule.column, rule.values)
+    if rule.rule == "not_negative":
+        return check_not_negative(df, rule.column)
+    if rule.rule == "between_values":
+        return check_between(df, rule.column, rule.low, rule.high)
+    raise ValueError(rule.rule)
+
+
 def _row_rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     counts = [F.count_if(r.violation()).alias(f"_r{i}") for i, r in enumerate(rules)]
     one_row = df.agg(*counts)
@@ -129,13 +173,9 @@ def _row_rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _key_rule_count(df: DataFrame, rule: Rule) -> DataFrame:
-    c = F.col(rule.column)
-    if rule.rule == "unique":
-        offending = df.filter(c.isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
-    elif rule.rule == "accepted_values":
-        offending = df.filter(c.isNotNull() & ~c.isin(*rule.values)).select(c).distinct()
-    else:
+    if rule.row_rule:
         raise ValueError(f"{rule.rule} is not a key rule")
+    offending = violations(df, rule)
     return offending.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(rule.table).alias("table_name"),
         F.lit(rule.column).alias("column_name"),

@@ -229,3 +229,26 @@ def approx_sector_medians(fundamentals: DataFrame, accuracy: int = APPROX_MEDIAN
             F.percentile_approx(F.col("payout_ratio") * F.lit(100.0), 0.5, accuracy).alias("approx_median_payout_pct"),
         )
     )
+
+
+
+# The order each model is presented in, as (column, descending); NULLs sort
+# last in both directions.  Sorting is a global shuffle, so it is applied
+# only when a table is shown or exported, never between steps.
+PRESENTATION_ORDER = {
+    "annual_dividends": (("ticker", False), ("dividend_year", False)),
+    "yield_history": (("ticker", False), ("dividend_year", False)),
+    "company_overview": (("sector", False), ("ticker", False)),
+    "buy_signals": (("yield_premium_pct", True),),
+    "dividend_growth": (("cagr_5y_pct", True),),
+    "relative_valuation": (("sector", False), ("trailing_pe", False)),
+    "sector_summary": (("company_count", True),),
+}
+
+
+def presentation_order(df: DataFrame, model: str) -> DataFrame:
+    """``df`` sorted as ``model`` is presented; other tables are returned as they are."""
+    keys = PRESENTATION_ORDER.get(model)
+    if not keys:
+        return df
+    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in keys])

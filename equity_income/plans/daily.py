@@ -21,7 +21,7 @@ from equity_income.plans import checks, landing
 from equity_income.plans.analytics import MODEL_CTES, models_sql
 from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed_models
 from equity_income.session import run_together
-from equity_income.sources.tables import publish_tables, publish_views, read_table, write_table
+from equity_income.sources.tables import publish_tables, publish_views, write_table
 
 
 def build(spark: SparkSession, models: Models, target: str, release: bool = True) -> DataFrame:
@@ -69,10 +69,8 @@ def daily_refresh(spark: SparkSession, landed: landing.Landed, out_dir: str, run
     base = out_dir.rstrip("/")
     audit = landing.land(spark, landed, f"{base}/raw", run_date)
     write_table(audit, f"{base}/reports/landing_audit")
-    paths = landing.raw_paths(f"{base}/raw")
-    raw_prices = read_table(spark, paths["prices"], schemas.RAW_PRICES)
-    raw_dividends = read_table(spark, paths["dividends"], schemas.RAW_DIVIDENDS)
-    raw_fundamentals = read_table(spark, paths["fundamentals"], schemas.RAW_FUNDAMENTALS)
+    raw = landing.read_raw_tables(spark, f"{base}/raw")
+    raw_prices, raw_dividends, raw_fundamentals = raw["prices"], raw["dividends"], raw["fundamentals"]
     models = Models(landed.securities, raw_prices, raw_dividends, raw_fundamentals, as_of=run_date, persist=True)
     try:
         sizes = build(spark, models, f"{base}/models", release=False)

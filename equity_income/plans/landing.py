@@ -21,7 +21,8 @@ from equity_income.operators import ingest
 from equity_income.operators.joins import broadcast_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.sources import feeds, history
-from equity_income.sources.tables import read_landed, write_table
+from equity_income import schemas
+from equity_income.sources.tables import read_landed, read_table, write_table
 from equity_income.session import input_tag, run_together, work_dir
 
 DEFAULT_RUN_DATE = DEFAULT_AS_OF
@@ -112,6 +113,16 @@ def raw_paths(out_dir: str) -> dict[str, str]:
     return {"prices": f"{base}/raw_prices", "dividends": f"{base}/raw_dividends", "fundamentals": f"{base}/raw_fundamentals"}
 
 
+def read_raw_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The three raw tables a run wrote under ``out_dir``, with their declared schemas."""
+    paths = raw_paths(out_dir)
+    return {
+        "prices": read_table(spark, paths["prices"], schemas.RAW_PRICES),
+        "dividends": read_table(spark, paths["dividends"], schemas.RAW_DIVIDENDS),
+        "fundamentals": read_table(spark, paths["fundamentals"], schemas.RAW_FUNDAMENTALS),
+    }
+
+
 def first_tickers(universe: DataFrame, n: int = 3) -> DataFrame:
     """The universe cut to the ``n`` tickers that sort first by code point (a top-n, not a sample)."""
     first = universe.select("ticker").orderBy("ticker").limit(n)

@@ -81,3 +81,16 @@ def test_freshness_thresholds(spark):
         assert row.status == status
         if age is not None:
             assert abs(row.age_seconds - age) < 1e-6
+
+
+def test_single_rule_checks_return_the_offenders(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame(
+        [("A", -1.0, "Energy"), ("A", 0.0, "energy"), ("B", None, None), ("C", 3.0, "Energy")],
+        "ticker string, x double, sector string",
+    )
+    assert quality.check_not_null(df, "x").count() == 1
+    assert [tuple(r) for r in quality.check_unique(df, "ticker").collect()] == [("A", 2)]
+    assert [tuple(r) for r in quality.check_accepted_values(df, "sector", quality.ACCEPTED_SECTORS).collect()] == [("energy", 1)]
+    assert [r.x for r in quality.check_not_negative(df, "x").collect()] == [-1.0]
+    assert sorted(r.x for r in quality.check_between(df, "x", 0.0, 2.0).collect()) == [-1.0, 3.0]
