@@ -6,8 +6,10 @@ current history keeps exactly the rows whose ``landed_at`` is the key's
 latest; exact repeats of that delivery all stay.
 
 ``LandedHistory`` keeps such a history as a Parquet table partitioned by
-calendar year and applies new batches to it.  Only the years a batch
-touches are read and rewritten (dynamic partition overwrite), and each
+calendar month (of the UTC day) and applies new batches to it.  Only the
+months a batch touches are read and rewritten (dynamic partition
+overwrite): a daily delivery with some late and restated rows rewrites a
+month or two, not the whole history or its current year.  Each
 stored row remembers the batch that brought it, so applying a batch again
 after a failure first removes that batch's own rows and gives the same
 table: a replay neither loses nor repeats rows.
@@ -32,7 +34,7 @@ PRICE_KEYS = ("ticker", "bar_time")
 DIVIDEND_KEYS = ("ticker", "Date")
 STORED_DIVIDEND_KEYS = ("ticker", "ex_time")
 BATCH_COLUMN = "_batch"
-YEAR_COLUMN = "_year"
+MONTH_COLUMN = "_month"
 
 
 def latest_landed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,7 +117,7 @@ class LandedHistory:
         stored = shape(spark.createDataFrame([], landed_schema))
         self.schema = T.StructType(
             stored.schema.fields
-            + [T.StructField(BATCH_COLUMN, T.LongType(), True), T.StructField(YEAR_COLUMN, T.IntegerType(), True)]
+            + [T.StructField(BATCH_COLUMN, T.LongType(), True), T.StructField(MONTH_COLUMN, T.DateType(), True)]
         )
 
     def stored(self) -> DataFrame:
@@ -128,23 +130,24 @@ class LandedHistory:
     def apply(self, landed: DataFrame, batch_id: int) -> None:
         """Merge one batch of landed rows into the history.
 
-        Only the calendar years present in the batch are read and replaced.
-        The merged years are checkpointed before the overwrite, so the write
+        Only the months present in the batch are read and replaced.
+        The merged months are checkpointed before the overwrite, so the write
         never reads the files it replaces.
         """
         rows = self.shape(landed).withColumn(BATCH_COLUMN, F.lit(batch_id).cast(T.LongType()))
-        rows = rows.withColumn(YEAR_COLUMN, F.year("date")).persist(StorageLevel.MEMORY_AND_DISK)
+        month = F.trunc(F.col("date").cast(T.DateType()), "month")
+        rows = rows.withColumn(MONTH_COLUMN, month).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            years = [r[0] for r in rows.select(YEAR_COLUMN).distinct().collect()]
-            if not years:
+            months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
+            if not months:
                 return
-            existing = self.stored().filter(F.col(YEAR_COLUMN).isin(years))
+            existing = self.stored().filter(F.col(MONTH_COLUMN).isin(months))
             existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
             merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(YEAR_COLUMN)
+                .partitionBy(MONTH_COLUMN)
                 .parquet(self.path)
             )
         finally:
