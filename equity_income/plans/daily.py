@@ -59,15 +59,25 @@ def noon(day: dt.date | str) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, 12, 0, 0)
 
 
-def daily_refresh(spark: SparkSession, landed: landing.Landed, out_dir: str, run_date: dt.date | str = landing.DEFAULT_RUN_DATE) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession,
+    landed: landing.Landed,
+    out_dir: str,
+    run_date: dt.date | str = landing.DEFAULT_RUN_DATE,
+    history_dir: str | None = None,
+) -> DataFrame:
     """Land the feeds, rebuild the models on the raw tables, test, check, and return the signals.
 
-    Landing raises before anything is built when no price row was landed.
-    Validation runs after the build and never blocks publishing; its reports
-    are written next to the models.
+    With ``history_dir`` the landing merges only the day's deliveries into
+    stored histories (see ``landing.raw_tables_from_history``); otherwise it
+    rebuilds the raw tables from every landed row.  Landing raises before
+    anything is built when no price row was landed.  Validation runs after
+    the build and never blocks publishing; its reports are written next to
+    the models.
     """
     base = out_dir.rstrip("/")
-    audit = landing.land(spark, landed, f"{base}/raw", run_date)
+    raw_source = landing.raw_tables_from_history(spark, landed, history_dir, run_date) if history_dir else None
+    audit = landing.land(spark, landed, f"{base}/raw", run_date, raw_source)
     write_table(audit, f"{base}/reports/landing_audit")
     raw = landing.read_raw_tables(spark, f"{base}/raw")
     raw_prices, raw_dividends, raw_fundamentals = raw["prices"], raw["dividends"], raw["fundamentals"]

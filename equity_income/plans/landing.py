@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equity_income.operators import ingest
 from equity_income.operators.joins import broadcast_if_small
@@ -88,12 +89,71 @@ def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years
     return RawTables(prices, dividends, fundamentals, failed, price_rows)
 
 
-def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def _epoch_day(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days
+
+
+def _landed_between(feed: DataFrame, column: str, start: dt.date, end: dt.date) -> DataFrame:
+    return feed.filter((F.col(column) >= feeds.utc_day_start(start)) & (F.col(column) < feeds.utc_day_start(end)))
+
+
+def seed_histories(spark: SparkSession, landed: Landed, history_dir: str, before: dt.date | str) -> None:
+    """Start stored latest-delivery histories from everything landed before ``before`` (UTC).
+
+    Used once, when daily runs switch to the incremental mode; afterwards
+    each run merges only the rows landed that day.
+    """
+    end = as_date(before)
+    start = dt.date(1, 1, 1)
+    history.price_history(spark, f"{history_dir}/prices").apply(_landed_between(landed.price_feed, "landed_at", start, end), 0)
+    history.dividend_history(spark, f"{history_dir}/dividends").apply(_landed_between(landed.dividend_feed, "landed_at", start, end), 0)
+
+
+def raw_tables_from_history(spark: SparkSession, landed: Landed, history_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE, years: int = PRICE_YEARS) -> RawTables:
+    """The run's raw tables from stored histories, after merging the rows landed on ``run_date``.
+
+    Only that day's deliveries are shuffled: the merge rewrites the months
+    they touch, and the raw tables are then read from the histories with
+    the month partitions before the ten-year bound pruned.  Runs must be
+    applied in landing order; rerunning the latest day is safe, since a
+    day's batch first removes its own earlier rows.  The result equals
+    ``raw_tables`` for the same day.
+    """
+    day = as_date(run_date)
+    batch = _epoch_day(day)
+    prices_h = history.price_history(spark, f"{history_dir}/prices")
+    dividends_h = history.dividend_history(spark, f"{history_dir}/dividends")
+    next_day = day + dt.timedelta(days=1)
+    prices_h.apply(_landed_between(landed.price_feed, "landed_at", day, next_day), batch)
+    dividends_h.apply(_landed_between(landed.dividend_feed, "landed_at", day, next_day), batch)
+
+    universe = landed.securities
+    tickers = broadcast_if_small(universe.select("ticker"))
+    failed = ingest.failed_tickers(ingest.landed_by(landed.fetch_failures, "failed_at", day), day)
+    failed_side = broadcast_if_small(failed)
+
+    def for_run(rows: DataFrame) -> DataFrame:
+        return rows.join(tickers, "ticker", "left_semi").join(failed_side, "ticker", "left_anti")
+
+    start = feeds.history_start(day, years)
+    month = F.col(history.MONTH_COLUMN) >= F.lit(start.replace(day=1).isoformat()).cast(T.DateType())
+    since = F.col("date") >= F.lit(start.isoformat()).cast(T.TimestampNTZType())
+    prices = for_run(prices_h.stored().filter(month & since)).select(*schemas.RAW_PRICES.fieldNames())
+    dividends = for_run(dividends_h.stored()).select(*schemas.RAW_DIVIDENDS.fieldNames())
+    payloads = for_run(ingest.landed_by(landed.vendor_payloads, "fetched_at", day))
+    fundamentals = feeds.latest_fundamentals_snapshot(payloads, universe)
+    return RawTables(prices, dividends, fundamentals, failed, prices)
+
+
+def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE, raw: RawTables | None = None) -> DataFrame:
     """Write the run's raw tables under ``out_dir`` and return the per-ticker audit.
 
-    The audit counts rows in the written tables, read back from storage.
+    ``raw`` defaults to a full rebuild from the landed tables
+    (``raw_tables``); pass ``raw_tables_from_history`` for the incremental
+    mode.  The audit counts rows in the written tables, read back from
+    storage.
     """
-    raw = raw_tables(landed, run_date)
+    raw = raw if raw is not None else raw_tables(landed, run_date)
     # The latest-delivery merge keeps at least one row of every key, so the
     # raw price table is empty exactly when no landed row survives the
     # filters; checking before the merge stops at the first such row.

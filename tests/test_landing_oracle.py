@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from collections import Counter
+
 import pytest
 
 from equity_income.plans import landing as l
@@ -26,3 +30,24 @@ def test_matches_duckdb(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_incremental_landing_equals_full_rebuild(spark, odd, scratch):
+    landed = l.Landed.read(spark, odd)
+    day = dt.date(2026, 9, 15)
+    history_dir = os.path.join(scratch, "history")
+    l.seed_histories(spark, landed, history_dir, day)
+    full = l.land(spark, landed, os.path.join(scratch, "full"), day)
+    incremental = l.land(spark, landed, os.path.join(scratch, "incremental"), day, l.raw_tables_from_history(spark, landed, history_dir, day))
+    assert bag(full) == bag(incremental)
+    for name in ("prices", "dividends", "fundamentals"):
+        a = l.read_raw_tables(spark, os.path.join(scratch, "full"))[name]
+        b = l.read_raw_tables(spark, os.path.join(scratch, "incremental"))[name]
+        assert bag(a) == bag(b), name
+    again = l.land(spark, landed, os.path.join(scratch, "again"), day, l.raw_tables_from_history(spark, landed, history_dir, day))
+    assert bag(again) == bag(full)
+
+
+def bag(df) -> Counter:
+    """Rows as a multiset."""
+    return Counter(tuple(r) for r in df.collect())
