@@ -36,6 +36,10 @@ from equity_income.session import input_tag, work_dir
 from equity_income.sources.history import dividend_history, price_history, read_or_empty
 from equity_income.streaming.upsert import upsert
 
+# Landed files taken per micro-batch, so a backlog (the first run over a
+# long history) is merged in bounded steps rather than one huge batch.
+MAX_FILES_PER_BATCH = 256
+
 LATEST_PRICES_SCHEMA = schemas.LATEST_PRICES
 ANNUAL_TOTALS_SCHEMA = schemas.ddl("ticker string, dividend_year bigint, annual_dividend double, payment_count bigint")
 
@@ -134,7 +138,7 @@ def stream_price_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed price feed into the raw price history and return it."""
     folder, pattern = _feed_source(data_dir, "price_feed")
     table, checkpoint = _locations(spark, data_dir, "price_landing")
-    _run(land_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern), table, checkpoint))
+    _run(land_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
     return price_history(spark, table).current()
 
 
@@ -142,7 +146,7 @@ def stream_dividend_landing_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the landed dividend feed into the raw dividend history and return it."""
     folder, pattern = _feed_source(data_dir, "dividend_feed")
     table, checkpoint = _locations(spark, data_dir, "dividend_landing")
-    _run(land_dividends(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern), table, checkpoint))
+    _run(land_dividends(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
     return dividend_history(spark, table).current()
 
 
@@ -150,7 +154,7 @@ def stream_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed price feed into the current-price table and return it."""
     folder, pattern = _feed_source(data_dir, "price_feed")
     table, checkpoint = _locations(spark, data_dir, "latest_prices")
-    _run(latest_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern), table, checkpoint))
+    _run(latest_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
     return read_or_empty(spark, table, LATEST_PRICES_SCHEMA)
 
 
@@ -158,7 +162,7 @@ def stream_annual_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the landed dividend feed into yearly totals and return them with growth."""
     folder, pattern = _feed_source(data_dir, "dividend_feed")
     table, checkpoint = _locations(spark, data_dir, "annual_dividends")
-    _run(annual_totals(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern), table, checkpoint))
+    _run(annual_totals(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
     return annual_dividends_from_totals(spark, table)
 
 
