@@ -8,7 +8,7 @@ multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -252,3 +252,17 @@ def presentation_order(df: DataFrame, model: str) -> DataFrame:
     if not keys:
         return df
     return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in keys])
+
+
+def signal_history(yields: DataFrame, lookback: int = 5) -> DataFrame:
+    """For every ticker and year, whether its yield beat the mean of the years before it.
+
+    The baseline is the mean of up to ``lookback`` preceding yield-history
+    rows of the ticker (rows, not calendar years), rounded to 6 places; the
+    first year has no baseline and no verdict.  This replays the buy signal
+    on history, to judge how often and how long signals last.
+    """
+    w = Window.partitionBy("ticker").orderBy("dividend_year").rowsBetween(-lookback, -1)
+    baseline = round_half_away(F.avg("dividend_yield").over(w), 6)
+    with_base = yields.select("ticker", "dividend_year", "dividend_yield", baseline.alias("prior_mean_yield"))
+    return with_base.withColumn("above_prior_mean", F.col("dividend_yield") > F.col("prior_mean_yield"))

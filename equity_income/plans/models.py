@@ -139,6 +139,10 @@ class Models:
     def sector_summary(self) -> DataFrame:
         return reports.sector_summary(self.conform_fundamentals, self.dividend_cagr)
 
+    @cached_property
+    def signal_history(self) -> DataFrame:
+        return reports.signal_history(self.yield_history)
+
     @cached_property
     def approx_sector_medians(self) -> DataFrame:
         return reports.approx_sector_medians(self.conform_fundamentals)

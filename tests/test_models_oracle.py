@@ -27,6 +27,7 @@ CASES = {
     "largest_sectors": (a.largest_sectors_job, a.LARGEST_SECTORS_SQL),
     "observed_growth_streak": (a.observed_growth_streak_job, a.OBSERVED_GROWTH_STREAK_SQL),
     "dividend_cuts": (a.dividend_cuts_job, a.DIVIDEND_CUTS_SQL),
+    "signal_history": (a.signal_history_job, a.SIGNAL_HISTORY_SQL),
 }
 
 

@@ -297,3 +297,11 @@ def test_observed_growth_streak_and_cuts(models):
     assert (rows["AAA"].observed_growth_years, rows["AAA"].first_year, rows["AAA"].through_year, rows["AAA"].consecutive_years) == (1, 2015, 2025, 30)
     assert rows["BBB"].observed_growth_years == 0
     assert models.dividend_cuts.count() == 0
+
+
+def test_signal_history(models):
+    rows = {(r.ticker, r.dividend_year): (r.prior_mean_yield, r.above_prior_mean) for r in models.signal_history.collect()}
+    assert rows[("AAA", 2020)] == (None, None)
+    assert rows[("AAA", 2024)] == (0.02, True)
+    assert rows[("AAA", 2025)] == (0.0225, True)
+    assert rows[("AAA", 2026)] == (0.023333, False)
