@@ -11,6 +11,7 @@ from equity_income.functions.expressions import (
     round_half_away,
     safe_ratio,
     utc_date,
+    utc_day_start,
     utc_midnight,
     utc_wall_time,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "round_half_away",
     "safe_ratio",
     "utc_date",
+    "utc_day_start",
     "utc_midnight",
     "utc_wall_time",
 ]

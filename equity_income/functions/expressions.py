@@ -9,6 +9,8 @@ cluster whose default zone is not UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +72,15 @@ def is_usable_positive(c: Column | str) -> Column:
     return (x > 0) & ~F.isnan(x)
 
 
+def utc_day_start(day: dt.date) -> Column:
+    """The instant of midnight UTC that starts ``day``, as a timestamp constant.
+
+    A comparison of a timestamp column with it is pushed to the Parquet scan.
+    """
+    micros = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    return F.timestamp_micros(F.lit(micros))
+
+
 def _epoch_day(instant: Column) -> Column:
     micros = F.unix_micros(instant)
     return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast(T.IntegerType())

@@ -9,15 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equity_income.functions import utc_day_start
 from equity_income.operators.joins import broadcast_if_small
 from equity_income.operators.metrics import as_date
 
 
-def _utc_day_start(day: dt.date) -> F.Column:
-    micros = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    return F.timestamp_micros(F.lit(micros))
-
-
 def landed_by(df: DataFrame, column: str, run_date: dt.date | str) -> DataFrame:
     """Rows whose ``column`` instant falls on or before the end of ``run_date`` (UTC).
 
@@ -25,19 +21,24 @@ def landed_by(df: DataFrame, column: str, run_date: dt.date | str) -> DataFrame:
     The bound is a plain comparison with a constant, so it reaches the scan.
     """
     day = as_date(run_date)
-    return df.filter(F.col(column) < _utc_day_start(day + dt.timedelta(days=1)))
+    return df.filter(F.col(column) < utc_day_start(day + dt.timedelta(days=1)))
 
 
 def failed_tickers(failures: DataFrame, run_date: dt.date | str) -> DataFrame:
     """Distinct tickers with a fetch failure on ``run_date`` (UTC day of ``failed_at``)."""
     day = as_date(run_date)
-    on_day = (F.col("failed_at") >= _utc_day_start(day)) & (F.col("failed_at") < _utc_day_start(day + dt.timedelta(days=1)))
+    on_day = (F.col("failed_at") >= utc_day_start(day)) & (F.col("failed_at") < utc_day_start(day + dt.timedelta(days=1)))
     return failures.filter(on_day).select("ticker").distinct()
 
 
-def quarantine(feed: DataFrame, failed: DataFrame) -> DataFrame:
-    """``feed`` without the rows of failed tickers (exact match)."""
-    return feed.join(broadcast_if_small(failed.select("ticker")), "ticker", "left_anti")
+def failure_side(failed: DataFrame) -> DataFrame:
+    """The failed tickers as a join side, broadcast when their count is proven small."""
+    return broadcast_if_small(failed.select("ticker"))
+
+
+def quarantine(feed: DataFrame, failed_side: DataFrame) -> DataFrame:
+    """``feed`` without the rows of failed tickers (exact match); ``failed_side`` comes from ``failure_side``."""
+    return feed.join(failed_side, "ticker", "left_anti")
 
 
 def rows_per_ticker(df: DataFrame, name: str) -> DataFrame:
@@ -48,8 +49,9 @@ def rows_per_ticker(df: DataFrame, name: str) -> DataFrame:
 def count_for(keys: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
     """``keys`` with one count column per entry of ``counts`` (0 where a ticker has none)."""
     out = keys
+    side = broadcast_if_small(keys.select("ticker"))
     for name, feed in counts.items():
-        mine = feed.join(broadcast_if_small(keys.select("ticker")), "ticker", "left_semi")
+        mine = feed.join(side, "ticker", "left_semi")
         out = out.join(rows_per_ticker(mine, name), "ticker", "left")
     return out.select(
         *[c for c in keys.columns],

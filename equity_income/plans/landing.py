@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equity_income import schemas
+from equity_income.functions import utc_day_start
 from equity_income.operators import ingest
 from equity_income.operators.joins import broadcast_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
+from equity_income.session import input_tag, run_together, work_dir
 from equity_income.sources import feeds, history
-from equity_income import schemas
 from equity_income.sources.tables import read_landed, read_table, write_table
-from equity_income.session import input_tag, run_together, work_dir
 
 DEFAULT_RUN_DATE = DEFAULT_AS_OF
 PRICE_YEARS = 10
@@ -74,14 +75,14 @@ def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years
     tickers = broadcast_if_small(universe.select("ticker"))
     failures = ingest.landed_by(landed.fetch_failures, "failed_at", day)
     failed = ingest.failed_tickers(failures, day)
-    failed_side = broadcast_if_small(failed)
+    failed_side = ingest.failure_side(failed)
 
     def for_run(feed: DataFrame, landed_col: str) -> DataFrame:
         mine = ingest.landed_by(feed, landed_col, day).join(tickers, "ticker", "left_semi")
-        return mine.join(failed_side, "ticker", "left_anti")
+        return ingest.quarantine(mine, failed_side)
 
     start = feeds.history_start(day, years)
-    price_rows = for_run(landed.price_feed, "landed_at").filter(F.col("bar_time") >= feeds.utc_day_start(start))
+    price_rows = for_run(landed.price_feed, "landed_at").filter(F.col("bar_time") >= utc_day_start(start))
     prices = feeds.normalize_price_feed(history.refresh_raw_prices(price_rows), day, years)
     dividends = feeds.normalize_dividend_feed(history.refresh_raw_dividends(for_run(landed.dividend_feed, "landed_at")))
     payloads = for_run(landed.vendor_payloads, "fetched_at")
@@ -94,7 +95,7 @@ def _epoch_day(day: dt.date) -> int:
 
 
 def _landed_between(feed: DataFrame, column: str, start: dt.date, end: dt.date) -> DataFrame:
-    return feed.filter((F.col(column) >= feeds.utc_day_start(start)) & (F.col(column) < feeds.utc_day_start(end)))
+    return feed.filter((F.col(column) >= utc_day_start(start)) & (F.col(column) < utc_day_start(end)))
 
 
 def seed_histories(spark: SparkSession, landed: Landed, history_dir: str, before: dt.date | str) -> None:
@@ -130,10 +131,10 @@ def raw_tables_from_history(spark: SparkSession, landed: Landed, history_dir: st
     universe = landed.securities
     tickers = broadcast_if_small(universe.select("ticker"))
     failed = ingest.failed_tickers(ingest.landed_by(landed.fetch_failures, "failed_at", day), day)
-    failed_side = broadcast_if_small(failed)
+    failed_side = ingest.failure_side(failed)
 
     def for_run(rows: DataFrame) -> DataFrame:
-        return rows.join(tickers, "ticker", "left_semi").join(failed_side, "ticker", "left_anti")
+        return ingest.quarantine(rows.join(tickers, "ticker", "left_semi"), failed_side)
 
     start = feeds.history_start(day, years)
     month = F.col(history.MONTH_COLUMN) >= F.lit(start.replace(day=1).isoformat()).cast(T.DateType())
@@ -236,8 +237,8 @@ def quarantine_failed_tickers_job(spark: SparkSession, data_dir: str, run_date:
     failed = ingest.failed_tickers(landed.fetch_failures, run_date)
     out = default_out_dir(spark, data_dir, "quarantine")
     feeds_by_name = {"price_feed": landed.price_feed, "dividend_feed": landed.dividend_feed, "vendor_payloads": landed.vendor_payloads}
-    failed_side = broadcast_if_small(failed)
-    run_together([lambda f=f, n=n: write_table(f.join(failed_side, "ticker", "left_anti"), f"{out}/{n}") for n, f in feeds_by_name.items()])
+    failed_side = ingest.failure_side(failed)
+    run_together([lambda f=f, n=n: write_table(ingest.quarantine(f, failed_side), f"{out}/{n}") for n, f in feeds_by_name.items()])
     return ingest.quarantine_report(failed, landed.price_feed, landed.dividend_feed, landed.vendor_payloads)
 
 

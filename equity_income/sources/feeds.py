@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equity_income.functions import midnight_of, nan_to_null, utc_wall_time
+from equity_income.functions import midnight_of, nan_to_null, utc_day_start, utc_wall_time
 from equity_income.operators.joins import broadcast_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.operators.series import latest_per_key
@@ -58,12 +58,6 @@ def _time_column(df: DataFrame) -> str:
     raise ValueError(f"no bar time or date column in {df.columns}")
 
 
-def utc_day_start(day: dt.date) -> F.Column:
-    """The instant of midnight UTC that starts ``day``, as a timestamp constant."""
-    micros = int((dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
-
-
 def history_start(as_of: dt.date | str, years: int) -> dt.date:
     """``as_of`` moved back ``years`` calendar years (29 February becomes 28)."""
     day = as_date(as_of)
