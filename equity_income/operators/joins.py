@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides (a universe, a failure list) are broadcast up to this many
-# rows; a larger side falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 200_000
+# Row bounds for a broadcast side.  A side of ticker keys alone (for semi-
+# and anti-joins that cut a large feed to the universe) is a few tens of
+# bytes per row, so even a whole market broadcasts cheaply and spares a
+# shuffle of the feed; a wider dimension side gets a tighter bound.
+KEY_ROW_LIMIT = 5_000_000
+DIMENSION_ROW_LIMIT = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for ``df`` only if it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
@@ -21,3 +24,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_keys_if_small(keys: DataFrame) -> DataFrame:
+    """A side of join keys only, broadcast up to ``KEY_ROW_LIMIT`` rows."""
+    return broadcast_if_small(keys, KEY_ROW_LIMIT)

@@ -11,6 +11,7 @@ cached: it is only read through the year-end reduction.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -38,31 +39,55 @@ TABLE_MODELS = (
 MODEL_NAMES = VIEW_MODELS + TABLE_MODELS
 
 
+Source = DataFrame | Callable[[], DataFrame]
+
+
 class Models:
     """All models over one set of inputs and one ``as_of`` date.
 
     ``prices`` and ``dividends`` may be the landed vendor feeds or the raw
     tables of a landing run; ``fundamentals`` is a flat raw snapshot and
-    ``universe`` the curated list of securities.
+    ``universe`` the curated list of securities.  Each input may also be a
+    function returning the frame, called only when a model needs it, so a
+    report reads only the tables it uses.
     """
 
     def __init__(
         self,
-        universe: DataFrame,
-        prices: DataFrame,
-        dividends: DataFrame,
-        fundamentals: DataFrame,
+        universe: Source,
+        prices: Source,
+        dividends: Source,
+        fundamentals: Source,
         as_of: dt.date | str = DEFAULT_AS_OF,
         persist: bool = False,
     ) -> None:
-        self.universe = universe
-        self.prices = prices
-        self.dividends = dividends
-        self.fundamentals = fundamentals
+        self._sources = {"universe": universe, "prices": prices, "dividends": dividends, "fundamentals": fundamentals}
         self.as_of = as_date(as_of)
         self._persist = persist
         self._cached: list[DataFrame] = []
 
+    def _input(self, name: str) -> DataFrame:
+        source = self._sources[name]
+        if not isinstance(source, DataFrame):
+            source = self._sources[name] = source()
+        return source
+
+    @property
+    def universe(self) -> DataFrame:
+        return self._input("universe")
+
+    @property
+    def prices(self) -> DataFrame:
+        return self._input("prices")
+
+    @property
+    def dividends(self) -> DataFrame:
+        return self._input("dividends")
+
+    @property
+    def fundamentals(self) -> DataFrame:
+        return self._input("fundamentals")
+
     def _shared(self, df: DataFrame) -> DataFrame:
         if self._persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,11 +184,14 @@ class Models:
 
 def landed_models(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, persist: bool = False) -> Models:
     """Models over the landed tables in ``data_dir``."""
+    def reader(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_landed(spark, data_dir, name)
+
     return Models(
-        universe=read_landed(spark, data_dir, "securities"),
-        prices=read_landed(spark, data_dir, "price_feed"),
-        dividends=read_landed(spark, data_dir, "dividend_feed"),
-        fundamentals=read_landed(spark, data_dir, "fundamentals"),
+        universe=reader("securities"),
+        prices=reader("price_feed"),
+        dividends=reader("dividend_feed"),
+        fundamentals=reader("fundamentals"),
         as_of=as_of,
         persist=persist,
     )

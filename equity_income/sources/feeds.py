@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import midnight_of, nan_to_null, utc_day_start, utc_wall_time
-from equity_income.operators.joins import broadcast_if_small
+from equity_income.operators.joins import broadcast_if_small, broadcast_keys_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.operators.series import latest_per_key
 
@@ -178,7 +178,7 @@ def latest_fundamentals_snapshot(payloads: DataFrame, universe: DataFrame) -> Da
     are parsed.
     """
     tickers = universe.select("ticker")
-    mine = payloads.join(broadcast_if_small(tickers), "ticker", "left_semi")
+    mine = payloads.join(broadcast_keys_if_small(tickers), "ticker", "left_semi")
     return flatten_fundamentals(latest_payloads(mine), universe)
 
 
