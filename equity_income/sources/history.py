@@ -92,12 +92,18 @@ def refresh_raw_dividends(feed: DataFrame) -> DataFrame:
     return dividend_history_rows(latest_landed(feed, DIVIDEND_KEYS)).select(*DIVIDEND_OUTPUT)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema`` when there is none yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when there is none yet."""
+    found = read_if_exists(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 class LandedHistory:
@@ -132,7 +138,8 @@ class LandedHistory:
 
         Only the months present in the batch are read and replaced.
         The merged months are checkpointed before the overwrite, so the write
-        never reads the files it replaces.
+        never reads the files it replaces; the first batch of a new table
+        has nothing to merge with and is written directly.
         """
         rows = self.shape(landed).withColumn(BATCH_COLUMN, F.lit(batch_id).cast(T.LongType()))
         month = F.trunc(F.col("date").cast(T.DateType()), "month")
@@ -141,9 +148,13 @@ class LandedHistory:
             months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
             if not months:
                 return
-            existing = self.stored().filter(F.col(MONTH_COLUMN).isin(months))
-            existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
-            merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
+            stored = read_if_exists(self.spark, self.path, self.schema)
+            if stored is None:
+                merged = latest_landed(rows, self.keys)
+            else:
+                existing = stored.filter(F.col(MONTH_COLUMN).isin(months))
+                existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
+                merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

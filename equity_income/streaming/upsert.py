@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equity_income.sources.history import read_or_empty
+from equity_income.sources.history import read_if_exists
 from equity_income.session import ensure_checkpoint_dir
 
 
@@ -32,23 +32,27 @@ def upsert(
     """Replace the rows of ``updates``' keys in the table at ``path``, adding new keys.
 
     The merged rows are checkpointed before the overwrite, so the write
-    never reads the files it replaces.
+    never reads the files it replaces; a new table is written directly.
     """
     ensure_checkpoint_dir(spark)
     updates = updates.select(*[f.name for f in schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = read_or_empty(spark, path, schema)
+        current = read_if_exists(spark, path, schema)
         if partition_by is not None:
             touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
             if not touched:
                 return
-            current = current.filter(F.col(partition_by).isin(touched))
+            if current is not None:
+                current = current.filter(F.col(partition_by).isin(touched))
         elif updates.isEmpty():
             return
-        u = updates.select(*keys).alias("u")
-        same_key = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
-        kept = current.alias("c").join(u, same_key, "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
+        if current is None:
+            merged = updates
+        else:
+            u = updates.select(*keys).alias("u")
+            same_key = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
+            kept = current.alias("c").join(u, same_key, "left_anti")
+            merged = kept.unionByName(updates).checkpoint(eager=True)
         writer = merged.write.mode("overwrite")
         if partition_by is not None:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
