@@ -186,15 +186,31 @@ def combine_feed_batches(batches: Sequence[DataFrame]) -> DataFrame:
     """Append landed batches by column name, keeping duplicates.
 
     Batches without rows are skipped, so their column sets do not widen
-    the result.  A column missing from a batch is NULL in its rows.  The
-    union is built as a balanced tree so many batches give a shallow plan.
+    the result.  A column missing from a batch is NULL in its rows.  Which
+    batches hold rows is found in one job (at most one row read per batch),
+    and the union is built as a balanced tree so many batches give a
+    shallow plan.
     """
-    kept = [b for b in batches if not b.isEmpty()]
+    batches = list(batches)
+    if not batches:
+        raise ValueError("no batches")
+    probes = [b.select(F.lit(i).alias("batch")).limit(1) for i, b in enumerate(batches)]
+    non_empty = {r.batch for r in _balanced_union(probes, by_name=False).collect()}
+    kept = [b for i, b in enumerate(batches) if i in non_empty]
     if not kept:
         raise ValueError("every batch is empty")
-    while len(kept) > 1:
-        kept = [
-            kept[i].unionByName(kept[i + 1], allowMissingColumns=True) if i + 1 < len(kept) else kept[i]
-            for i in range(0, len(kept), 2)
-        ]
-    return kept[0]
+    return _balanced_union(kept, by_name=True)
+
+
+def _balanced_union(frames: list[DataFrame], by_name: bool) -> DataFrame:
+    while len(frames) > 1:
+        pairs = []
+        for i in range(0, len(frames), 2):
+            if i + 1 == len(frames):
+                pairs.append(frames[i])
+            elif by_name:
+                pairs.append(frames[i].unionByName(frames[i + 1], allowMissingColumns=True))
+            else:
+                pairs.append(frames[i].union(frames[i + 1]))
+        frames = pairs
+    return frames[0]

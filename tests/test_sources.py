@@ -72,3 +72,13 @@ def test_published_tables_read_back_equal(spark, sf0001, scratch):
     assert Counter(tuple(r) for r in spark.table("company_overview").collect()) == Counter(tuple(r) for r in overview.collect())
     assert spark.read.parquet(paths["sector_summary"]).count() == sectors.count()
     assert spark.sql("select count(*) from sector_summary where company_count > 0").first()[0] == sectors.filter(F.col("company_count") > 0).count()
+
+
+def test_combined_batches_skip_empty_ones_and_keep_repeats(spark):
+    # Made-up batches for the test: a repeated row, a drifted column set and an empty batch.
+    a = spark.createDataFrame([("X", 1.0), ("X", 1.0)], "ticker string, close double")
+    empty = spark.createDataFrame([], "ticker string, extra double")
+    b = spark.createDataFrame([("Y", 2.0, 5)], "ticker string, close double, volume bigint")
+    out = feeds.combine_feed_batches([a, empty, b, empty])
+    assert out.columns == ["ticker", "close", "volume"]
+    assert sorted(tuple(r) for r in out.collect()) == [("X", 1.0, None), ("X", 1.0, None), ("Y", 2.0, 5)]
