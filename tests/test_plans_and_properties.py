@@ -15,6 +15,7 @@ from equity_income import schemas
 from equity_income.operators.metrics import dividend_cagr
 from equity_income.plans import analytics, checks, landing
 from equity_income.plans.models import Models
+from equity_income.sources import history
 from equity_income.sources.tables import read_landed
 
 
@@ -64,6 +65,8 @@ def test_history_bound_reaches_the_scan(spark, sf001):
 def test_year_end_prices_read_only_needed_columns(spark, sf001):
     plan = plan_text(analytics.year_end_prices_job(spark, sf001))
     assert "ReadSchema: struct<ticker:string,bar_time:timestamp,close:double>" in plan
+    # Combined on the map side: a hot ticker sends one partial row per task.
+    assert "partial_max" in plan
 
 
 def _bag(df):
@@ -106,3 +109,43 @@ def test_geometric_growth_returns_its_rate(spark, rate, base):
     r = dividend_cagr(annual, dt.date(2026, 9, 15)).first()
     assert r.dividend_cagr_5y == pytest.approx(rate, abs=1e-6)
     assert r.dividend_cagr_10y == pytest.approx(rate, abs=1e-6)
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+}
+
+
+def test_a_hot_group_of_copies_is_split_across_tasks(spark):
+    # Made-up feed for the test: a third of all rows are copies of one bar.
+    n = 120_000
+    hot = F.col("id") % 3 == 0
+    feed = spark.range(n).select(
+        F.when(hot, F.lit("HOT")).otherwise(F.concat(F.lit("T"), (F.col("id") % 500).cast("string"))).alias("ticker"),
+        F.timestamp_seconds(F.lit(1_600_000_000) + F.when(hot, F.lit(0)).otherwise(F.col("id")) * 60).alias("bar_time"),
+        *[(F.col("id") % 7).cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1).cast("long").alias("volume"),
+        F.lit(0.0).alias("dividends"),
+        F.lit(0.0).alias("stock_splits"),
+        F.lit(1).cast("long").alias("run_id"),
+        F.timestamp_seconds(F.lit(1_700_000_000)).alias("landed_at"),
+    )
+    previous = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        merged = history.refresh_raw_prices(feed)
+        assert merged.count() == n
+        merged.collect()
+        plan = plan_text(merged)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
