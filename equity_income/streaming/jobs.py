@@ -122,8 +122,14 @@ def _feed_source(data_dir: str, name: str) -> tuple[str, str | None]:
     return data_dir, f"{name}.parquet"
 
 
+# Layout of the stored stream tables.  A table and its checkpoint live side
+# by side under this version, so a change of layout starts a fresh pair
+# instead of resuming a checkpoint against a table it does not match.
+STORE_VERSION = "v1"
+
+
 def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = work_dir(spark, "streams", name, input_tag(data_dir))
+    base = work_dir(spark, "streams", STORE_VERSION, name, input_tag(data_dir))
     return f"{base}/table", f"{base}/checkpoint"
 
 
