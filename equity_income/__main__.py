@@ -40,6 +40,7 @@ JOBS = {
     "stream_dividend_landing": streams.stream_dividend_landing_job,
     "stream_latest_prices": streams.stream_latest_prices_job,
     "stream_annual_dividends": streams.stream_annual_dividends_job,
+    "stream_buy_signals": streams.stream_buy_signals_job,
 }
 DATED = {"land_vendor_feeds", "dry_run_first_three", "quarantine_failed_tickers", "daily_refresh"}
 

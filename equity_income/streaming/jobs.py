@@ -11,7 +11,10 @@ micro-batch, so a replayed batch neither loses nor repeats rows.
   streaming aggregation whose state holds one row per ticker;
 * ``annual_totals`` keeps per-ticker yearly sums and counts, from a
   streaming aggregation whose state holds one row per ticker and year;
-  growth over the prior observed year is derived from the totals when read.
+  growth over the prior observed year is derived from the totals when read;
+* ``year_end_prices`` keeps each ticker's last close per calendar year the
+  same way, so buy signals can be derived from two small per-year tables
+  instead of the whole price history (``buy_signals_from_tables``).
 
 Late rows need no watermark: the state is bounded by the number of
 tickers (and years), not by time, and every row counts once whenever it
@@ -29,11 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equity_income import schemas
 from equity_income.functions import calendar_year, is_usable_positive, utc_date
-from equity_income.operators.metrics import with_growth
+from equity_income.operators import cleaning, metrics, reports, series
+from equity_income.operators.metrics import DEFAULT_AS_OF, with_growth
 from equity_income.plans import analytics as analytics_sql
 from equity_income.plans import landing as landing_sql
 from equity_income.session import input_tag, work_dir
 from equity_income.sources.history import dividend_history, price_history, read_or_empty
+from equity_income.sources.tables import read_landed
 from equity_income.streaming.upsert import upsert
 
 # Landed files taken per micro-batch, so a backlog (the first run over a
@@ -110,6 +115,53 @@ def annual_totals(spark: SparkSession, feed: DataFrame, table: str, checkpoint:
     return _start(totals, handle, checkpoint, "update", available_now)
 
 
+def year_end_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each ticker's last usable close per calendar year current at ``table``.
+
+    The state holds one row per ticker and year; a late print for an
+    earlier day of a year changes nothing, a later one replaces the year's
+    close.  Only the years a micro-batch changes are rewritten.
+    """
+    usable = feed.filter(is_usable_positive("close")).select(
+        "ticker", utc_date("bar_time").alias("price_date"), F.col("close").alias("close_price")
+    )
+    yearly = usable.groupBy("ticker", calendar_year("price_date").alias("price_year")).agg(
+        F.max(F.struct("price_date", "close_price")).alias("_last")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "ticker",
+            "price_year",
+            F.col("_last.price_date").alias("year_end_date"),
+            F.col("_last.close_price").alias("year_end_price"),
+        )
+        upsert(spark, table, rows, ["ticker", "price_year"], schemas.YEAR_END_PRICES, partition_by="price_year")
+
+    return _start(yearly, handle, checkpoint, "update", available_now)
+
+
+def buy_signals_from_tables(
+    spark: SparkSession,
+    year_end_table: str,
+    totals_table: str,
+    fundamentals: DataFrame,
+    universe: DataFrame,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Buy signals from the streamed year-end prices and annual totals.
+
+    Both inputs hold one row per ticker and year, so the signals are
+    recomputed cheaply whenever they are read, however long the history.
+    """
+    year_end = read_or_empty(spark, year_end_table, schemas.YEAR_END_PRICES)
+    annual = annual_dividends_from_totals(spark, totals_table)
+    conformed = cleaning.conform_fundamentals(fundamentals, universe)
+    cagr = metrics.dividend_cagr(annual, as_of)
+    yields = metrics.yield_history(annual, year_end)
+    return reports.buy_signals(conformed, yields, cagr, series.latest_prices(year_end))
+
+
 def annual_dividends_from_totals(spark: SparkSession, table: str) -> DataFrame:
     """Annual dividends with growth, from a totals table kept by ``annual_totals``."""
     return with_growth(read_or_empty(spark, table, ANNUAL_TOTALS_SCHEMA))
@@ -172,9 +224,25 @@ def stream_annual_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame
     return annual_dividends_from_totals(spark, table)
 
 
+def stream_buy_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds into per-year tables and return the buy signals they give."""
+    price_folder, price_pattern = _feed_source(data_dir, "price_feed")
+    dividend_folder, dividend_pattern = _feed_source(data_dir, "dividend_feed")
+    year_end_table, year_end_checkpoint = _locations(spark, data_dir, "signal_year_end_prices")
+    totals_table, totals_checkpoint = _locations(spark, data_dir, "signal_annual_totals")
+    prices = read_feed_stream(spark, price_folder, schemas.PRICE_FEED, price_pattern, MAX_FILES_PER_BATCH)
+    dividends = read_feed_stream(spark, dividend_folder, schemas.DIVIDEND_FEED, dividend_pattern, MAX_FILES_PER_BATCH)
+    _run(year_end_prices(spark, prices, year_end_table, year_end_checkpoint))
+    _run(annual_totals(spark, dividends, totals_table, totals_checkpoint))
+    fundamentals = read_landed(spark, data_dir, "fundamentals")
+    universe = read_landed(spark, data_dir, "securities")
+    return buy_signals_from_tables(spark, year_end_table, totals_table, fundamentals, universe)
+
+
 # Once every row has arrived, each streamed table equals its batch job, so
 # the batch statements state the final sink contents.
 STREAM_PRICE_LANDING_SQL = landing_sql.REFRESH_RAW_PRICES_SQL
 STREAM_DIVIDEND_LANDING_SQL = landing_sql.REFRESH_RAW_DIVIDENDS_SQL
 STREAM_LATEST_PRICES_SQL = analytics_sql.LATEST_PRICES_SQL
 STREAM_ANNUAL_DIVIDENDS_SQL = analytics_sql.ANNUAL_DIVIDENDS_SQL
+STREAM_BUY_SIGNALS_SQL = analytics_sql.BUY_SIGNALS_SQL

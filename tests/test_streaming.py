@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from equity_income.operators import cleaning, metrics, series
+from equity_income.plans.models import Models
 from equity_income.sources import history
 from equity_income.sources.tables import read_landed
 from equity_income.streaming import jobs
@@ -107,3 +108,25 @@ def test_stream_jobs_on_the_landed_folder(spark, sf0001):
     assert _rows(prices) == _rows(history.refresh_raw_prices(read_landed(spark, sf0001, "price_feed")))
     again = jobs.stream_price_landing_job(spark, sf0001)
     assert prices.count() == again.count()
+
+
+def test_buy_signals_from_streamed_tables_equal_batch(spark, odd, scratch):
+    prices = read_landed(spark, odd, "price_feed")
+    dividends = read_landed(spark, odd, "dividend_feed")
+    _split(prices, os.path.join(scratch, "p"), 4)
+    _split(dividends, os.path.join(scratch, "d"), 3)
+    ye, yc = os.path.join(scratch, "ye"), os.path.join(scratch, "yc")
+    tt, tc = os.path.join(scratch, "tt"), os.path.join(scratch, "tc")
+    jobs.year_end_prices(spark, jobs.read_feed_stream(spark, os.path.join(scratch, "p"), schemas.PRICE_FEED, max_files_per_trigger=1), ye, yc).awaitTermination()
+    jobs.annual_totals(spark, jobs.read_feed_stream(spark, os.path.join(scratch, "d"), schemas.DIVIDEND_FEED, max_files_per_trigger=1), tt, tc).awaitTermination()
+    fundamentals, universe = read_landed(spark, odd, "fundamentals"), read_landed(spark, odd, "securities")
+    got = jobs.buy_signals_from_tables(spark, ye, tt, fundamentals, universe)
+    want = Models(universe, prices, dividends, fundamentals).buy_signals
+    assert _rounded(got) == _rounded(want)
+    streamed_year_end = spark.read.parquet(ye).select(*schemas.YEAR_END_PRICES.fieldNames())
+    assert _rows(streamed_year_end) == _rows(series.year_end_prices(cleaning.clean_prices(prices)))
+
+
+def _rounded(df):
+    """Rows as a multiset with doubles at 9 significant digits (sums follow arrival order)."""
+    return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in df.collect())
