@@ -266,3 +266,29 @@ def signal_history(yields: DataFrame, lookback: int = 5) -> DataFrame:
     baseline = round_half_away(F.avg("dividend_yield").over(w), 6)
     with_base = yields.select("ticker", "dividend_year", "dividend_yield", baseline.alias("prior_mean_yield"))
     return with_base.withColumn("above_prior_mean", F.col("dividend_yield") > F.col("prior_mean_yield"))
+
+
+def yield_percentile(fundamentals: DataFrame, yields: DataFrame) -> DataFrame:
+    """Where each company's current yield stands within its own yearly yield history.
+
+    ``years_below`` counts yield-history years whose yield lies strictly
+    below the current vendor yield, and ``percentile_pct`` is that share of
+    all observed years, at 1 place.  Companies without a current yield or
+    without any yield history have no row.  History is aggregated per
+    ticker first (one row per year), then joined to the snapshot.
+    """
+    current = fundamentals.filter(F.col("current_dividend_yield").isNotNull()).select("ticker", "current_dividend_yield")
+    history = yields.select("ticker", "dividend_yield")
+    paired = current.join(history, "ticker", "inner")
+    counted = paired.groupBy("ticker", "current_dividend_yield").agg(
+        F.count(F.lit(1)).alias("years_observed"),
+        F.count(F.when(F.col("dividend_yield") < F.col("current_dividend_yield"), F.lit(1))).alias("years_below"),
+    )
+    share = F.col("years_below") / F.col("years_observed") * F.lit(100.0)
+    return counted.select(
+        "ticker",
+        pct("current_dividend_yield", 3).alias("current_yield_pct"),
+        "years_observed",
+        "years_below",
+        round_half_away(share, 1).alias("percentile_pct"),
+    )

@@ -99,6 +99,11 @@ def signal_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_models(spark, data_dir).signal_history
 
 
+def yield_percentile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's current yield ranked within its own yield history."""
+    return landed_models(spark, data_dir).yield_percentile
+
+
 def approx_sector_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate sector medians for very large universes."""
     return landed_models(spark, data_dir).approx_sector_medians
@@ -414,3 +419,15 @@ SIGNAL_HISTORY_SQL = models_sql(
            from yield_history
        )"""
 )
+YIELD_PERCENTILE_SQL = models_sql(
+    """select f.ticker,
+              round(f.current_dividend_yield * 100, 3) + 0.0 as current_yield_pct,
+              count(*) as years_observed,
+              count(*) filter (where y.dividend_yield < f.current_dividend_yield) as years_below,
+              round(count(*) filter (where y.dividend_yield < f.current_dividend_yield) / count(*) * 100e0, 1) + 0.0
+                  as percentile_pct
+       from conform_fundamentals f
+       join yield_history y on f.ticker = y.ticker
+       where f.current_dividend_yield is not null
+       group by f.ticker, f.current_dividend_yield"""
+)

@@ -168,6 +168,10 @@ class Models:
     def signal_history(self) -> DataFrame:
         return reports.signal_history(self.yield_history)
 
+    @cached_property
+    def yield_percentile(self) -> DataFrame:
+        return reports.yield_percentile(self.conform_fundamentals, self.yield_history)
+
     @cached_property
     def approx_sector_medians(self) -> DataFrame:
         return reports.approx_sector_medians(self.conform_fundamentals)

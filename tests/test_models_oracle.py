@@ -28,6 +28,7 @@ CASES = {
     "observed_growth_streak": (a.observed_growth_streak_job, a.OBSERVED_GROWTH_STREAK_SQL),
     "dividend_cuts": (a.dividend_cuts_job, a.DIVIDEND_CUTS_SQL),
     "signal_history": (a.signal_history_job, a.SIGNAL_HISTORY_SQL),
+    "yield_percentile": (a.yield_percentile_job, a.YIELD_PERCENTILE_SQL),
 }
 
 

@@ -305,3 +305,12 @@ def test_signal_history(models):
     assert rows[("AAA", 2024)] == (0.02, True)
     assert rows[("AAA", 2025)] == (0.0225, True)
     assert rows[("AAA", 2026)] == (0.023333, False)
+
+
+def test_yield_percentile(models):
+    rows = by_ticker(models.yield_percentile)
+    a = rows["AAA"]
+    assert (a.current_yield_pct, a.years_observed, a.years_below, a.percentile_pct) == (4.0, 4, 4, 100.0)
+    b = rows["BBB"]
+    assert (b.years_observed, b.years_below, b.percentile_pct) == (1, 0, 0.0)
+    assert "CCC" not in rows
