@@ -207,7 +207,8 @@ def sector_summary(fundamentals: DataFrame, cagr: DataFrame) -> DataFrame:
     )
 
 
-# Relative rank error of the approximate medians: about 1% of a sector's values.
+# Accuracy of the quantile summaries: a rank error of at most 1/10,000 of a
+# sector's values, well inside the 1% the report allows around the middle.
 APPROX_MEDIAN_ACCURACY = 10_000
 
 
