@@ -155,8 +155,12 @@ class LandedHistory:
                 existing = stored.filter(F.col(MONTH_COLUMN).isin(months))
                 existing = existing.filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
                 merged = latest_landed(existing.unionByName(rows), self.keys).checkpoint(eager=True)
+            # Rebalance by month before writing: adaptive execution sizes the
+            # write tasks, so each month gets a few full files rather than one
+            # small file from every task of the merge.
             (
-                merged.write.mode("overwrite")
+                merged.hint("rebalance", MONTH_COLUMN)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(MONTH_COLUMN)
                 .parquet(self.path)

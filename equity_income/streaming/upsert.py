@@ -53,7 +53,10 @@ def upsert(
             same_key = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
             kept = current.alias("c").join(u, same_key, "left_anti")
             merged = kept.unionByName(updates).checkpoint(eager=True)
-        writer = merged.write.mode("overwrite")
+        # Adaptive execution sizes the write tasks, so a partition gets a few
+        # full files rather than one small file from every upstream task.
+        balanced = merged.hint("rebalance", partition_by) if partition_by is not None else merged.hint("rebalance")
+        writer = balanced.write.mode("overwrite")
         if partition_by is not None:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
         writer.parquet(path)
