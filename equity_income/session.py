@@ -15,6 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 WORK_CONF = "spark.equity_income.work_dir"
+# Where a local session without ``spark.checkpoint.dir`` keeps its own folder
+# (the core setting itself cannot change once the session runs).
+LOCAL_ROOT_CONF = "spark.equity_income.local_root"
 
 
 def build_session(app_name: str = "equity-income", master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,13 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is an error, since a machine-local folder would not survive the
     loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     root = tempfile.mkdtemp(prefix="equity-income-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    spark.conf.set(LOCAL_ROOT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from equity_income.session import build_session
+from equity_income.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -18,10 +18,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("equity-income-tests", master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="equity-income-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session)
     session.conf.set("spark.equity_income.work_dir", tempfile.mkdtemp(prefix="equity-income-work-"))
     yield session
     session.stop()
