@@ -51,3 +51,22 @@ def test_incremental_landing_equals_full_rebuild(spark, odd, scratch):
 def bag(df) -> Counter:
     """Rows as a multiset."""
     return Counter(tuple(r) for r in df.collect())
+
+
+def test_a_run_without_prices_writes_nothing(spark, sf0001, scratch):
+    landed = l.Landed.read(spark, sf0001)
+    landed.price_feed = landed.price_feed.filter("false")
+    out = os.path.join(scratch, "raw")
+    with pytest.raises(l.NoPricesLanded):
+        l.land(spark, landed, out, dt.date(2026, 9, 15))
+    assert not os.path.exists(out)
+
+
+def test_an_empty_dividend_feed_is_not_a_failure(spark, sf0001, scratch):
+    landed = l.Landed.read(spark, sf0001)
+    landed.dividend_feed = landed.dividend_feed.filter("false")
+    audit = l.land(spark, landed, os.path.join(scratch, "raw"), dt.date(2026, 9, 15))
+    rows = audit.collect()
+    assert rows and all(r.dividend_rows == 0 for r in rows)
+    failed = {r.ticker for r in l.ingest.failed_tickers(landed.fetch_failures, dt.date(2026, 9, 15)).collect()}
+    assert {r.ticker for r in rows if r.failed} == failed & {r.ticker for r in rows}
