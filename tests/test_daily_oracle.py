@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from equity_income.plans import daily
+from equity_income.plans import daily, landing
 from tests.oracle import assert_same_rows
 
 
@@ -25,3 +27,13 @@ def test_published_views_are_queryable(spark, sf001):
     n = spark.sql("select count(*) as n from annual_dividends").first().n
     assert n > 0
     assert spark.sql("select count(*) as n from buy_signals").first().n >= 0
+
+
+def test_a_rerun_of_the_day_gives_the_same_tables(spark, sf0001, scratch):
+    landed = landing.Landed.read(spark, sf0001)
+    first = sorted(tuple(r) for r in daily.daily_refresh(spark, landed, scratch).collect())
+    reports = {n: spark.read.parquet(os.path.join(scratch, "reports", n)).count() for n in ("data_tests", "freshness", "model_sizes", "landing_audit")}
+    again = sorted(tuple(r) for r in daily.daily_refresh(spark, landed, scratch).collect())
+    assert first == again
+    assert reports == {n: spark.read.parquet(os.path.join(scratch, "reports", n)).count() for n in reports}
+    assert reports["data_tests"] == 46 and reports["model_sizes"] == 11 and reports["freshness"] == 2
