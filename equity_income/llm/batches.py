@@ -91,12 +91,15 @@ def count_chunks(counts: np.ndarray) -> dict[str, list]:
     return {"chunk": list(range(CHUNKS)), "counts": [part.tobytes() for part in np.array_split(counts, CHUNKS)]}
 
 
-def add_up(chunks: DataFrame, dtype: str) -> np.ndarray:
-    """The sum of the tables of all tasks.  Its size is fixed by the tables, not by the input."""
+def add_up(chunks: DataFrame, dtype: str, total_dtype: str = "i8") -> np.ndarray:
+    """The sum of the tables of all tasks.  Its size is fixed by the tables, not by the input.
+
+    Sums beyond what ``total_dtype`` holds stay at its largest number.
+    """
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part, dtype).astype(np.int64) for part in parts["counts"])
-        return pd.DataFrame({"chunk": [int(parts["chunk"].iloc[0])], "counts": [total.tobytes()]})
+        return pd.DataFrame({"chunk": [int(parts["chunk"].iloc[0])], "counts": [np.minimum(total, np.iinfo(total_dtype).max).astype(total_dtype).tobytes()]})
 
     rows = chunks.select("chunk", "counts").groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect()
-    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in sorted(rows))])
+    return np.concatenate([np.zeros(0, total_dtype), *(np.frombuffer(r["counts"], total_dtype) for r in sorted(rows))])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from equity_income.llm.batches import add_up, count_chunks, map_batches, space_words
 from equity_income.llm.components import connected_components
+from equity_income.session import ensure_checkpoint_dir
 
 WORDS = 5
 #: Two documents link when their shared shingles are at least this share, in percent, of all their shingles.
@@ -19,7 +20,7 @@ COUNTERS = 2**21
 BLOCK = 4_000_000
 #: A shingle with more documents than this is compared by way of one of them first.
 LONG_LIST = 64
-MARKS = 2**23
+MARKS = 2**22
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _CODE = np.dtype([("low", "<u4"), ("high", "<u2")])
 
@@ -165,8 +166,8 @@ def _candidate_sets(documents: DataFrame, classes: DataFrame, words: int) -> Dat
             np.bitwise_or.at(marks, at // 8, (1 << (at % 8)).astype(np.uint8))
         yield count_chunks(np.unpackbits(marks, bitorder="little"))
 
-    marked = add_up(map_batches(classes, mark, "chunk int, counts binary"), "u1") > 0
-    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(marked, bitorder="little"))
+    marked = add_up(map_batches(classes, mark, "chunk int, counts binary"), "u1", "u1")
+    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(marked > 0, bitorder="little"))
 
     def pick(batches):
         marks, seen = wanted.value, set()
@@ -203,16 +204,17 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     count, so large groups of near copies don't cost all their pairs.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    rows = _sets(documents, words).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = add_up(rows.where("chunk is not null"), "u1")
+    ensure_checkpoint_dir(documents.sparkSession)
+    rows = _sets(documents, words).checkpoint()
+    counts = add_up(rows.where("chunk is not null"), "u1", "u4")
     total = int(counts.sum())
     # Only shingles well above what a counter holds by chance count as frequent.
     usual = 32 + 2 * total // COUNTERS
     levels = np.where(counts < usual, 0, np.log2(np.maximum(counts, 1) / usual * 2)).astype(np.uint8)
     found = rows.where("doc_id is not null").select("doc_id", "n_shingles", "class")
-    product = _product(_blocks(documents, levels, total // BLOCK + 8, words, percent), percent).persist(StorageLevel.MEMORY_AND_DISK)
+    product = _product(_blocks(documents, levels, total // BLOCK + 8, words, percent), percent).checkpoint()
 
-    pairs = product.where("code < 0").groupBy("a", "b").agg(F.sum("shared").alias("shared")).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = product.where("code < 0").groupBy("a", "b").agg(F.sum("shared").alias("shared")).checkpoint()
     long = product.where("code >= 0").select("code", F.col("a").alias("class"), "size", "place")
     hubs = long.groupBy("code").agg(F.min("class").alias("hub"))
     by_hub = long.join(hubs, "code").where("class != hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
@@ -223,7 +225,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     near = both.groupBy("a").agg(F.min("b").alias("least"), F.max_by("b", F.struct("shared", "b")).alias("best"))
     near = near.select("a", F.explode(F.array("least", "best")).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = _links(near.union(by_hub).distinct(), sets, percent).checkpoint()
-    groups = connected_components(links).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = connected_components(links).checkpoint()
 
     # Then every pair that these links leave apart.
     group = lambda df, name: df.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}")), name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
@@ -238,7 +240,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     more = _links(apart.union(rest).distinct(), sets, percent)
 
     # Components of documents: classes by their smallest document.
-    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).persist(StorageLevel.MEMORY_AND_DISK)
+    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).checkpoint()
     named = links.union(more).join(classes.toDF("a", "first_a"), "a").join(classes.toDF("b", "first_b"), "b")
     whole = connected_components(named.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     classes = classes.join(whole, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component_id"))
