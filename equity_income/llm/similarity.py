@@ -98,7 +98,7 @@ def _blocks(documents: DataFrame, levels: np.ndarray, blocks: int, words: int, p
 
 
 def _product(blocks: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes ``a`` < ``b`` that share a shingle and can link, with the number ``shared`` in this block.
+    """Pairs of classes ``a`` < ``b`` that share a shingle and can link, with the number ``shared`` in this block and both sizes.
 
     A shingle of more than ``LONG_LIST`` classes gives no pairs here but its
     own rows: ``code``, and each class as ``a`` with its ``size`` and ``place``.
@@ -115,29 +115,27 @@ def _product(blocks: DataFrame, percent: int) -> DataFrame:
         code, own, size, place = code[fresh], own[fresh], size[fresh], place[fresh]
         starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
         lengths = np.diff(np.append(starts, len(code)))
-        pairs = [np.zeros((2, 0), np.int64)]
+        pairs = [np.zeros((4, 0), np.int64)]
         for length in np.unique(lengths[(lengths > 1) & (lengths <= LONG_LIST)]):
             rows = starts[lengths == length]
             left, right = np.triu_indices(length, 1)
             for i in range(0, len(rows), max(1, 2_000_000 // len(left))):
                 a, b = ((rows[i : i + max(1, 2_000_000 // len(left)), None] + side).ravel() for side in (left, right))
-                # What can still be shared from this shingle on, in both.
-                most = np.minimum(size[a] - place[a], size[b] - place[b])
-                able = most * (100 + percent) >= percent * (size[a] + size[b])
-                pairs.append(np.stack([own[a[able]], own[b[able]]]))
-        a, b = np.concatenate(pairs, axis=1)
-        order = np.lexsort((b, a))
-        a, b = a[order], b[order]
+                able = np.minimum(size[a], size[b]) * 100 >= percent * np.maximum(size[a], size[b])
+                a, b = a[able], b[able]
+                pairs.append(np.stack([own[a], own[b], size[a], size[b]]))
+        pairs = np.concatenate(pairs, axis=1)
+        a, b, size_a, size_b = pairs[:, np.lexsort(pairs[1::-1])]
         new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
-        yield {"a": a[new], "b": b[new], "shared": np.diff(np.append(new, len(a))), "code": np.full(len(new), -1), "size": np.zeros(len(new), int), "place": np.zeros(len(new), int)}
+        yield {"a": a[new], "b": b[new], "shared": np.diff(np.append(new, len(a))), "code": np.full(len(new), -1), "size": size_a[new], "size_b": size_b[new], "place": np.zeros(len(new), int)}
         long = np.repeat(lengths > LONG_LIST, lengths)
-        yield {"a": own[long], "b": own[long], "shared": np.zeros(long.sum(), int), "code": code[long].astype(np.int64), "size": size[long], "place": place[long]}
+        yield {"a": own[long], "b": own[long], "shared": np.zeros(long.sum(), int), "code": code[long].astype(np.int64), "size": size[long], "size_b": size[long], "place": place[long]}
 
-    return map_batches(blocks, multiply, "a long, b long, shared long, code long, size long, place long")
+    return map_batches(blocks, multiply, "a long, b long, shared long, code long, size long, size_b long, place long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose whole sets of shingles overlap enough."""
+    """Those ``pairs`` of documents whose whole sets of shingles overlap enough."""
 
     def overlap(batches):
         for rows in batches:
@@ -151,40 +149,38 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     made["b"].append(b)
             yield made
 
-    one = sets.select(F.col("class").alias("a"), F.col("codes").alias("codes_a"))
-    two = sets.select(F.col("class").alias("b"), F.col("codes").alias("codes_b"))
+    one = sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b"))
     return map_batches(pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "codes_a", "codes_b"), overlap, "a long, b long")
 
 
-def _candidate_sets(documents: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``class`` and its shingles as 6-byte ``codes``, for the classes in ``a`` of ``classes`` at least."""
+def _candidate_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and its shingles as 6-byte ``codes``, for all documents of ``wanted`` and perhaps some more."""
 
     def mark(batches):
-        marks = np.zeros(MARKS // 8, np.uint8)
+        marks = np.zeros(MARKS, np.uint8)
         for rows in batches:
-            at = np.array(rows["a"], np.int64) % MARKS
-            np.bitwise_or.at(marks, at // 8, (1 << (at % 8)).astype(np.uint8))
-        yield count_chunks(np.unpackbits(marks, bitorder="little"))
+            marks[np.array(rows["doc_id"], np.int64) % MARKS] = 1
+        yield count_chunks(marks)
 
-    marked = add_up(map_batches(classes, mark, "chunk int, counts binary"), "u1", "u1")
-    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(marked > 0, bitorder="little"))
+    marked = add_up(map_batches(wanted, mark, "chunk int, counts binary"), "u1", "u1")
+    marks_of = documents.sparkSession.sparkContext.broadcast(np.packbits(marked > 0, bitorder="little"))
 
     def pick(batches):
-        marks, seen = wanted.value, set()
+        marks = marks_of.value
         for rows in batches:
-            made = {"class": [], "codes": []}
-            for text in rows["text"]:
-                codes = shingles(text, words)
-                at = _class(codes)
-                if len(codes) and len(marks) and marks[at % MARKS // 8] >> (at % 8) & 1 and at not in seen:
-                    seen.add(at)
+            made = {"doc_id": [], "codes": []}
+            for doc_id, text in zip(rows["doc_id"], rows["text"]):
+                at = doc_id % MARKS
+                if len(marks) and marks[at // 8] >> (at % 8) & 1:
+                    codes = shingles(text, words)
                     small = np.empty(len(codes), _CODE)
                     small["low"], small["high"] = codes & np.uint64(0xFFFFFFFF), codes >> np.uint64(32) & np.uint64(0xFFFF)
-                    made["class"].append(at)
+                    made["doc_id"].append(doc_id)
                     made["codes"].append(small.tobytes())
             yield made
 
-    return map_batches(documents.select("text"), pick, "class long, codes binary").groupBy("class").agg(F.first("codes").alias("codes"))
+    return map_batches(documents, pick, "doc_id long, codes binary")
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -198,7 +194,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     are copies of each other.
 
     The overlaps come from the product of the document by shingle matrix with
-    itself, block by block of shingles.  It is cut short where sizes and places
+    itself, block by block of shingles.  It is cut short where sizes and counts
     rule out a link, and the pairs that remain are counted over whole sets.
     Pairs inside a component that is already known to hang together need no
     count, so large groups of near copies don't cost all their pairs.
@@ -212,15 +208,29 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     usual = 32 + 2 * total // COUNTERS
     levels = np.where(counts < usual, 0, np.log2(np.maximum(counts, 1) / usual * 2)).astype(np.uint8)
     found = rows.where("doc_id is not null").select("doc_id", "n_shingles", "class")
+    # From here on, a class goes by its smallest document.
+    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).checkpoint()
     product = _product(_blocks(documents, levels, total // BLOCK + 8, words, percent), percent).checkpoint()
-
-    pairs = product.where("code < 0").groupBy("a", "b").agg(F.sum("shared").alias("shared")).checkpoint()
-    long = product.where("code >= 0").select("code", F.col("a").alias("class"), "size", "place")
-    hubs = long.groupBy("code").agg(F.min("class").alias("hub"))
-    by_hub = long.join(hubs, "code").where("class != hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
-    sets = _candidate_sets(documents, product.select("a").union(product.select("b")), words).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # First each class with its smallest and its most similar partner: that joins most groups.
+    long = product.where("code >= 0").join(classes, F.col("a") == F.col("class")).select("code", F.col("first").alias("doc"), "size", "place").checkpoint()
+
+    # A pair can't link if what it shares among the first shingles, and all that follows in the set that goes on
+    # longer, is too little.  Shingles with long lists aren't in the sums, so the smaller number of them is added.
+    lists = long.groupBy("doc").agg(F.count("*").alias("lists"))
+    pairs = product.where("code < 0").groupBy("a", "b", "size", "size_b").agg(F.sum("shared").alias("shared"))
+    after = lambda size: F.ceil(F.col(size) * percent / 100) - 1
+    room = F.greatest(after("size"), after("size_b")) + F.col("shared")
+    pairs = (
+        pairs.join(classes.toDF("a", "first_a"), "a").join(classes.toDF("b", "first_b"), "b")
+        .join(lists.toDF("first_a", "lists_a"), "first_a", "left").join(lists.toDF("first_b", "lists_b"), "first_b", "left")
+        .where((room + F.least(F.coalesce("lists_a", F.lit(0)), F.coalesce("lists_b", F.lit(0)))) * (100 + percent) >= percent * (F.col("size") + F.col("size_b")))
+        .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"), "shared").checkpoint()
+    )
+    hubs = long.groupBy("code").agg(F.min("doc").alias("hub"))
+    by_hub = long.join(hubs, "code").where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(long.select("doc"))
+    sets = _candidate_sets(documents, wanted, words).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # First each document with its smallest and its most similar partner: that joins most groups.
     both = pairs.union(pairs.select("b", "a", "shared"))
     near = both.groupBy("a").agg(F.min("b").alias("least"), F.max_by("b", F.struct("shared", "b")).alias("best"))
     near = near.select("a", F.explode(F.array("least", "best")).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -228,9 +238,12 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     groups = connected_components(links).checkpoint()
 
     # Then every pair that these links leave apart.
-    group = lambda df, name: df.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}")), name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
+    def group(df: DataFrame, name: str) -> DataFrame:
+        known = groups.toDF(name, "known")
+        return df.join(known, name, "left").withColumn(f"group_{name}", F.coalesce("known", name)).drop("known")
+
     apart = group(group(pairs, "a"), "b").where("group_a != group_b").select("a", "b")
-    members = group(long.withColumnRenamed("class", "a"), "a")
+    members = group(long.withColumnRenamed("doc", "a"), "a")
     main = members.groupBy("code", "group_a").agg(F.count("*").alias("n")).groupBy("code").agg(F.max(F.struct("n", "group_a"))["group_a"].alias("main"), F.count("*").alias("groups"))
     members = members.join(main.where("groups > 1"), "code")
     others = members.where("group_a != main").select("code", F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
@@ -239,9 +252,6 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     rest = mixed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _links(apart.union(rest).distinct(), sets, percent)
 
-    # Components of documents: classes by their smallest document.
-    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).checkpoint()
-    named = links.union(more).join(classes.toDF("a", "first_a"), "a").join(classes.toDF("b", "first_b"), "b")
-    whole = connected_components(named.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
+    whole = connected_components(links.union(more))
     classes = classes.join(whole, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component_id"))
     return found.join(classes, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
