@@ -15,7 +15,7 @@ WORDS = 5
 #: Two documents link when their shared shingles are at least this share, in percent, of all their shingles.
 PERCENT = 75
 #: Counters for shingles.  They only decide the order in which shingles are compared, never the result.
-COUNTERS = 2**21
+COUNTERS = 2**23
 #: Shingles that one block of the product takes, about.
 BLOCK = 4_000_000
 #: A shingle with more documents than this is compared by way of one of them first.
@@ -54,11 +54,11 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``class`` of each document, and rows of counters in ``chunk`` and ``counts``."""
 
     def count(batches):
-        seen = np.zeros(COUNTERS, np.int64)
+        seen = np.zeros(COUNTERS, np.uint32)
         for rows in batches:
             sets = [shingles(t, words) for t in rows["text"]]
-            if sets:
-                seen += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for codes in sets:
+                np.add.at(seen, (codes % np.uint64(COUNTERS)).astype(np.int64), 1)
             none = [None] * len(sets)
             yield {"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "class": [_class(s) if len(s) else None for s in sets], "chunk": none, "counts": none}
         made = count_chunks(np.minimum(seen, 255).astype(np.uint8))
@@ -202,8 +202,8 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     ensure_checkpoint_dir(documents.sparkSession)
     rows = _sets(documents, words).checkpoint()
-    counts = add_up(rows.where("chunk is not null"), "u1", "u4")
-    total = int(counts.sum())
+    counts = add_up(rows.where("chunk is not null"), "u1", "u2")
+    total = int(counts.sum(dtype=np.int64))
     # Only shingles well above what a counter holds by chance count as frequent.
     usual = 32 + 2 * total // COUNTERS
     levels = np.where(counts < usual, 0, np.log2(np.maximum(counts, 1) / usual * 2)).astype(np.uint8)
