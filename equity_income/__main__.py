@@ -28,6 +28,8 @@ JOBS = {
     "daily_refresh": daily.daily_refresh_job,
     "run_data_tests": checks.run_data_tests_job,
     "check_source_freshness": checks.check_source_freshness_job,
+    "annual_dividends": analytics.annual_dividends_job,
+    "yield_history": analytics.yield_history_job,
     "company_overview": analytics.company_overview_job,
     "buy_signals": analytics.buy_signals_job,
     "dividend_growth": analytics.dividend_growth_job,
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the landed tables")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="day of the run (landing jobs)")
     parser.add_argument("--output", help="write the result here as Parquet")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the submitted one")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     job = JOBS[args.job]

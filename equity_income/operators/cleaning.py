@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import day_of, is_usable_positive, nan_to_null
-from equity_income.operators.joins import broadcast_if_small
 
 
 def _first_present(df: DataFrame, *names: str) -> str:
@@ -69,7 +68,7 @@ def conform_fundamentals(raw: DataFrame, universe: DataFrame) -> DataFrame:
         F.col("sector").alias("_seed_sector"),
         F.col("consecutive_years").cast(T.IntegerType()).alias("_seed_years"),
     )
-    joined = raw.join(broadcast_if_small(seed), "ticker", "inner")
+    joined = raw.join(seed, "ticker", "inner")
 
     def dbl(c: str) -> F.Column:
         return F.col(c).cast(T.DoubleType())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import utc_day_start
-from equity_income.operators.joins import broadcast_keys_if_small
 from equity_income.operators.metrics import as_date
 
 
@@ -32,8 +31,8 @@ def failed_tickers(failures: DataFrame, run_date: dt.date | str) -> DataFrame:
 
 
 def failure_side(failed: DataFrame) -> DataFrame:
-    """The failed tickers as a join side, broadcast when their count is proven small."""
-    return broadcast_keys_if_small(failed.select("ticker"))
+    """The failed tickers as a join side."""
+    return failed.select("ticker")
 
 
 def quarantine(feed: DataFrame, failed_side: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def rows_per_ticker(df: DataFrame, name: str) -> DataFrame:
 def count_for(keys: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
     """``keys`` with one count column per entry of ``counts`` (0 where a ticker has none)."""
     out = keys
-    side = broadcast_keys_if_small(keys.select("ticker"))
+    side = keys.select("ticker")
     for name, feed in counts.items():
         mine = feed.join(side, "ticker", "left_semi")
         out = out.join(rows_per_ticker(mine, name), "ticker", "left")

@@ -129,8 +129,9 @@ def observed_growth_streak(annual: DataFrame, universe: DataFrame, as_of: dt.dat
     A year counts when its total exceeds the total of the calendar year just
     before it; a year without payments, or a flat or lower total, ends the
     streak.  The streak ends at the last complete year before ``as_of`` and
-    is 0 when that year has no payments or did not grow.  Only tickers of
-    the universe with dividends in complete years get a row.  The curated
+    is 0 when that year has no payments or did not grow.  Every ticker of the
+    universe gets a row; without dividends in complete years its streak is 0
+    and ``first_year`` is NULL.  The curated
     streak can exceed the observed one simply because the data starts later;
     ``first_year`` says where the data starts.
     """
@@ -148,7 +149,7 @@ def observed_growth_streak(annual: DataFrame, universe: DataFrame, as_of: dt.dat
     )
     streak = F.when(F.col("_grew_last"), F.lit(last) - F.col("_last_break")).otherwise(F.lit(0)).cast(T.LongType())
     curated = universe.select("ticker", "consecutive_years")
-    return per_ticker.join(curated, "ticker", "inner").select(
+    return curated.join(per_ticker, "ticker", "left").select(
         "ticker",
         "consecutive_years",
         streak.alias("observed_growth_years"),
@@ -160,10 +161,12 @@ def observed_growth_streak(annual: DataFrame, universe: DataFrame, as_of: dt.dat
 def dividend_cuts(annual: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Complete years whose total fell below the prior observed year's, with the size of the cut."""
     complete = complete_year_dividends(annual, as_of)
-    return complete.filter(F.col("yoy_growth_pct") < 0).select(
+    # Totals are sums of doubles; a difference in their last digits is no cut.
+    kept = F.col("annual_dividend") / F.col("prior_year_dividend")
+    return complete.filter(kept < 1 - 1e-9).select(
         "ticker",
         "dividend_year",
         "prior_year_dividend",
         "annual_dividend",
-        (-F.col("yoy_growth_pct")).alias("cut_pct"),
+        round_half_away((F.lit(1.0) - kept) * F.lit(100.0), 4).alias("cut_pct"),
     )

@@ -295,7 +295,7 @@ def source_freshness(
 
     ``max_loaded_at`` is the newest value of ``column`` as a UTC wall-clock
     time (floored to its UTC midnight when ``floor_to_day``); ``status`` is
-    ``error`` beyond ``error_after``, ``warn`` beyond ``warn_after`` and
+    ``error`` beyond ``error_after`` or without any row, ``warn`` beyond ``warn_after`` and
     ``pass`` otherwise.  The maximum is a single map-side combined
     aggregate.
     """
@@ -312,6 +312,7 @@ def source_freshness(
     aged = with_loaded.select(F.lit(source).alias("source"), "max_loaded_at", age.cast(T.DoubleType()).alias("age_seconds"))
     status = (
         F.when(F.col("age_seconds") > F.lit(error_after.total_seconds()), F.lit("error"))
+        .when(F.col("age_seconds").isNull(), F.lit("error"))
         .when(F.col("age_seconds") > F.lit(warn_after.total_seconds()), F.lit("warn"))
         .otherwise(F.lit("pass"))
     )

@@ -275,10 +275,10 @@ def yield_percentile(fundamentals: DataFrame, yields: DataFrame) -> DataFrame:
     ``years_below`` counts yield-history years whose yield lies strictly
     below the current vendor yield, and ``percentile_pct`` is that share of
     all observed years, at 1 place.  Companies without a current yield or
-    without any yield history have no row.  History is aggregated per
+    without any yield history have no row; repeated snapshot rows count once.  History is aggregated per
     ticker first (one row per year), then joined to the snapshot.
     """
-    current = fundamentals.filter(F.col("current_dividend_yield").isNotNull()).select("ticker", "current_dividend_yield")
+    current = fundamentals.filter(F.col("current_dividend_yield").isNotNull()).select("ticker", "current_dividend_yield").distinct()
     history = yields.select("ticker", "dividend_yield")
     paired = current.join(history, "ticker", "inner")
     counted = paired.groupBy("ticker", "current_dividend_yield").agg(

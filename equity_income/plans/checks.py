@@ -62,51 +62,6 @@ def check_source_freshness_job(spark: SparkSession, data_dir: str, now: dt.datet
     return freshness_report(prices, "bar_time", fundamentals, now)
 
 
-def _rule_sql(rule: quality.Rule) -> str:
-    head = f"'{rule.table}' as table_name, '{rule.column}' as column_name, '{rule.rule}' as rule, '{rule.severity}' as severity"
-    c = rule.column
-    if rule.rule == "not_null":
-        count = f"count(*) filter (where {c} is null)"
-    elif rule.rule == "not_negative":
-        count = f"count(*) filter (where {c} < 0)"
-    elif rule.rule == "between_values":
-        count = f"count(*) filter (where {c} is not null and ({c} < {rule.low} or {c} > {rule.high}))"
-    elif rule.rule == "unique":
-        inner = f"select {c} from {rule.table} where {c} is not null group by {c} having count(*) > 1"
-        return f"select {head}, (select count(*) from ({inner})) as failures"
-    else:
-        values = ", ".join("'" + v.replace("'", "''") + "'" for v in rule.values)
-        count = f"count(distinct {c}) filter (where {c} is not null and {c} not in ({values}))"
-    return f"select {head}, {count} as failures from {rule.table}"
-
-
-RUN_DATA_TESTS_SQL = models_sql(
-    "select *, case when failures = 0 then 'pass' else severity end as status from (\n"
-    + "\nunion all\n".join(_rule_sql(r) for r in quality.RULES)
-    + "\n)"
-)
-
-
-def _null_sql(model: str, column: str) -> str:
-    ticker = "ticker" if model != "sector_summary" else "cast(null as varchar)"
-    return (
-        f"select '{model}' as model, '{column}' as column_name, {ticker} as ticker, count(*) as null_rows "
-        f"from {model} where {column} is null group by 3"
-    )
-
-
-NULL_VIOLATIONS_SQL = models_sql(
-    "\nunion all\n".join(_null_sql(m, c) for m, cols in quality.NOT_NULL_COLUMNS.items() for c in cols)
-)
-
-DUPLICATE_KEYS_SQL = models_sql(
-    "\nunion all\n".join(
-        f"select '{m}' as model, '{c}' as column_name, cast({c} as varchar) as value, count(*) as occurrences "
-        f"from {m} where {c} is not null group by {c} having count(*) > 1"
-        for m, c in quality.UNIQUE_COLUMNS.items()
-    )
-)
-
 UNKNOWN_SECTORS_SQL = models_sql(
     "select sector, count(*) as rows from conform_fundamentals where sector is not null and sector not in ("
     + ", ".join(f"'{s}'" for s in quality.ACCEPTED_SECTORS)

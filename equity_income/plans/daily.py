@@ -18,7 +18,6 @@ from equity_income import schemas
 from equity_income.operators import quality
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.plans import checks, landing
-from equity_income.plans.analytics import MODEL_CTES, models_sql
 from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed_models
 from equity_income.session import run_together
 from equity_income.sources.tables import publish_tables, publish_views, write_table
@@ -101,61 +100,3 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: dt.date | st
     """One whole day over the landed tables of ``data_dir``."""
     out = landing.default_out_dir(spark, data_dir, "daily")
     return daily_refresh(spark, landing.Landed.read(spark, data_dir), out, run_date)
-
-
-def _model_sizes_sql() -> str:
-    rows = [f"select '{n}' as model, 'view' as kind, count(*) as row_count from {n}" for n in VIEW_MODELS]
-    rows += [f"select '{n}', 'table', count(*) from {n}" for n in TABLE_MODELS]
-    return models_sql("\nunion all\n".join(rows))
-
-
-BUILD_MODELS_SQL = _model_sizes_sql()
-
-# The landing run's raw tables in the shape of the landed feeds, so the model
-# statements can read them under the same names.
-_RAW_AS_FEEDS = """
-with failed as (
-    select distinct ticker from fetch_failures
-    where cast(timezone('UTC', failed_at) as date) = date '2026-09-15'
-      and failed_at < timestamptz '2026-09-16 00:00:00+00'
-),
-kept as (
-    select ticker from securities where ticker not in (select ticker from failed)
-),
-price_feed as (
-    select * exclude (latest) from (
-        select *, max(landed_at) over (partition by ticker, bar_time) as latest
-        from price_feed
-        where landed_at < timestamptz '2026-09-16 00:00:00+00'
-          and bar_time >= timestamptz '2016-09-15 00:00:00+00'
-          and ticker in (select ticker from kept)
-    ) where landed_at = latest
-),
-dividend_feed as (
-    select * exclude (latest) from (
-        select *, max(landed_at) over (partition by ticker, "Date") as latest
-        from dividend_feed
-        where landed_at < timestamptz '2026-09-16 00:00:00+00'
-          and ticker in (select ticker from kept)
-    ) where landed_at = latest
-),
-latest_payload as (
-    select * from (
-        select *, row_number() over (partition by ticker order by fetched_at desc, run_id desc, payload desc) as rn
-        from vendor_payloads
-        where fetched_at < timestamptz '2026-09-16 00:00:00+00'
-          and ticker in (select ticker from kept)
-    ) where rn = 1
-),
-fundamentals as ({flat}
-)"""
-
-
-def _daily_refresh_sql() -> str:
-    flat = landing.flatten_sql("latest_payload")
-    head = _RAW_AS_FEEDS.format(flat=flat)
-    ctes = ",\n".join(f"{name} as ({body.format(ref_year=2025)}\n)" for name, body in MODEL_CTES.items())
-    return f"{head},\n{ctes}\nselect * from buy_signals"
-
-
-DAILY_REFRESH_SQL = _daily_refresh_sql()

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from equity_income import schemas
 from equity_income.functions import utc_day_start
 from equity_income.operators import ingest
-from equity_income.operators.joins import broadcast_keys_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.session import input_tag, run_together, work_dir
 from equity_income.sources import feeds, history
@@ -66,13 +65,13 @@ def raw_tables(landed: Landed, run_date: dt.date | str = DEFAULT_RUN_DATE, years
     """The raw tables a run writes, as lazy frames.
 
     Feeds are cut to universe tickers with a semi-join against the
-    (size-checked, broadcast) universe before any shuffle, and the ten-year
+    universe before anything else, and the ten-year
     bound is applied to the bar instant before the latest-delivery merge;
     both commute with the merge, which is keyed by ticker and exact time.
     """
     day = as_date(run_date)
     universe = landed.securities
-    tickers = broadcast_keys_if_small(universe.select("ticker"))
+    tickers = universe.select("ticker")
     failures = ingest.landed_by(landed.fetch_failures, "failed_at", day)
     failed = ingest.failed_tickers(failures, day)
     failed_side = ingest.failure_side(failed)
@@ -129,7 +128,7 @@ def raw_tables_from_history(spark: SparkSession, landed: Landed, history_dir: st
     dividends_h.apply(_landed_between(landed.dividend_feed, "landed_at", day, next_day), batch)
 
     universe = landed.securities
-    tickers = broadcast_keys_if_small(universe.select("ticker"))
+    tickers = universe.select("ticker")
     failed = ingest.failed_tickers(ingest.landed_by(landed.fetch_failures, "failed_at", day), day)
     failed_side = ingest.failure_side(failed)
 

@@ -20,18 +20,25 @@ WORK_CONF = "spark.equity_income.work_dir"
 LOCAL_ROOT_CONF = "spark.equity_income.local_root"
 
 
-def build_session(app_name: str = "equity-income", master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with UTC time, ANSI SQL and adaptive execution turned on."""
+def build_session(app_name: str = "equity-income", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with UTC time, ANSI SQL and adaptive execution turned on.
+
+    The master and the number of shuffle partitions stay as submitted unless
+    they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .getOrCreate()
     )
 

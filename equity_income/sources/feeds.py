@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import midnight_of, nan_to_null, utc_day_start, utc_wall_time
-from equity_income.operators.joins import broadcast_if_small, broadcast_keys_if_small
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.operators.series import latest_per_key
 
@@ -135,7 +134,7 @@ def flatten_fundamentals(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     time as a UTC wall-clock time.
     """
     seed = universe.select("ticker", F.col("consecutive_years").cast(T.LongType()).alias("consecutive_years"))
-    mine = payloads.join(broadcast_if_small(seed), "ticker", "inner")
+    mine = payloads.join(seed, "ticker", "inner")
     flat = flatten_payloads(mine)
     return flat.select(
         "ticker",
@@ -178,7 +177,7 @@ def latest_fundamentals_snapshot(payloads: DataFrame, universe: DataFrame) -> Da
     are parsed.
     """
     tickers = universe.select("ticker")
-    mine = payloads.join(broadcast_keys_if_small(tickers), "ticker", "left_semi")
+    mine = payloads.join(tickers, "ticker", "left_semi")
     return flatten_fundamentals(latest_payloads(mine), universe)
 
 
@@ -186,7 +185,8 @@ def combine_feed_batches(batches: Sequence[DataFrame]) -> DataFrame:
     """Append landed batches by column name, keeping duplicates.
 
     Batches without rows are skipped, so their column sets do not widen
-    the result.  A column missing from a batch is NULL in its rows.  Which
+    the result; when all are empty, so is the result, with the columns of
+    all.  A column missing from a batch is NULL in its rows.  Which
     batches hold rows is found in one job (at most one row read per batch),
     and the union is built as a balanced tree so many batches give a
     shallow plan.
@@ -197,9 +197,7 @@ def combine_feed_batches(batches: Sequence[DataFrame]) -> DataFrame:
     probes = [b.select(F.lit(i).alias("batch")).limit(1) for i, b in enumerate(batches)]
     non_empty = {r.batch for r in _balanced_union(probes, by_name=False).collect()}
     kept = [b for i, b in enumerate(batches) if i in non_empty]
-    if not kept:
-        raise ValueError("every batch is empty")
-    return _balanced_union(kept, by_name=True)
+    return _balanced_union(kept or batches, by_name=True)
 
 
 def _balanced_union(frames: list[DataFrame], by_name: bool) -> DataFrame:

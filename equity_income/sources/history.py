@@ -96,7 +96,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """The Parquet table at ``path``, or None when there is none yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -5,8 +5,8 @@ declared schema; each job checkpoints its progress, so a stopped job
 restarts where it left off, and its sink update is idempotent per
 micro-batch, so a replayed batch neither loses nor repeats rows.
 
-* ``land_prices`` / ``land_dividends`` merge arriving deliveries into the
-  raw history (the version landed last wins per exact key);
+* ``land_prices`` / ``land_dividends`` add arriving deliveries to the raw
+  history (the version landed last wins per exact key when it is read);
 * ``latest_prices`` keeps each ticker's latest usable close, from a
   streaming aggregation whose state holds one row per ticker;
 * ``annual_totals`` keeps per-ticker yearly sums and counts, from a
@@ -23,8 +23,6 @@ arrives.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +35,9 @@ from equity_income.operators.metrics import DEFAULT_AS_OF, with_growth
 from equity_income.plans import analytics as analytics_sql
 from equity_income.plans import landing as landing_sql
 from equity_income.session import input_tag, work_dir
-from equity_income.sources.history import dividend_history, price_history, read_or_empty
-from equity_income.sources.tables import read_landed
-from equity_income.streaming.upsert import upsert
+from equity_income.sources.history import refresh_raw_dividends, refresh_raw_prices
+from equity_income.sources.tables import conform, landed_path, read_landed
+from equity_income.streaming.upsert import read_batches, read_latest, write_batch
 
 # Landed files taken per micro-batch, so a backlog (the first run over a
 # long history) is merged in bounded steps rather than one huge batch.
@@ -50,13 +48,17 @@ ANNUAL_TOTALS_SCHEMA = schemas.ddl("ticker string, dividend_year bigint, annual_
 
 
 def read_feed_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of landed Parquet files in ``folder`` (optionally only names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema)
+    """A file stream of landed Parquet files in ``folder`` (optionally only names matching ``pattern``).
+
+    The files are read with the types they have and then cast to ``schema``.
+    """
+    at = f"{folder}/{pattern}" if pattern else folder
+    reader = spark.readStream.schema(spark.read.parquet(at).schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return conform(reader.parquet(folder), schema)
 
 
 def _start(df: DataFrame, handler, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
@@ -66,15 +68,23 @@ def _start(df: DataFrame, handler, checkpoint: str, output_mode: str, available_
 
 
 def land_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge an arriving price feed into the raw price history at ``table``."""
-    history = price_history(spark, table)
-    return _start(feed, lambda batch, batch_id: history.apply(batch, batch_id), checkpoint, "append", available_now)
+    """Add an arriving price feed to the raw price history at ``table``; ``landed_prices`` reads it."""
+    return _start(feed, lambda batch, batch_id: write_batch(table, batch, batch_id), checkpoint, "append", available_now)
 
 
 def land_dividends(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge an arriving dividend feed into the raw dividend history at ``table``."""
-    history = dividend_history(spark, table)
-    return _start(feed, lambda batch, batch_id: history.apply(batch, batch_id), checkpoint, "append", available_now)
+    """Add an arriving dividend feed to the raw dividend history at ``table``; ``landed_dividends`` reads it."""
+    return _start(feed, lambda batch, batch_id: write_batch(table, batch, batch_id), checkpoint, "append", available_now)
+
+
+def landed_prices(spark: SparkSession, table: str) -> DataFrame:
+    """The raw price history kept by ``land_prices``: of each bar, the version landed last."""
+    return refresh_raw_prices(read_batches(spark, table, schemas.PRICE_FEED))
+
+
+def landed_dividends(spark: SparkSession, table: str) -> DataFrame:
+    """The raw dividend history kept by ``land_dividends``: of each payment, the version landed last."""
+    return refresh_raw_dividends(read_batches(spark, table, schemas.DIVIDEND_FEED))
 
 
 def latest_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -90,7 +100,7 @@ def latest_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("ticker", F.col("_top.price_date").alias("price_as_of"), F.col("_top.close_price").alias("current_price"))
-        upsert(spark, table, rows, ["ticker"], LATEST_PRICES_SCHEMA)
+        write_batch(table, rows, batch_id)
 
     return _start(latest, handle, checkpoint, "update", available_now)
 
@@ -98,7 +108,7 @@ def latest_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint:
 def annual_totals(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep yearly dividend totals and payment counts per ticker current at ``table``.
 
-    Only the years a micro-batch changes are rewritten.
+    Each micro-batch adds the totals it changes.
     """
     pays = feed.filter(is_usable_positive("Dividends")).select(
         "ticker",
@@ -110,7 +120,7 @@ def annual_totals(spark: SparkSession, feed: DataFrame, table: str, checkpoint:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch, ["ticker", "dividend_year"], ANNUAL_TOTALS_SCHEMA, partition_by="dividend_year")
+        write_batch(table, batch, batch_id)
 
     return _start(totals, handle, checkpoint, "update", available_now)
 
@@ -120,7 +130,7 @@ def year_end_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint
 
     The state holds one row per ticker and year; a late print for an
     earlier day of a year changes nothing, a later one replaces the year's
-    close.  Only the years a micro-batch changes are rewritten.
+    close.
     """
     usable = feed.filter(is_usable_positive("close")).select(
         "ticker", utc_date("bar_time").alias("price_date"), F.col("close").alias("close_price")
@@ -136,7 +146,7 @@ def year_end_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint
             F.col("_last.price_date").alias("year_end_date"),
             F.col("_last.close_price").alias("year_end_price"),
         )
-        upsert(spark, table, rows, ["ticker", "price_year"], schemas.YEAR_END_PRICES, partition_by="price_year")
+        write_batch(table, rows, batch_id)
 
     return _start(yearly, handle, checkpoint, "update", available_now)
 
@@ -154,7 +164,7 @@ def buy_signals_from_tables(
     Both inputs hold one row per ticker and year, so the signals are
     recomputed cheaply whenever they are read, however long the history.
     """
-    year_end = read_or_empty(spark, year_end_table, schemas.YEAR_END_PRICES)
+    year_end = read_latest(spark, year_end_table, schemas.YEAR_END_PRICES, ["ticker", "price_year"])
     annual = annual_dividends_from_totals(spark, totals_table)
     conformed = cleaning.conform_fundamentals(fundamentals, universe)
     cagr = metrics.dividend_cagr(annual, as_of)
@@ -164,20 +174,24 @@ def buy_signals_from_tables(
 
 def annual_dividends_from_totals(spark: SparkSession, table: str) -> DataFrame:
     """Annual dividends with growth, from a totals table kept by ``annual_totals``."""
-    return with_growth(read_or_empty(spark, table, ANNUAL_TOTALS_SCHEMA))
+    return with_growth(read_latest(spark, table, ANNUAL_TOTALS_SCHEMA, ["ticker", "dividend_year"]))
 
 
-def _feed_source(data_dir: str, name: str) -> tuple[str, str | None]:
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.isdir(path):
-        return path, None
+def _feed_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream from, and the file name to look for where the table is a single file.
+
+    Spark's own file system layer is asked, so storage addresses work too.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(landed_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return landed_path(data_dir, name), None
     return data_dir, f"{name}.parquet"
 
 
 # Layout of the stored stream tables.  A table and its checkpoint live side
 # by side under this version, so a change of layout starts a fresh pair
 # instead of resuming a checkpoint against a table it does not match.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -194,31 +208,31 @@ def _run(query: StreamingQuery) -> None:
 
 def stream_price_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed price feed into the raw price history and return it."""
-    folder, pattern = _feed_source(data_dir, "price_feed")
+    folder, pattern = _feed_source(spark, data_dir, "price_feed")
     table, checkpoint = _locations(spark, data_dir, "price_landing")
     _run(land_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
-    return price_history(spark, table).current()
+    return landed_prices(spark, table)
 
 
 def stream_dividend_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed dividend feed into the raw dividend history and return it."""
-    folder, pattern = _feed_source(data_dir, "dividend_feed")
+    folder, pattern = _feed_source(spark, data_dir, "dividend_feed")
     table, checkpoint = _locations(spark, data_dir, "dividend_landing")
     _run(land_dividends(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
-    return dividend_history(spark, table).current()
+    return landed_dividends(spark, table)
 
 
 def stream_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed price feed into the current-price table and return it."""
-    folder, pattern = _feed_source(data_dir, "price_feed")
+    folder, pattern = _feed_source(spark, data_dir, "price_feed")
     table, checkpoint = _locations(spark, data_dir, "latest_prices")
     _run(latest_prices(spark, read_feed_stream(spark, folder, schemas.PRICE_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
-    return read_or_empty(spark, table, LATEST_PRICES_SCHEMA)
+    return read_latest(spark, table, LATEST_PRICES_SCHEMA, ["ticker"])
 
 
 def stream_annual_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed dividend feed into yearly totals and return them with growth."""
-    folder, pattern = _feed_source(data_dir, "dividend_feed")
+    folder, pattern = _feed_source(spark, data_dir, "dividend_feed")
     table, checkpoint = _locations(spark, data_dir, "annual_dividends")
     _run(annual_totals(spark, read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern, MAX_FILES_PER_BATCH), table, checkpoint))
     return annual_dividends_from_totals(spark, table)
@@ -226,8 +240,8 @@ def stream_annual_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_buy_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into per-year tables and return the buy signals they give."""
-    price_folder, price_pattern = _feed_source(data_dir, "price_feed")
-    dividend_folder, dividend_pattern = _feed_source(data_dir, "dividend_feed")
+    price_folder, price_pattern = _feed_source(spark, data_dir, "price_feed")
+    dividend_folder, dividend_pattern = _feed_source(spark, data_dir, "dividend_feed")
     year_end_table, year_end_checkpoint = _locations(spark, data_dir, "signal_year_end_prices")
     totals_table, totals_checkpoint = _locations(spark, data_dir, "signal_annual_totals")
     prices = read_feed_stream(spark, price_folder, schemas.PRICE_FEED, price_pattern, MAX_FILES_PER_BATCH)
@@ -245,4 +259,3 @@ STREAM_PRICE_LANDING_SQL = landing_sql.REFRESH_RAW_PRICES_SQL
 STREAM_DIVIDEND_LANDING_SQL = landing_sql.REFRESH_RAW_DIVIDENDS_SQL
 STREAM_LATEST_PRICES_SQL = analytics_sql.LATEST_PRICES_SQL
 STREAM_ANNUAL_DIVIDENDS_SQL = analytics_sql.ANNUAL_DIVIDENDS_SQL
-STREAM_BUY_SIGNALS_SQL = analytics_sql.BUY_SIGNALS_SQL

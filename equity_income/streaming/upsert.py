@@ -1,64 +1,38 @@
-"""Keyed upserts into Parquet tables from streaming micro-batches.
+"""Tables that grow by one folder for each micro-batch.
 
-A micro-batch replaces the stored rows of the keys it carries.  Replacing
-a key with the same values twice changes nothing, so a batch replayed
-after a failure (Structured Streaming delivers the same batch again) leaves
-the same table.  With ``partition_by``, only the partitions a batch touches
-are read and rewritten.
+A batch writes only its own folder and never touches what others wrote, so
+a stop in the middle of a write loses nothing: the batch is delivered again
+and replaces its own folder.  Which rows hold is decided when the table is
+read.  ``compact`` copies a long-lived table into a new place as one batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equity_income.sources.history import read_if_exists
-from equity_income.session import ensure_checkpoint_dir
+from equity_income.sources.history import BATCH_COLUMN, read_or_empty
 
 
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    schema: T.StructType,
-    partition_by: str | None = None,
-) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path``, adding new keys.
+def write_batch(path: str, rows: DataFrame, batch_id: int) -> None:
+    """Store the rows of one micro-batch, in place of an earlier try of the same batch."""
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
-    The merged rows are checkpointed before the overwrite, so the write
-    never reads the files it replaces; a new table is written directly.
-    """
-    ensure_checkpoint_dir(spark)
-    updates = updates.select(*[f.name for f in schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        current = read_if_exists(spark, path, schema)
-        if partition_by is not None:
-            touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-            if not touched:
-                return
-            if current is not None:
-                current = current.filter(F.col(partition_by).isin(touched))
-        elif updates.isEmpty():
-            return
-        if current is None:
-            merged = updates
-        else:
-            u = updates.select(*keys).alias("u")
-            same_key = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
-            kept = current.alias("c").join(u, same_key, "left_anti")
-            merged = kept.unionByName(updates).checkpoint(eager=True)
-        # Adaptive execution sizes the write tasks, so a partition gets a few
-        # full files rather than one small file from every upstream task.
-        balanced = merged.hint("rebalance", partition_by) if partition_by is not None else merged.hint("rebalance")
-        writer = balanced.write.mode("overwrite")
-        if partition_by is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        writer.parquet(path)
-    finally:
-        updates.unpersist()
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of all batches, with the batch that brought them; empty when there is no batch yet."""
+    return read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """For each key, the row that the latest batch brought."""
+    newest = F.max_by(F.struct(*schema.fieldNames()), F.col(BATCH_COLUMN)).alias("_row")
+    return read_batches(spark, path, schema).groupBy(*keys).agg(newest).select("_row.*")
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], target: str) -> None:
+    """Write the latest rows of the table at ``path`` to the new place ``target``, as its first batch."""
+    write_batch(target, read_latest(spark, path, schema, keys), 0)

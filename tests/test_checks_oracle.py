@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections import Counter
+
 import pytest
+
+from equity_income.operators import quality
+from equity_income.plans.models import landed_models
 from pyspark.sql import functions as F
 
 from equity_income.operators import quality
@@ -12,9 +17,6 @@ from equity_income.plans import checks as c
 from tests.oracle import assert_same_rows
 
 CASES = {
-    "run_data_tests": (c.run_data_tests_job, c.RUN_DATA_TESTS_SQL),
-    "null_violations": (c.null_violations_job, c.NULL_VIOLATIONS_SQL),
-    "duplicate_keys": (c.duplicate_keys_job, c.DUPLICATE_KEYS_SQL),
     "unknown_sectors": (c.unknown_sectors_job, c.UNKNOWN_SECTORS_SQL),
     "negative_values": (c.negative_values_job, c.NEGATIVE_VALUES_SQL),
     "payout_out_of_range": (c.payout_out_of_range_job, c.PAYOUT_OUT_OF_RANGE_SQL),
@@ -94,3 +96,32 @@ def test_single_rule_checks_return_the_offenders(spark):
     assert [tuple(r) for r in quality.check_accepted_values(df, "sector", quality.ACCEPTED_SECTORS).collect()] == [("energy", 1)]
     assert [r.x for r in quality.check_not_negative(df, "x").collect()] == [-1.0]
     assert sorted(r.x for r in quality.check_between(df, "x", 0.0, 2.0).collect()) == [-1.0, 3.0]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_rules_count_what_a_plain_reading_counts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    models = landed_models(spark, data_dir)
+    rows = {t: [r.asDict() for r in getattr(models, t).collect()] for t in {rule.table for rule in quality.RULES}}
+
+    def failures(rule):
+        values = [r[rule.column] for r in rows[rule.table]]
+        known = [v for v in values if v is not None]
+        if rule.rule == "not_null":
+            return len(values) - len(known)
+        if rule.rule == "unique":
+            return sum(n > 1 for n in Counter(known).values())
+        if rule.rule == "not_negative":
+            return sum(v < 0 for v in known)
+        if rule.rule == "between_values":
+            return sum(v < rule.low or v > rule.high for v in known)
+        return len(set(known) - set(rule.values))
+
+    want = {(r.table, r.column, r.rule): failures(r) for r in quality.RULES}
+    got = {(r.table_name, r.column_name, r.rule): (r.failures, r.status) for r in c.run_data_tests_job(spark, data_dir).collect()}
+    assert {k: n for k, (n, _) in got.items()} == want
+    assert all((status == "pass") == (n == 0) for n, status in got.values())
+    nulls = c.null_violations_job(spark, data_dir).groupBy("model", "column_name").sum("null_rows").collect()
+    assert {(r[0], r[1]): r[2] for r in nulls} == {k[:2]: n for k, n in want.items() if k[2] == "not_null" and n}
+    repeated = Counter((r.model, r.column_name) for r in c.duplicate_keys_job(spark, data_dir).collect())
+    assert repeated == {k[:2]: n for k, n in want.items() if k[2] == "unique" and n}

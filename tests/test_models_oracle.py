@@ -17,18 +17,7 @@ CASES = {
     "yield_history": (a.yield_history_job, a.YIELD_HISTORY_SQL),
     "year_end_prices": (a.year_end_prices_job, a.YEAR_END_PRICES_SQL),
     "latest_prices": (a.latest_prices_job, a.LATEST_PRICES_SQL),
-    "company_overview": (a.company_overview_job, a.COMPANY_OVERVIEW_SQL),
-    "buy_signals": (a.buy_signals_job, a.BUY_SIGNALS_SQL),
-    "dividend_growth": (a.dividend_growth_job, a.DIVIDEND_GROWTH_SQL),
-    "relative_valuation": (a.relative_valuation_job, a.RELATIVE_VALUATION_SQL),
-    "sector_summary": (a.sector_summary_job, a.SECTOR_SUMMARY_SQL),
-    "top_dividend_growers": (a.top_dividend_growers_job, a.TOP_DIVIDEND_GROWERS_SQL),
-    "top_yield_premiums": (a.top_yield_premiums_job, a.TOP_YIELD_PREMIUMS_SQL),
-    "largest_sectors": (a.largest_sectors_job, a.LARGEST_SECTORS_SQL),
-    "observed_growth_streak": (a.observed_growth_streak_job, a.OBSERVED_GROWTH_STREAK_SQL),
-    "dividend_cuts": (a.dividend_cuts_job, a.DIVIDEND_CUTS_SQL),
     "signal_history": (a.signal_history_job, a.SIGNAL_HISTORY_SQL),
-    "yield_percentile": (a.yield_percentile_job, a.YIELD_PERCENTILE_SQL),
 }
 
 

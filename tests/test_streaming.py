@@ -12,6 +12,7 @@ from equity_income.plans.models import Models
 from equity_income.sources import history
 from equity_income.sources.tables import read_landed
 from equity_income.streaming import jobs
+from equity_income.streaming.upsert import compact, read_latest, write_batch
 from equity_income import schemas
 
 
@@ -32,7 +33,7 @@ def test_price_landing_in_batches_equals_full_refresh(spark, sf001, scratch):
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     stream = jobs.read_feed_stream(spark, src, schemas.PRICE_FEED, max_files_per_trigger=1)
     jobs.land_prices(spark, stream, table, ckpt).awaitTermination()
-    got = history.price_history(spark, table).current()
+    got = jobs.landed_prices(spark, table)
     assert _rows(got) == _rows(history.refresh_raw_prices(feed))
 
 
@@ -45,7 +46,7 @@ def test_dividend_landing_survives_a_restart(spark, odd, scratch):
     jobs.land_dividends(spark, jobs.read_feed_stream(spark, src, schemas.DIVIDEND_FEED), table, ckpt).awaitTermination()
     second.write.mode("append").parquet(src)
     jobs.land_dividends(spark, jobs.read_feed_stream(spark, src, schemas.DIVIDEND_FEED), table, ckpt).awaitTermination()
-    got = history.dividend_history(spark, table).current()
+    got = jobs.landed_dividends(spark, table)
     assert _rows(got) == _rows(history.refresh_raw_dividends(feed))
 
 
@@ -80,7 +81,7 @@ def test_latest_prices_stream_equals_batch(spark, odd, scratch):
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     stream = jobs.read_feed_stream(spark, src, schemas.PRICE_FEED, max_files_per_trigger=1)
     jobs.latest_prices(spark, stream, table, ckpt).awaitTermination()
-    got = spark.read.parquet(table).select("ticker", "price_as_of", "current_price")
+    got = read_latest(spark, table, schemas.LATEST_PRICES, ["ticker"])
     want = series.latest_prices(series.year_end_prices(cleaning.clean_prices(feed)))
     assert _rows(got) == _rows(want)
 
@@ -123,10 +124,36 @@ def test_buy_signals_from_streamed_tables_equal_batch(spark, odd, scratch):
     got = jobs.buy_signals_from_tables(spark, ye, tt, fundamentals, universe)
     want = Models(universe, prices, dividends, fundamentals).buy_signals
     assert _rounded(got) == _rounded(want)
-    streamed_year_end = spark.read.parquet(ye).select(*schemas.YEAR_END_PRICES.fieldNames())
+    streamed_year_end = read_latest(spark, ye, schemas.YEAR_END_PRICES, ["ticker", "price_year"])
     assert _rows(streamed_year_end) == _rows(series.year_end_prices(cleaning.clean_prices(prices)))
 
 
 def _rounded(df):
     """Rows as a multiset with doubles at 9 significant digits (sums follow arrival order)."""
     return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def test_every_layout_of_the_feed_gives_the_batch_result(spark, sf0001, scratch):
+    feed = read_landed(spark, sf0001, "dividend_feed")
+    folder = os.path.join(scratch, "landed")
+    whole = feed.withColumn("Dividends", F.ceil("Dividends"))  # stored as whole numbers
+    whole.repartition(2).write.parquet(os.path.join(folder, "dividend_feed.parquet"))
+    for place in (sf0001, f"file://{sf0001}", folder, f"file://{folder}"):
+        want = history.refresh_raw_dividends(read_landed(spark, place, "dividend_feed"))
+        got = jobs.stream_dividend_landing_job(spark, place)
+        assert _rows(got) == _rows(want) and got.count() > 0
+
+
+def test_a_write_that_stops_half_way_loses_nothing(spark, scratch):
+    table, schema = os.path.join(scratch, "t"), schemas.ddl("ticker string, price double")
+    write_batch(table, spark.createDataFrame([("A", 1.0), ("B", 2.0)], schema), 0)
+    stops = spark.createDataFrame([("A", 3.0)], schema).withColumn("price", F.raise_error(F.lit("stopped")).cast("double"))
+    try:
+        write_batch(table, stops, 1)
+    except Exception:
+        pass
+    assert _rows(read_latest(spark, table, schema, ["ticker"])) == Counter([("A", 1.0), ("B", 2.0)])
+    write_batch(table, spark.createDataFrame([("A", 3.0)], schema), 1)
+    assert _rows(read_latest(spark, table, schema, ["ticker"])) == Counter([("A", 3.0), ("B", 2.0)])
+    compact(spark, table, schema, ["ticker"], table + "-new")
+    assert _rows(read_latest(spark, table + "-new", schema, ["ticker"])) == Counter([("A", 3.0), ("B", 2.0)])

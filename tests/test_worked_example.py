@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from equity_income import schemas
 from equity_income.functions import round_half_away, utc_date
-from equity_income.operators import quality
-from equity_income.operators.reports import recent_growth_stats
+from equity_income.operators import metrics, quality
+from equity_income.operators.reports import recent_growth_stats, yield_percentile
 from equity_income.plans.models import Models
 from equity_income.sources import feeds
 
@@ -296,9 +296,28 @@ def test_observed_growth_streak_and_cuts(models):
     rows = by_ticker(models.observed_growth_streak)
     assert (rows["AAA"].observed_growth_years, rows["AAA"].first_year, rows["AAA"].through_year, rows["AAA"].consecutive_years) == (1, 2015, 2025, 30)
     assert rows["BBB"].observed_growth_years == 0
+    assert rows["DDD"].observed_growth_years == 0  # in the universe, without dividends
     assert models.dividend_cuts.count() == 0
 
 
+def test_a_small_cut_is_a_cut(spark):
+    paid = spark.createDataFrame([("A", 2020, 100.0, 4), ("A", 2021, 99.996, 4), ("B", 2020, 0.3, 3), ("B", 2021, 0.1 + 0.2, 3)], schemas.ddl("ticker string, dividend_year bigint, annual_dividend double, payment_count bigint"))
+    cuts = metrics.dividend_cuts(metrics.with_growth(paid), AS_OF).collect()
+    assert [(r.ticker, r.dividend_year, r.cut_pct) for r in cuts] == [("A", 2021, 0.004)]
+
+
+def test_a_repeated_snapshot_row_counts_its_years_once(spark):
+    companies = spark.createDataFrame([("A", 0.05), ("A", 0.05)], "ticker string, current_dividend_yield double")
+    years = spark.createDataFrame([("A", 0.01 * k) for k in (3, 4, 6)], "ticker string, dividend_yield double")
+    (row,) = yield_percentile(companies, years).collect()
+    assert (row.years_observed, row.years_below) == (3, 2)
+
+
+def test_a_source_without_rows_is_an_error(spark):
+    empty = spark.createDataFrame([], "bar_time timestamp")
+    assert quality.source_freshness(empty, "bar_time", "prices", day("2026-05-09")).first().status == "error"
+
+
 def test_signal_history(models):
     rows = {(r.ticker, r.dividend_year): (r.prior_mean_yield, r.above_prior_mean) for r in models.signal_history.collect()}
     assert rows[("AAA", 2020)] == (None, None)
