@@ -8,7 +8,7 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame, Window, functions as F
 
 from equity_income.llm.batches import map_batches
-from equity_income.llm.tokens import PieceTokenizer, read_definition
+from equity_income.llm.tokens import ByteTokenizer, read_definition
 from equity_income.session import ensure_checkpoint_dir
 
 #: Pieces of one length are ranked in groups of about this many.
@@ -59,10 +59,10 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     end = end_id.to_bytes(4, "little")
 
     def cut(batches):
-        tool = PieceTokenizer(definition.value)
+        tool = ByteTokenizer(definition.value)
         for rows in batches:
             made = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32")}
-            for doc_id, ids in zip(rows["doc_id"], tool.ids(rows["text"])):
+            for doc_id, ids in zip(rows["doc_id"], map(tool.ids, rows["text"])):
                 ids += end
                 total = len(ids) // 4
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
@@ -84,7 +84,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
     those of equal length.  ``sequence_id`` and ``offset`` say where a piece
     lies; the pieces of a sequence follow each other without gaps.
 
-    A null text counts as empty: its end token alone is packed.  Repeated
+    ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json``.  A null
+    text counts as empty: its end token alone is packed.  Repeated
     rows are packed as often as they occur.  Other columns are ignored.
     """
     spark = documents.sparkSession

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from itertools import accumulate
@@ -75,6 +76,41 @@ class PieceTokenizer:
         return chars + next(fits, 0)
 
 
+#: How byte-level BPE cuts a text before it merges bytes.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteTokenizer:
+    """Token ids of a byte-level BPE tokenizer whose ids follow the order of its merges.
+
+    Such a ``tokenizer.json`` is fully described by the rank of each byte
+    string, so ``tiktoken`` gives the same ids in a fraction of the time.
+    """
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        made = json.loads(definition)
+        vocabulary, special = made["model"]["vocab"], {t["content"]: t["id"] for t in made["added_tokens"]}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in made["model"]["merges"]]
+        if made["normalizer"] or made["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(set(merged)):
+            raise ValueError("packing needs a byte-level BPE tokenizer whose ids follow the order of its merges")
+        # Visible Latin-1 characters stand for their own byte, the characters from 256 on for the others in turn.
+        visible = {b for b in range(256) if chr(b).isprintable() and b != 0x20}
+        hidden = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self.definition = definition
+
+    def ids(self, text: str | None) -> bytes:
+        """Token ids of a text as little-endian unsigned 32-bit numbers."""
+        try:
+            return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # a run of more than a million white space characters is too long for its pattern
+            return PieceTokenizer(self.definition).ids([text])[0]
+
+
 def read_definition(path: str) -> str:
     """The text of a ``tokenizer.json``, read where the job is planned."""
     return Path(path).read_text(encoding="utf-8")

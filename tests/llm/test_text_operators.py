@@ -51,6 +51,15 @@ def test_token_counts_hold_for_every_prefix(spark):
     assert tokens.count_tokens(documents(spark, []), path).count() == 0
 
 
+def test_fast_byte_tokenizer_gives_the_library_s_ids():
+    path, tool = tokenizer("byte_bpe_50k.json")
+    fast = tokens.ByteTokenizer(tokens.read_definition(path))
+    characters = [f"a{c}b {c}{c} 1{c}" for c in map(chr, range(0x30000)) if not "\ud800" <= c <= "\udfff"]
+    texts = [*(t or "" for t in ODD), "a <|endoftext|> b<|endof", " " * 1_200_000 + "x", *characters]
+    for text, made in zip(texts, tool.encode_batch_fast(texts, add_special_tokens=False)):
+        assert fast.ids(text) == np.array(made.ids, "<u4").tobytes(), text[:20]
+
+
 def test_packing_places_every_token_once(spark):
     path, tool = tokenizer("byte_bpe_50k.json")
     texts = [*ODD, *("word " * n for n in range(1, 60))]
