@@ -33,7 +33,7 @@ JOBS = {
     "company_overview": analytics.company_overview_job,
     "buy_signals": analytics.buy_signals_job,
     "dividend_growth": analytics.dividend_growth_job,
-    "relative_valuation": analytics.relative_valuation_job,
+    "relative_valuation": analytics.ordered_valuation_job,
     "sector_summary": analytics.sector_summary_job,
     "top_dividend_growers": analytics.top_dividend_growers_job,
     "top_yield_premiums": analytics.top_yield_premiums_job,

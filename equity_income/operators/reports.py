@@ -151,14 +151,17 @@ def sector_medians(fundamentals: DataFrame) -> DataFrame:
     )
 
 
-def relative_valuation(fundamentals: DataFrame) -> DataFrame:
+def relative_valuation(fundamentals: DataFrame, ordered: bool = False) -> DataFrame:
     """Valuation multiples of each company against the median of its curated sector.
 
     The comparison uses the unrounded PE and the rounded median, and is NULL
-    when either is NULL or the median is 0.
+    when either is NULL or the median is 0.  With ``ordered``, rows come by
+    sector and unrounded PE, as the report is presented; NULLs sort last.
     """
     medians = sector_medians(fundamentals)
     f = fundamentals.join(medians, "sector", "left")
+    if ordered:
+        f = f.orderBy(F.col("sector").asc_nulls_last(), F.col("trailing_pe").asc_nulls_last())
     usable = F.col("sector_median_pe") != F.lit(0.0)
     return f.select(
         "ticker",
@@ -242,7 +245,6 @@ PRESENTATION_ORDER = {
     "company_overview": (("sector", False), ("ticker", False)),
     "buy_signals": (("yield_premium_pct", True),),
     "dividend_growth": (("cagr_5y_pct", True),),
-    "relative_valuation": (("sector", False), ("trailing_pe", False)),
     "sector_summary": (("company_count", True),),
 }
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equity_income.operators import leaderboards
+from equity_income.operators import leaderboards, reports
 from equity_income.plans.models import landed_models
 
 
@@ -89,6 +89,11 @@ def relative_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_models(spark, data_dir).relative_valuation
 
 
+def ordered_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valuation report by sector and, within it, from the lowest unrounded PE up."""
+    return reports.relative_valuation(landed_models(spark, data_dir).conform_fundamentals, ordered=True)
+
+
 def sector_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sector summary with the member list."""
     return landed_models(spark, data_dir).sector_summary

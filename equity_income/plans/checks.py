@@ -19,8 +19,17 @@ DEFAULT_NOW = dt.datetime(2026, 9, 15, 12, 0, 0)
 
 
 def run_data_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 46 rules over the models, graded pass, warn or error."""
-    return quality.run_rules(landed_models(spark, data_dir).all_models())
+    """All 46 rules over the models, graded pass, warn or error.
+
+    The rules run at once, on shared intermediates that are cached meanwhile;
+    the report has one row per rule.
+    """
+    models = landed_models(spark, data_dir, persist=True)
+    try:
+        report = quality.run_rules(models.all_models())
+        return spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        models.release()
 
 
 def null_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:

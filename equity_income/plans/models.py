@@ -124,13 +124,26 @@ class Models:
     def latest_prices(self) -> DataFrame:
         return series.latest_prices(self.year_end_prices)
 
+    @cached_property
+    def _dated_year_ends(self) -> DataFrame:
+        """Year-end prices that can be joined by ticker and year.
+
+        Yields and joined latest prices both start from these rows, so their
+        plans are alike and Spark reads the price history once for both.
+        """
+        return self.year_end_prices.where("ticker is not null and price_year is not null")
+
+    @cached_property
+    def _joined_latest_prices(self) -> DataFrame:
+        return series.latest_prices(self._dated_year_ends)
+
     @cached_property
     def dividend_cagr(self) -> DataFrame:
         return self._shared(metrics.dividend_cagr(self.annual_dividends, self.as_of))
 
     @cached_property
     def yield_history(self) -> DataFrame:
-        return self._shared(metrics.yield_history(self.annual_dividends, self.year_end_prices))
+        return self._shared(metrics.yield_history(self.annual_dividends, self._dated_year_ends))
 
     @cached_property
     def complete_year_dividends(self) -> DataFrame:
@@ -146,11 +159,11 @@ class Models:
 
     @cached_property
     def company_overview(self) -> DataFrame:
-        return reports.company_overview(self.conform_fundamentals, self.dividend_cagr, self.latest_prices, self.yield_history)
+        return reports.company_overview(self.conform_fundamentals, self.dividend_cagr, self._joined_latest_prices, self.yield_history)
 
     @cached_property
     def buy_signals(self) -> DataFrame:
-        return reports.buy_signals(self.conform_fundamentals, self.yield_history, self.dividend_cagr, self.latest_prices)
+        return reports.buy_signals(self.conform_fundamentals, self.yield_history, self.dividend_cagr, self._joined_latest_prices)
 
     @cached_property
     def dividend_growth(self) -> DataFrame:

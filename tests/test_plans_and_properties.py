@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from equity_income import schemas
 from equity_income.operators.metrics import dividend_cagr
+from equity_income.operators.reports import relative_valuation
 from equity_income.plans import analytics, checks, landing
 from equity_income.plans.models import Models
 from equity_income.sources import history
@@ -69,6 +70,32 @@ def test_year_end_prices_read_only_needed_columns(spark, sf001):
     assert "partial_max" in plan
 
 
+@pytest.mark.parametrize("job", [analytics.buy_signals_job, analytics.company_overview_job], ids=lambda j: j.__name__)
+def test_reports_scan_the_price_history_once(spark, sf001, job):
+    report = job(spark, sf001)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in executed.splitlines() if "FileScan" in line and "price_feed" in line]
+    assert len(scans) == 1
+
+
+def test_valuation_is_ordered_by_the_unrounded_multiple(spark):
+    # Multiples that round alike; the companies are made up for the test.
+    rows = [("A", "Energy", 10.004), ("B", "Energy", 10.001), ("C", "Energy", None), ("D", None, 1.0), ("E", "Energy", 10.003), ("F", "Basic", 50.0)]
+    given_columns = {"ticker", "sector", "trailing_pe"}
+    other = [f.name for f in schemas.CONFORMED_FUNDAMENTALS if f.name not in given_columns]
+    companies = spark.createDataFrame(rows, "ticker string, sector string, trailing_pe double").select(
+        "*", *[F.lit(None).cast(schemas.CONFORMED_FUNDAMENTALS[c].dataType).alias(c) for c in other]
+    )
+    assert [r.ticker for r in relative_valuation(companies, ordered=True).collect()] == ["F", "B", "E", "A", "C", "D"]
+
+
+def test_rule_report_leaves_nothing_cached(spark, sf001):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert checks.run_data_tests_job(spark, sf001).count() == 46
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def _bag(df):
     """Rows in a fixed order, doubles at 9 significant digits: sums of doubles may
     differ in the last bit when the rows arrive in another order."""
