@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from equity_income.llm.batches import add_columns
 
 UNDETERMINED = "und"
-#: Labelled documents of each language that are learned from, at most.
+#: Different labelled texts of each language that are learned from, at most.
 SAMPLE_PER_LANGUAGE = 1500
 #: Distinct words of that sample, the most frequent ones, that are learned from.
 LEARNED_WORDS = 20_000
@@ -129,9 +129,11 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
     does every text if nothing is labelled.  Existing columns of these names
     are replaced.
     """
-    known = documents.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("order"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = known.withColumn("place", first).where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
+    known = documents.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    # Each text counts once, so a text with many copies can't fill the sample.  Its bound makes it fit a broadcast.
+    chosen = known.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).drop("place")
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
     pieces = read_pieces(vocabulary)
     languages, p = learn_pieces([tuple(r) for r in sample.toLocalIterator()], pieces)
     model = documents.sparkSession.sparkContext.broadcast((pieces, languages, p))

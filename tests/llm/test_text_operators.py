@@ -237,6 +237,17 @@ def test_language_of_held_out_documents(spark, sf001):
     assert (unlabelled.lang_pred, unlabelled.score) == ("und", 0.0)
 
 
+def test_a_text_with_many_copies_does_not_fill_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 3)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [("the same words", "en")] * 50 + [("other words here", "en"), ("again other words", "en"), ("die gleichen Wörter", "de")]
+    seen = []
+    learn = languages.learn_pieces
+    monkeypatch.setattr(languages, "learn_pieces", lambda samples, pieces: seen.extend(samples) or learn(samples, pieces))
+    languages.identify_language(spark.createDataFrame(rows, "text string, lang string"), vocabulary, F.lit(True))
+    assert sorted(seen) == sorted((lang, text) for text, lang in set(rows))
+
+
 def test_scores_beat_word_frequencies_on_held_out_text(spark, sf001, monkeypatch):
     monkeypatch.setattr(neural, "COMMON_WORDS", 2000)  # so that many words meet their counts in the join
     rows = queries.language_model_scores(spark, sf001).collect()
