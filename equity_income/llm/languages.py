@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -20,6 +22,8 @@ ROUNDS = 3
 LONGEST_WORD = 24
 #: Words whose scores one task remembers.
 REMEMBERED = 500_000
+#: More than the length of any piece.
+LENGTHS = 1024
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -44,25 +48,33 @@ def read_pieces(path: str) -> dict[str, int]:
     return {p: i + 1 for i, p in enumerate(pieces)}
 
 
+def piece_finder(pieces: dict[str, int]) -> ahocorasick.Automaton:
+    """An automaton that finds every piece at every place of a text; each has its number and length in one integer."""
+    finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for piece, number in pieces.items():
+        finder.add_word(piece, number * LENGTHS + len(piece))
+    finder.make_automaton()
+    return finder
+
+
 class Lattice:
     """Every way to cut a list of words into pieces."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        longest, get = max(map(len, pieces), default=1), pieces.get
-        word, start, end, piece = [], [], [], []
-        for number, text in enumerate(words):
-            text = "▁" + text
-            n = len(text)
-            for i in range(n):
-                for j in range(i + 1, min(n, i + longest) + 1):
-                    found = get(text[i:j], 0 if j == i + 1 else None)
-                    if found is not None:
-                        word.append(number)
-                        start.append(i)
-                        end.append(j)
-                        piece.append(found)
+    def __init__(self, words: list[str], finder: ahocorasick.Automaton):
         self.size, self.lengths = len(words), np.array([len(w) + 1 for w in words], np.int64)
-        arcs = np.array([word, start, end, piece], np.int64)
+        begins = np.cumsum(self.lengths) - self.lengths
+        # Pieces hold the sign of a word's begin in first place only, so none reaches over two words.
+        text = "▁" + "▁".join(words) if words else ""
+        found = np.fromiter(chain.from_iterable(finder.iter(text)) if len(finder) else (), np.int64).reshape(-1, 2)
+        end, (piece, length) = found[:, 0] + 1, np.divmod(found[:, 1], LENGTHS)
+        alone = np.ones(len(text), bool)
+        alone[end[length == 1] - 1] = False
+        other = np.flatnonzero(alone)
+        end, piece = np.concatenate([end, other + 1]), np.concatenate([piece, np.zeros_like(other)])
+        length = np.concatenate([length, np.ones_like(other)])
+        word = np.searchsorted(begins, end - 1, "right") - 1
+        end = end - begins[word]
+        arcs = np.array([word, end - length, end, piece], np.int64)
         self.by_end = self._steps(arcs, 2)
         self.by_start = self._steps(arcs, 1)[::-1]
 
@@ -108,7 +120,7 @@ def learn_pieces(samples: list[tuple[str, str]], pieces: dict[str, int]) -> tupl
         counts[lang].update(letter_words(text))
     words = [w for w, _ in sum(counts.values(), Counter()).most_common(LEARNED_WORDS)]
     seen = np.array([[counts[lang][w] for lang in languages] for w in words], float).reshape(len(words), len(languages))
-    lattice = Lattice(words, pieces)
+    lattice = Lattice(words, piece_finder(pieces))
     p = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(ROUNDS if words else 0):
         uses = lattice.expected(p, seen) + 0.01
@@ -140,6 +152,7 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
 
     def prepare():
         pieces, languages, p = model.value
+        finder = piece_finder(pieces)
         places: dict[str, int] = {}
         scores = np.zeros((REMEMBERED, len(languages)))
 
@@ -154,7 +167,7 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
             new = sorted(new)
             for i in range(0, len(new), 4096):
                 part = new[i : i + 4096]
-                lattice, begin = Lattice(part, pieces), len(places)
+                lattice, begin = Lattice(part, finder), len(places)
                 scores[begin : begin + len(part)] = np.log(lattice.totals(lattice.forward(p)))
                 places.update(zip(part, range(begin, begin + len(part))))
             made = {"lang_pred": [], "score": []}

@@ -221,7 +221,7 @@ def test_tagger_finds_other_forms_and_leaves_clean_text(spark):
 def test_word_probability_is_the_sum_over_its_segmentations():
     pieces = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}
     p = np.array([[0.01], [0.2], [0.3], [0.1], [0.25], [0.14]])
-    lattice = languages.Lattice(["ab", "x"], pieces)
+    lattice = languages.Lattice(["ab", "x"], languages.piece_finder(pieces))
     # ▁|a|b, ▁|ab and ▁a|b; for the unknown letter ▁|x
     assert np.allclose(lattice.totals(lattice.forward(p))[:, 0], [0.2 * 0.3 * 0.1 + 0.2 * 0.25 + 0.14 * 0.1, 0.2 * 0.01])
 
