@@ -3,8 +3,8 @@
     python -m equity_income daily_refresh /data/landed --run-date 2026-09-15
     python -m equity_income buy_signals /data/landed --output /data/reports/buy_signals
 
-With ``--output`` the result is written as Parquet (replacing that path);
-otherwise the first rows are printed.
+With ``--output`` the result is written as Parquet to a new path, and a path
+that exists is left as it is and reported; otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the landed tables")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="day of the run (landing jobs)")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result to this new path as Parquet")
     parser.add_argument("--master", help="Spark master; by default the submitted one")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         presentation_order(result, args.job).show(50, truncate=False)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from equity_income.__main__ import main
 
 
@@ -12,3 +15,6 @@ def test_writes_the_result(spark, sf0001, scratch):
     main(["largest_sectors", sf0001, "--output", out])
     rows = spark.read.parquet(out).collect()
     assert rows and [r["rank"] for r in sorted(rows, key=lambda r: r["rank"])] == list(range(1, len(rows) + 1))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["top_yield_premiums", sf0001, "--output", out])
+    assert spark.read.parquet(out).count() == len(rows)
