@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -51,6 +52,29 @@ def test_token_counts_hold_for_every_prefix(spark):
     assert tokens.count_tokens(documents(spark, []), path).count() == 0
 
 
+def test_prefix_counts_equal_those_of_the_library():
+    rng = random.Random(1)
+    parts = ["the", "They're", "'ll", "'", "'r", "!!'s", " ", "  ", "\n", "\t", "\x1c", "\u00a0", "e\u0301", "\u0301\u0323", "İ", "Σ", "漢字", "\u1100\u1161\u11a8", "12", "²", "abab", "<|endoftext|>", "<|end", "--", "\U0001f600", "ß", "ing", "zq="]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(300)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path, tool = tokenizer(name)
+        counter = tokens.PrefixTokenizer(tokens.read_definition(path))
+        for text in texts:
+            made = tool.encode_batch_fast([text[:k] for k in range(len(text) + 1)], add_special_tokens=False)
+            assert counter.prefix_counts(text).tolist() == [len(m.ids) for m in made], text
+
+
+def test_long_texts_without_single_spaces_are_counted_in_one_pass(spark):
+    path, tool = tokenizer("word_bpe_49k.json")
+    texts = ["\n".join(["river", "stone", "garden"] * 10_000), "汉字好" * 30_000, "two  spaces\t" * 10_000]
+    started = time.monotonic()
+    rows = tokens.count_tokens(documents(spark, texts), path).orderBy("doc_id").collect()
+    assert time.monotonic() - started < 60
+    for row, text in zip(rows, texts):
+        count = lambda k: len(tool.encode(text[:k], add_special_tokens=False).ids)
+        assert row.n_tokens == count(len(text)) and count(row.fitting_chars) <= 2048 < count(row.fitting_chars + 1)
+
+
 def test_fast_byte_tokenizer_gives_the_library_s_ids():
     path, tool = tokenizer("byte_bpe_50k.json")
     fast = tokens.ByteTokenizer(tokens.read_definition(path))
