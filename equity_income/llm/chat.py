@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Turns that one row holds at most.  A longer conversation goes on in further rows.
+#: Turn numbers that one row covers at most.  A longer conversation goes on in further rows.
 TURNS_PER_ROW = 64
 #: Turns without a number come last.
 _LAST = 2**62
@@ -32,29 +32,27 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame, trained_role: st
     and the completions, so no task gathers an endless conversation.  Equal
     conversations give a prompt and two empty completions, and one that only
     one side has gives an empty prompt and one completion.  Rows without
-    ``conv_id`` belong to no conversation and are left out.  Of several rows
-    for one turn, the first by role and text counts; turns without a number
-    count as one last turn.  Other columns are ignored.
+    ``conv_id`` belong to no conversation and are left out.  Exact repeats of a
+    turn count once; different turns of one number are all kept, by role and
+    text.  Turns without a number come last, together in a part of their own.
+    Other columns are ignored.
     """
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.where("conv_id is not null").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"), F.struct("role", "text").alias("said"), F.lit(name).alias("side"))
+        return df.where("conv_id is not null").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"), "role", "text", F.lit(name).alias("side"))
 
-    pick = lambda name: F.min(F.when(F.col("side") == name, F.col("said"))).alias(name)
-    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected")).groupBy("conv_id", "turn").agg(pick("chosen"), pick("rejected"))
-    differs = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))
-    splits = turns.groupBy(F.col("conv_id").alias("split_id")).agg(F.min(differs).alias("split"), F.min("turn").alias("first"))
+    has = lambda name: F.max(F.col("side") == name).alias(name)
+    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected")).groupBy("conv_id", "turn", "role", "text").agg(has("chosen"), has("rejected"))
+    said = F.struct("turn", "role", "text")
+    # Both sides are in the same order, so they begin alike up to the first turn that only one of them has.
+    splits = turns.groupBy(F.col("conv_id").alias("split_id")).agg(F.min(F.when(F.col("chosen") != F.col("rejected"), said)).alias("split"), F.min("turn").alias("first"))
     turns = turns.join(splits, F.col("conv_id") == F.col("split_id"))
 
-    def rendered(name: str) -> Column:
-        said = F.col(name)
-        return F.when(said.isNotNull(), F.struct("turn", render_turn(said["role"], said["text"]).alias("text"), F.coalesce(said["role"] == trained_role, F.lit(False)).alias("train")))
-
-    shared = F.coalesce(F.col("turn") < F.col("split"), F.lit(True))
+    shared = F.coalesce(said < F.col("split"), F.lit(True))
     part = F.when(F.col("turn") == _LAST, _LAST).otherwise(F.floor((F.col("turn") - F.col("first")) / TURNS_PER_ROW)).cast("long")
+    gather = lambda condition, name: F.array_sort(F.collect_list(F.when(condition, said))).alias(name)
     rows = turns.groupBy("conv_id", part.alias("part")).agg(
-        F.array_sort(F.collect_list(F.when(shared, rendered("chosen")))).alias("prompt"),
-        F.array_sort(F.collect_list(F.when(~shared, rendered("chosen")))).alias("chosen"),
-        F.array_sort(F.collect_list(F.when(~shared, rendered("rejected")))).alias("rejected"),
+        gather(shared, "prompt"), gather(~shared & F.col("chosen"), "chosen"), gather(~shared & F.col("rejected"), "rejected")
     )
-    segments = lambda name: F.transform(name, lambda t: F.struct(t["text"].alias("text"), t["train"].alias("train"))).alias(name)
-    return rows.select("conv_id", "part", F.array_join(F.transform("prompt", lambda t: t["text"]), "").alias("prompt"), segments("chosen"), segments("rejected"))
+    rendered = lambda t: render_turn(t["role"], t["text"])
+    segments = lambda name: F.transform(name, lambda t: F.struct(rendered(t).alias("text"), F.coalesce(t["role"] == trained_role, F.lit(False)).alias("train"))).alias(name)
+    return rows.select("conv_id", "part", F.array_join(F.transform("prompt", rendered), "").alias("prompt"), segments("chosen"), segments("rejected"))

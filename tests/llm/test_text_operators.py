@@ -329,6 +329,17 @@ def test_preference_examples(spark):
     assert {k for k, _ in rows} == {1, 2, 3, 4}
 
 
+def test_different_turns_of_one_number_are_all_kept(spark):
+    kind = "conv_id long, turn long, role string, text string"
+    # Made-up turns.
+    chosen = [(1, 0, "user", None), (1, 0, "user", "real"), (1, 0, "user", "real"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (1, None, "user", "y"), (1, None, "user", "x")]
+    rejected = [*chosen[:3], (1, 1, "assistant", "a"), (1, 1, "assistant", "c")]
+    first, last = chat.preference_examples(spark.createDataFrame(chosen, kind), spark.createDataFrame(rejected, kind)).orderBy("part").collect()
+    assert first.prompt == "<|user|>\n\n<|user|>\nreal\n<|assistant|>\na\n"
+    assert [t.text for t in first.chosen] == ["<|assistant|>\nb\n"] and [t.text for t in first.rejected] == ["<|assistant|>\nc\n"]
+    assert [t.text for t in last.chosen] == ["<|user|>\nx\n", "<|user|>\ny\n"]
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     rng, vocabulary = random.Random(8), ["river", "stone", "window", "garden", "morning", "paper", "yellow", "quiet", "winter", "market"]
     line = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
