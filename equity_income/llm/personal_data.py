@@ -63,36 +63,49 @@ def listed(spans: list[Span]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
 
 
-# The tagger.  It reads words between white space, but only near marked ones: those with a digit or an @ sign,
-# or that spell one out.  Farther away nothing is tagged.
-_MARKED = re.compile(r"\S*[0-9@]\S*|\(at\)|\[at\]|(?<=\s)dot(?=\s)")
+# The tagger.  It reads all words between white space.
 _WORD = re.compile(r"\S+")
-NEAR = 40
+_AT, _DOT = re.compile(r"\bat\b", re.IGNORECASE), re.compile(r"\bdot\b|\w\.\w", re.IGNORECASE)
+_PLAIN_WORD = re.compile("([A-ZÀ-ÖØ-Þ]?)([a-zà-öø-ÿ]+)([.,]?)")
+#: Words whose scores one task remembers, and words that it tags at once.
+REMEMBERED, TOGETHER = 1_000_000, 400_000
 _RUNS = [(re.compile(p), s) for p, s in ((r"[a-zà-öø-ÿ]+", "a"), (r"[A-ZÀ-ÖØ-Þ]+", "A"), (r"[0-9]+", "9"))]
 TAGS = ("", *KINDS)
 
 
+def _alone(w: str) -> tuple[str, list[str]]:
+    """The shape of a word, and names of what holds for it alone: its shape, length, letters and digits."""
+    start, shape = w[:200], w[:200]
+    for run, sign in _RUNS:
+        shape = run.sub(sign, shape)
+    # Codes change between letters and digits at random places; their shapes count as one.
+    shape = "code" if re.search("(?:[aA]9){2}|(?:9[aA]){2}", shape) or len(start) >= 16 and "9" in shape and start.isalnum() else re.sub(r"(.{1,2}?)\1{2,}", r"\1\1*", shape)[:12]
+    digits, letters = sum(c.isdigit() for c in start), sum(c.isalpha() for c in start)
+    core = w.partition("=")[2 * ("=" in w[1:-1])].strip("\"'.,;:!?()[]")
+    kind = ("hex" if re.fullmatch(r"[0-9a-f]+", core) else "code" if re.fullmatch(r"[0-9A-Z]+", core) else "mixed" if core.isalnum() else "other") if digits and letters else "digits" if digits else "word"
+    own = [f"shape {shape}", f"kind {kind} {min(len(core) // 5, 3)}", f"digits {min(digits, 12) if not letters else min(digits, 2)} {letters > 0}", f"kind {kind}", "bias"]
+    if "=" in w[1:-1]:
+        own.append(f"named {w.split('=')[0].lower()[:12]}")
+    return shape, own
+
+
+#: Places of the neighbours that count for a word.
+_STEPS = (-2, -1, 1)
+
+
+def _beside(w: str) -> str:
+    """What counts of a word for its neighbours, besides its shape."""
+    return w.lower().strip(".,:")[:12]
+
+
 def _features(words: list[str]) -> list[list[str]]:
-    """Names of what holds for each word: its shape, length, letters and digits, and the words and shapes around it."""
-    shapes = []
-    for w in words:
-        w = w[:200]
-        shape = w
-        for run, sign in _RUNS:
-            shape = run.sub(sign, shape)
-        # Codes change between letters and digits at random places; their shapes count as one.
-        shapes.append("code" if re.search("(?:[aA]9){2}|(?:9[aA]){2}", shape) or len(w) >= 16 and "9" in shape and w.isalnum() else re.sub(r"(.{1,2}?)\1{2,}", r"\1\1*", shape)[:12])
-    made = []
-    for i, w in enumerate(words):
-        digits, letters = sum(c.isdigit() for c in w[:200]), sum(c.isalpha() for c in w[:200])
-        core = w.partition("=")[2 * ("=" in w[1:-1])].strip("\"'.,;:!?()[]")
-        kind = ("hex" if re.fullmatch(r"[0-9a-f]+", core) else "code" if re.fullmatch(r"[0-9A-Z]+", core) else "mixed" if core.isalnum() else "other") if digits and letters else "digits" if digits else "word"
-        here = [f"shape {shapes[i]}", f"kind {kind} {min(len(core) // 5, 3)}", f"digits {min(digits, 12) if not letters else min(digits, 2)} {letters > 0}", f"kind {kind}", "bias"]
-        if "=" in w[1:-1] and digits:
-            here.append(f"named {w.split('=')[0].lower()[:12]}")
-        for step in (-2, -1, 1):
+    """Names of what holds for each word, and of the words and shapes around it."""
+    alone, made = [_alone(w) for w in words], []
+    for i, (_, own) in enumerate(alone):
+        here = list(own)
+        for step in _STEPS:
             near = i + step
-            here += [f"{step} {words[near].lower().strip('.,:')[:12]}", f"{step} {shapes[near]}"] if 0 <= near < len(words) else [f"{step} none"]
+            here += [f"{step} {_beside(words[near])}", f"{step} {alone[near][0]}"] if 0 <= near < len(words) else [f"{step} none"]
         made.append(here)
     return made
 
@@ -103,6 +116,9 @@ class SpanTagger:
     def __init__(self, lines: list[str], rounds: int = 300, rate: float = 0.1, decay: float = 2e-3):
         known = [self._marked_up(line) for line in lines]
         self.names: dict[str, int] = {}
+        self.places: dict[str, int] = {}
+        self.alike: dict[tuple | str, int] = {}
+        self.scores: list[np.ndarray] = []
         rows = [_features(words) for words, _ in known]
         for name in (n for row in rows for here in row for n in here):
             self.names.setdefault(name, len(self.names))
@@ -140,7 +156,7 @@ class SpanTagger:
             if marked and words and not line[line.index(part) - 1].isspace():
                 words[-1] += span  # as in name=value
                 tags[-1] = TAGS.index(kind)
-            elif part[:1] in ",." and words:
+            elif part[:1] in (",", ".") and words:
                 words[-1] += part[0]
                 words += part[1:].split()
             else:
@@ -170,75 +186,89 @@ class SpanTagger:
         pairs = ahead[:, :-1, :, None] + self.moves + (score[:, 1:] + behind[:, 1:])[:, :, None] - total[..., None]
         return np.exp(ahead + behind - total) * real[..., None], (np.exp(pairs) * real[:, 1:, None, None]).sum(axis=(0, 1))
 
+    def _sums(self, *names: list[str]) -> np.ndarray:
+        """The summed weights of each list of names; names never seen count for nothing."""
+        return np.array([self.weights[[self.names.get(n, len(self.names)) for n in some]].sum(axis=0) for some in names])
+
+    def _place(self, w: str) -> int:
+        """Where ``scores`` has what a word adds for itself and for its neighbours."""
+        plain, beside = _PLAIN_WORD.fullmatch(w), _beside(w)
+        # Plain words differ in their length only, unless the training lines have them.
+        key = (plain[1] != "", min(len(plain[1] + plain[2]) // 5, 3), plain[3]) if plain and not any(f"{step} {beside}" in self.names for step in _STEPS) else w
+        if key not in self.alike:
+            shape, own = _alone(w)
+            self.alike[key] = len(self.scores)
+            self.scores.append(self._sums(own, *([f"{step} {beside}", f"{step} {shape}"] for step in _STEPS)))
+        return self.alike[key]
+
     def tags(self, rows: list[list[str]]) -> list[np.ndarray]:
         """The likeliest tags of each row of words (Viterbi), rows of similar length together."""
+        if not self.scores or len(self.places) > REMEMBERED:
+            self.places, self.alike = {}, {}
+            self.scores = [self._sums([], *([f"{step} none"] for step in _STEPS))]
+        for w in set().union(*rows).difference(self.places):
+            self.places[w] = self._place(w)
+        scores = np.array(self.scores)
         made: list[np.ndarray] = [np.zeros(0, np.int64)] * len(rows)
         order = sorted((i for i, r in enumerate(rows) if r), key=lambda i: len(rows[i]))
         while order:
             # Padded batches hold a bounded number of words; a single long row may be larger.
             size = len(rows[order[-1]])
-            some = order[-max(1, 20_000 // size) :]
+            some = order[-max(1, TOGETHER // size) :]
             del order[-len(some) :]
-            x, lengths = self._numbers([_features(rows[i]) for i in some], size)
-            score = self.weights[x].sum(axis=2)
-            best, back = score[:, 0], np.zeros((len(some), size, len(TAGS)), np.int8)
+            lengths = np.array([len(rows[i]) for i in some])
+            # Place 0 stands for no word, before and after each row.
+            x = np.zeros((len(some), size + 3), np.int64)
+            for own, i in zip(x, some):
+                own[2 : len(rows[i]) + 2] = [self.places[w] for w in rows[i]]
+            score = scores[x[:, 2:-1], 0]
+            for k, step in enumerate(_STEPS, 1):
+                score += scores[x[:, 2 + step : 2 + step + size], k]
+            best, back = score[:, 0], np.zeros((size, len(some), len(TAGS)), np.int8)
             for t in range(1, size):
-                paths = best[:, :, None] + self.moves
-                alive = (t < lengths)[:, None]
-                back[:, t] = np.where(alive, paths.argmax(axis=1), np.arange(len(TAGS)))
-                best = np.where(alive, paths.max(axis=1) + score[:, t], best)
-            at = best.argmax(axis=1)
-            path = np.zeros((len(some), size), np.int64)
+                # Rows are in order of length: those from ``first`` on go on.
+                first = np.searchsorted(lengths, t, "right")
+                paths = best[first:, :, None] + self.moves
+                back[t, :first] = np.arange(len(TAGS))
+                back[t, first:] = paths.argmax(axis=1)
+                best[first:] = paths.max(axis=1) + score[first:, t]
+            at, path, each = best.argmax(axis=1), np.zeros((size, len(some)), np.int8), np.arange(len(some))
             for t in range(size - 1, -1, -1):
-                path[:, t] = at
-                at = back[np.arange(len(some)), t, at]
-            for row, own, n in zip(some, path, lengths):
-                made[row] = own[:n]
+                path[t] = at
+                at = back[t, each, at]
+            for i, own, n in zip(some, path.T, lengths):
+                made[i] = own[:n]
         return made
 
 
-def _places(text: str) -> list[list[tuple[int, int]]]:
-    """Words near marked ones, as rows of their places in the text."""
-    areas: list[list[int]] = []
-    for m in _MARKED.finditer(text):
-        # Whole words only: an area begins and ends at white space.
-        start, end = max(m.start() - NEAR, 0), min(m.end() + NEAR, len(text))
-        if areas and start <= areas[-1][1]:
-            areas[-1][1] = end
-        else:
-            areas.append([start, end])
-    rows = []
-    for start, end in areas:
-        words = [m.span() for m in _WORD.finditer(text, start, end)]
-        if words and start and not text[start - 1].isspace() and words[0][0] == start:
-            words = words[1:]
-        if words and end < len(text) and not text[end].isspace() and words[-1][1] == end:
-            words = words[:-1]
-        rows.append(words)
-    return rows
+def _spells_address(span: str) -> bool:
+    return "@" in span or bool((at := _AT.search(span)) and _DOT.search(span, at.end()))
 
 
 def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
     """Spans that the tagger finds in each text: runs of words with one tag, without the marks around them."""
-    places = [(i, row) for i, text in enumerate(texts) for row in _places(text)]
+    places = [[m.span() for m in _WORD.finditer(text)] for text in texts]
     found: list[list[Span]] = [[] for _ in texts]
-    for (i, row), tags in zip(places, tagger.tags([[texts[i][a:b] for a, b in row] for i, row in places])):
-        text, t = texts[i], 0
-        while t < len(row):
+    for i, (row, tags) in enumerate(zip(places, tagger.tags([_WORD.findall(text) for text in texts]))):
+        text, free = texts[i], 0
+        for t in np.flatnonzero(tags).tolist():
+            if t < free:
+                continue
             last = t
             while last + 1 < len(row) and tags[last + 1] == tags[t]:
                 last += 1
-            if tags[t]:
-                start, end = row[t][0], row[last][1]
-                if TAGS[tags[t]] == "secret" and 0 < (named := text[start:end].find("=")) < end - start - 1:
-                    start += named + 1
-                while start < end and text[start] in "\"'([{,.;:" and not (text[start] == "(" and ")" in text[start:end]):
-                    start += 1
-                while start < end and text[end - 1] in "\"'.,;:!?]}":
-                    end -= 1
-                if any(c.isdigit() or c == "@" for c in text[start:end]) or TAGS[tags[t]] == "email":
-                    found[i].append((TAGS[tags[t]], start, end))
-            t = last + 1
+            free = last + 1
+            start, end = row[t][0], row[last][1]
+            if TAGS[tags[t]] == "secret" and 0 < (named := text[start:end].find("=")) < end - start - 1:
+                start += named + 1
+            while start < end and text[start] in "\"'([{,.;:" and not (text[start] == "(" and ")" in text[start:end]):
+                start += 1
+            while start < end and text[end - 1] in "\"'.,;:!?]}":
+                end -= 1
+            kind, span = TAGS[tags[t]], text[start:end]
+            # Addresses have an @ sign or spell it out; secrets can be any word; all others hold digits.
+            if span and (kind == "secret" or (_spells_address(span) if kind == "email" else _DIGIT.search(span))):
+                found[i].append((kind, start, end))
     return found
 
 

@@ -242,6 +242,13 @@ def test_tagger_finds_other_forms_and_leaves_clean_text(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_tagger_finds_secrets_of_letters_and_spelled_out_addresses(spark):
+    # Made-up credentials and addresses.
+    texts = ["her password=correcthorse was seen", "write JANE AT EXAMPLE DOT COM now", "the password was wrong, so we met at the gate"]
+    rows = personal_data.find_personal_data(documents(spark, texts), mask=True).orderBy("doc_id").collect()
+    assert [r.masked_text for r in rows] == ["her password=<secret> was seen", "write <email> now", texts[2]]
+
+
 def test_word_probability_is_the_sum_over_its_segmentations():
     pieces = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}
     p = np.array([[0.01], [0.2], [0.3], [0.1], [0.25], [0.14]])
