@@ -161,7 +161,7 @@ def relative_valuation(fundamentals: DataFrame, ordered: bool = False) -> DataFr
     medians = sector_medians(fundamentals)
     f = fundamentals.join(medians, "sector", "left")
     if ordered:
-        f = f.orderBy(F.col("sector").asc_nulls_last(), F.col("trailing_pe").asc_nulls_last())
+        f = f.orderBy(*[F.col(c).asc_nulls_last() for c in ("sector", "trailing_pe", "ticker")])
     usable = F.col("sector_median_pe") != F.lit(0.0)
     return f.select(
         "ticker",
@@ -250,10 +250,14 @@ PRESENTATION_ORDER = {
 
 
 def presentation_order(df: DataFrame, model: str) -> DataFrame:
-    """``df`` sorted as ``model`` is presented; other tables are returned as they are."""
+    """``df`` sorted as ``model`` is presented; other tables are returned as they are.
+
+    Ties go by ticker, then sector, where the table has them.
+    """
     keys = PRESENTATION_ORDER.get(model)
     if not keys:
         return df
+    keys += tuple((c, False) for c in ("ticker", "sector") if c in df.columns and c not in dict(keys))
     return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in keys])
 
 

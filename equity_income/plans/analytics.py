@@ -1,16 +1,14 @@
 """Runnable analytics jobs over a folder of landed tables.
 
 Each ``*_job(spark, data_dir)`` reads the landed tables it needs from
-``data_dir`` and returns the model or report as a lazy DataFrame.  The
-``*_SQL`` constants state the same results in DuckDB SQL over the landed
-tables registered as views under their names; the tests compare both.
+``data_dir`` and returns the model or report as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equity_income.operators import leaderboards, reports
+from equity_income.operators import evaluation, leaderboards, reports, watch
 from equity_income.plans.models import landed_models
 
 
@@ -129,135 +127,25 @@ def largest_sectors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return leaderboards.largest_sectors(landed_models(spark, data_dir).sector_summary, k)
 
 
-# DuckDB statements of the models over the landed tables, as common table
-# expressions in dependency order.  ``round(x, n) + 0.0`` turns DuckDB's
-# negative zero into zero; ``nullif`` stands for Spark's safe division.
-MODEL_CTES = {
-    "clean_prices": """
-        select ticker,
-               cast(timezone('UTC', bar_time) as date) as price_date,
-               case when isnan(open) then null else open end as open_price,
-               case when isnan(high) then null else high end as high_price,
-               case when isnan(low) then null else low end as low_price,
-               close as close_price,
-               volume
-        from price_feed
-        where close > 0 and not isnan(close)""",
-    "clean_dividends": """
-        select ticker,
-               cast(timezone('UTC', "Date") as date) as dividend_date,
-               "Dividends" as dividend_amount
-        from dividend_feed
-        where "Dividends" > 0 and not isnan("Dividends")""",
-    "conform_fundamentals": """
-        select f.ticker,
-               coalesce(f.long_name, s.company_name) as company_name,
-               s.sector,
-               f.industry,
-               s.consecutive_years,
-               cast(f.market_cap as double) as market_cap,
-               cast(f.enterprise_value as double) as enterprise_value,
-               cast(f.trailing_pe as double) as trailing_pe,
-               cast(f.forward_pe as double) as forward_pe,
-               cast(f.price_to_book as double) as price_to_book,
-               cast(f.ebitda as double) as ebitda,
-               cast(f.enterprise_to_ebitda as double) as ev_to_ebitda,
-               cast(f.dividend_yield as double) / 100e0 as current_dividend_yield,
-               cast(f.dividend_rate as double) as annual_dividend_rate,
-               cast(f.payout_ratio as double) as payout_ratio,
-               cast(f.trailing_eps as double) as trailing_eps,
-               cast(f.book_value as double) as book_value,
-               cast(f.fifty_two_week_high as double) as fifty_two_week_high,
-               cast(f.fifty_two_week_low as double) as fifty_two_week_low,
-               f.currency,
-               f.extracted_at
-        from fundamentals f
-        join securities s on f.ticker = s.ticker""",
-    "annual_totals": """
-        select ticker,
-               cast(year(dividend_date) as bigint) as dividend_year,
-               sum(dividend_amount) as annual_dividend,
-               count(*) as payment_count
-        from clean_dividends
-        group by 1, 2""",
-    "annual_dividends": """
-        select ticker, dividend_year, annual_dividend, payment_count,
-               lag(annual_dividend) over w as prior_year_dividend,
-               case when lag(annual_dividend) over w > 0
-                    then round((annual_dividend / lag(annual_dividend) over w - 1) * 100, 2) + 0.0
-               end as yoy_growth_pct
-        from annual_totals
-        window w as (partition by ticker order by dividend_year)""",
-    "dividend_cagr_pivot": """
-        select ticker,
-               max(case when dividend_year = {ref_year} then annual_dividend end) as cur,
-               max(case when dividend_year = {ref_year} - 5 then annual_dividend end) as b5,
-               max(case when dividend_year = {ref_year} - 10 then annual_dividend end) as b10
-        from annual_dividends
-        group by ticker""",
-    "dividend_cagr": """
-        select ticker,
-               cur as annual_dividend_current,
-               b5 as annual_dividend_5y_ago,
-               b10 as annual_dividend_10y_ago,
-               case when cur > 0 and b5 > 0 then round(pow(cur / b5, 1e0 / 5) - 1, 6) + 0.0 end as dividend_cagr_5y,
-               case when cur > 0 and b10 > 0 then round(pow(cur / b10, 1e0 / 10) - 1, 6) + 0.0 end as dividend_cagr_10y
-        from dividend_cagr_pivot""",
-    "year_end_prices": """
-        select ticker, price_year, price_date as year_end_date, close_price as year_end_price
-        from (
-            select ticker, cast(year(price_date) as bigint) as price_year, price_date, close_price,
-                   row_number() over (partition by ticker, year(price_date)
-                                      order by price_date desc, close_price desc) as rn
-            from clean_prices
-        ) where rn = 1""",
-    "latest_prices": """
-        select ticker, year_end_date as price_as_of, year_end_price as current_price
-        from (
-            select *, row_number() over (partition by ticker
-                                         order by year_end_date desc, year_end_price desc) as rn
-            from year_end_prices
-        ) where rn = 1""",
-    "yields": """
-        select a.ticker, a.dividend_year, a.annual_dividend, p.year_end_price,
-               case when p.year_end_price > 0
-                    then round(a.annual_dividend / p.year_end_price, 6) + 0.0 end as dividend_yield
-        from annual_dividends a
-        join year_end_prices p on a.ticker = p.ticker and a.dividend_year = p.price_year""",
-    "yield_history": """
-        select ticker, dividend_year, annual_dividend, year_end_price, dividend_yield,
-               round(avg(dividend_yield) over (partition by ticker order by dividend_year
-                                               rows between 4 preceding and current row), 6) + 0.0
-                   as yield_5y_rolling_avg
-        from yields
-        where dividend_yield is not null""",
-}
-
-
-def models_sql(final_select: str, as_of_year: int = 2026) -> str:
-    """A complete DuckDB statement: every model as a CTE, then ``final_select``."""
-    ctes = ",\n".join(f"{name} as ({body.format(ref_year=as_of_year - 1)}\n)" for name, body in MODEL_CTES.items())
-    return f"with {ctes}\n{final_select}"
-
-
-CLEAN_PRICES_SQL = models_sql("select * from clean_prices")
-CLEAN_DIVIDENDS_SQL = models_sql("select * from clean_dividends")
-CONFORM_FUNDAMENTALS_SQL = models_sql("select * from conform_fundamentals")
-ANNUAL_DIVIDENDS_SQL = models_sql("select * from annual_dividends")
-COMPLETE_YEAR_DIVIDENDS_SQL = models_sql("select * from annual_dividends where dividend_year < 2026")
-DIVIDEND_CAGR_SQL = models_sql("select * from dividend_cagr")
-YIELD_HISTORY_SQL = models_sql("select * from yield_history")
-YEAR_END_PRICES_SQL = models_sql("select * from year_end_prices")
-LATEST_PRICES_SQL = models_sql("select * from latest_prices")
-
-SIGNAL_HISTORY_SQL = models_sql(
-    """select ticker, dividend_year, dividend_yield, prior_mean_yield,
-              dividend_yield > prior_mean_yield as above_prior_mean
-       from (
-           select ticker, dividend_year, dividend_yield,
-                  round(avg(dividend_yield) over (partition by ticker order by dividend_year
-                                                  rows between 5 preceding and 1 preceding), 6) + 0.0
-                      as prior_mean_yield
-           from yield_history
-       )"""
-)
+def signal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-year returns after a year-end signal, against the companies without one."""
+    m = landed_models(spark, data_dir)
+    return evaluation.signal_backtest(m.yield_history, m.year_end_prices, m.universe, m.as_of)
+
+
+def reconcile_vendor_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's yield and 52-week range against the landed prices and dividends."""
+    m = landed_models(spark, data_dir)
+    return evaluation.reconcile_vendor_figures(m.conform_fundamentals, m.clean_prices, m.clean_dividends, m.as_of)
+
+
+def dividend_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected next ex-dates and amounts, and overdue payments."""
+    m = landed_models(spark, data_dir)
+    return watch.dividend_calendar(m.clean_dividends, m.universe, m.as_of)
+
+
+def price_drawdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest and the current fall of each company's price below its high."""
+    m = landed_models(spark, data_dir)
+    return watch.price_drawdowns(m.clean_prices, m.universe)

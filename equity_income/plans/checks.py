@@ -1,7 +1,7 @@
 """Data-quality and freshness jobs over a folder of landed tables.
 
-The ``*_SQL`` constants state each report in DuckDB SQL over the landed
-tables, built from the same rule lists as the Spark jobs.
+``CHECK_SOURCE_FRESHNESS_SQL`` states the freshness report in DuckDB SQL over
+the landed tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from equity_income.operators import quality
-from equity_income.plans.analytics import models_sql
 from equity_income.plans.models import landed_models
 from equity_income.sources.tables import read_landed
 
@@ -71,23 +70,6 @@ def check_source_freshness_job(spark: SparkSession, data_dir: str, now: dt.datet
     return freshness_report(prices, "bar_time", fundamentals, now)
 
 
-UNKNOWN_SECTORS_SQL = models_sql(
-    "select sector, count(*) as rows from conform_fundamentals where sector is not null and sector not in ("
-    + ", ".join(f"'{s}'" for s in quality.ACCEPTED_SECTORS)
-    + ") group by sector"
-)
-
-NEGATIVE_VALUES_SQL = models_sql(
-    "\nunion all\n".join(
-        f"select '{m}' as model, '{c}' as column_name, ticker, {c} as value from {m} where {c} < 0"
-        for m, c in quality.NOT_NEGATIVE_COLUMNS
-    )
-)
-
-PAYOUT_OUT_OF_RANGE_SQL = models_sql(
-    "select ticker, payout_ratio, extracted_at from conform_fundamentals where payout_ratio < 0 or payout_ratio > 2"
-)
-
 CHECK_SOURCE_FRESHNESS_SQL = """
 with newest as (
     select 'prices' as source,

@@ -20,7 +20,7 @@ from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.plans import checks, landing
 from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed_models
 from equity_income.session import run_together
-from equity_income.sources.tables import publish_tables, publish_views, write_table
+from equity_income.sources.tables import publish_tables, publish_views, read_stored, write_table
 
 
 def build(spark: SparkSession, models: Models, target: str, release: bool = True) -> DataFrame:
@@ -35,10 +35,8 @@ def build(spark: SparkSession, models: Models, target: str, release: bool = True
         views = {name: models.model(name) for name in VIEW_MODELS}
         publish_views(views)
         tables = {name: models.model(name) for name in TABLE_MODELS}
-        paths = publish_tables(spark, tables, target)
-        counts = run_together(
-            [views[name].count for name in VIEW_MODELS] + [spark.read.parquet(paths[name]).count for name in TABLE_MODELS]
-        )
+        stored = publish_tables(tables, target)
+        counts = run_together([views[name].count for name in VIEW_MODELS] + [stored[name].count for name in TABLE_MODELS])
         kinds = [(name, "view") for name in VIEW_MODELS] + [(name, "table") for name in TABLE_MODELS]
         sizes = [(name, kind, n) for (name, kind), n in zip(kinds, counts)]
     finally:
@@ -93,7 +91,7 @@ def daily_refresh(
         run_together([lambda df=df, name=name: write_table(df, f"{base}/reports/{name}") for name, df in reports.items()])
     finally:
         models.release()
-    return spark.read.parquet(f"{base}/models/buy_signals")
+    return read_stored(spark, f"{base}/models/buy_signals")
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: dt.date | str = landing.DEFAULT_RUN_DATE) -> DataFrame:

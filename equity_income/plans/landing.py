@@ -20,11 +20,11 @@ from pyspark.sql import types as T
 
 from equity_income import schemas
 from equity_income.functions import utc_day_start
-from equity_income.operators import ingest
+from equity_income.operators import ingest, unusable, versions, watch
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.session import input_tag, run_together, work_dir
 from equity_income.sources import feeds, history
-from equity_income.sources.tables import read_landed, read_table, write_table
+from equity_income.sources.tables import read_landed, read_stored, write_table
 
 DEFAULT_RUN_DATE = DEFAULT_AS_OF
 PRICE_YEARS = 10
@@ -161,8 +161,7 @@ def land(spark: SparkSession, landed: Landed, out_dir: str, run_date: dt.date |
         raise NoPricesLanded(f"no price rows for the run of {as_date(run_date)}")
     paths = raw_paths(out_dir)
     outputs = {"prices": raw.prices, "dividends": raw.dividends, "fundamentals": raw.fundamentals}
-    run_together([lambda df=df, path=paths[k]: write_table(df, path) for k, df in outputs.items()])
-    written = {k: spark.read.parquet(p) for k, p in paths.items()}
+    written = dict(zip(outputs, run_together([lambda df=df, path=paths[k]: write_table(df, path) for k, df in outputs.items()])))
     failed = raw.failed
     return ingest.landing_audit(landed.securities, written["prices"], written["dividends"], written["fundamentals"], failed)
 
@@ -177,9 +176,9 @@ def read_raw_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The three raw tables a run wrote under ``out_dir``, with their declared schemas."""
     paths = raw_paths(out_dir)
     return {
-        "prices": read_table(spark, paths["prices"], schemas.RAW_PRICES),
-        "dividends": read_table(spark, paths["dividends"], schemas.RAW_DIVIDENDS),
-        "fundamentals": read_table(spark, paths["fundamentals"], schemas.RAW_FUNDAMENTALS),
+        "prices": read_stored(spark, paths["prices"], schemas.RAW_PRICES),
+        "dividends": read_stored(spark, paths["dividends"], schemas.RAW_DIVIDENDS),
+        "fundamentals": read_stored(spark, paths["fundamentals"], schemas.RAW_FUNDAMENTALS),
     }
 
 
@@ -225,9 +224,7 @@ def latest_fundamentals_snapshot_job(spark: SparkSession, data_dir: str) -> Data
     """The current fundamentals snapshot, written as the raw fundamentals table."""
     payloads = read_landed(spark, data_dir, "vendor_payloads")
     snapshot = feeds.latest_fundamentals_snapshot(payloads, read_landed(spark, data_dir, "securities"))
-    path = f"{default_out_dir(spark, data_dir, 'snapshot')}/raw_fundamentals"
-    write_table(snapshot, path)
-    return spark.read.parquet(path)
+    return write_table(snapshot, f"{default_out_dir(spark, data_dir, 'snapshot')}/raw_fundamentals")
 
 
 def quarantine_failed_tickers_job(spark: SparkSession, data_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -244,17 +241,36 @@ def quarantine_failed_tickers_job(spark: SparkSession, data_dir: str, run_date:
 def refresh_raw_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the merged raw price history from every landed run."""
     merged = history.refresh_raw_prices(read_landed(spark, data_dir, "price_feed"))
-    path = f"{default_out_dir(spark, data_dir, 'refresh')}/raw_prices"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    return write_table(merged, f"{default_out_dir(spark, data_dir, 'refresh')}/raw_prices")
 
 
 def refresh_raw_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the merged raw dividend history from every landed run."""
     merged = history.refresh_raw_dividends(read_landed(spark, data_dir, "dividend_feed"))
-    path = f"{default_out_dir(spark, data_dir, 'refresh')}/raw_dividends"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    return write_table(merged, f"{default_out_dir(spark, data_dir, 'refresh')}/raw_dividends")
+
+
+def fundamentals_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store the dated versions of every company from all archived payloads."""
+    tickers = read_landed(spark, data_dir, "securities").select("ticker")
+    payloads = read_landed(spark, data_dir, "payload_archive").join(tickers, "ticker", "left_semi")
+    built = versions.company_versions(versions.tracked_values(payloads))
+    return write_table(built, f"{default_out_dir(spark, data_dir, 'fundamentals')}/history")
+
+
+def quarantine_unusable_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every price and dividend row that can't reach the reports, and count them per ticker and reason."""
+    universe, out = read_landed(spark, data_dir, "securities"), default_out_dir(spark, data_dir, "unusable")
+    prices = unusable.unusable_rows(read_landed(spark, data_dir, "price_feed"), universe, "close")
+    dividends = unusable.unusable_rows(read_landed(spark, data_dir, "dividend_feed"), universe, "Dividends")
+    prices, dividends = run_together([lambda: write_table(prices, f"{out}/prices"), lambda: write_table(dividends, f"{out}/dividends")])
+    return unusable.unusable_report(prices, "prices", "bar_time").unionByName(unusable.unusable_report(dividends, "dividends", "Date"))
+
+
+def plan_refetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list of trading days without a usable price, for the next extraction."""
+    gaps = watch.missing_price_days(read_landed(spark, data_dir, "price_feed"), read_landed(spark, data_dir, "securities"))
+    return write_table(gaps, f"{default_out_dir(spark, data_dir, 'refetch')}/missing_days")
 
 
 # DuckDB statements of the landing jobs over the landed tables.

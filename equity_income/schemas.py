@@ -71,6 +71,8 @@ LANDED = {
     "fundamentals": RAW_FUNDAMENTALS,
     "vendor_payloads": VENDOR_PAYLOADS,
     "fetch_failures": FETCH_FAILURES,
+    "payload_archive": VENDOR_PAYLOADS,
+    "dividend_corrections": DIVIDEND_FEED,
 }
 
 # Models.
@@ -112,6 +114,11 @@ BUY_SIGNALS = ddl(
     "current_yield_pct double, yield_5y_avg_pct double, yield_premium_pct double, "
     "payout_ratio_pct double, cagr_5y_pct double, annual_dividend double"
 )
+REPLAYED_SIGNALS = ddl(
+    "run_date date, ticker string, current_price double, current_yield_pct double, yield_5y_avg_pct double, "
+    "yield_premium_pct double, payout_ratio_pct double, cagr_5y_pct double, annual_dividend double"
+)
+SIGNAL_ALERTS = ddl("run_date date, ticker string, change string, started_on date, yield_premium_pct double")
 DIVIDEND_GROWTH = ddl(
     "ticker string, company_name string, sector string, consecutive_years int, "
     "annual_dividend_current double, ref_year bigint, annual_dividend_5y_ago double, "

@@ -32,7 +32,6 @@ from equity_income import schemas
 from equity_income.functions import calendar_year, is_usable_positive, utc_date
 from equity_income.operators import cleaning, metrics, reports, series
 from equity_income.operators.metrics import DEFAULT_AS_OF, with_growth
-from equity_income.plans import analytics as analytics_sql
 from equity_income.plans import landing as landing_sql
 from equity_income.session import input_tag, work_dir
 from equity_income.sources.history import refresh_raw_dividends, refresh_raw_prices
@@ -257,5 +256,3 @@ def stream_buy_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # the batch statements state the final sink contents.
 STREAM_PRICE_LANDING_SQL = landing_sql.REFRESH_RAW_PRICES_SQL
 STREAM_DIVIDEND_LANDING_SQL = landing_sql.REFRESH_RAW_DIVIDENDS_SQL
-STREAM_LATEST_PRICES_SQL = analytics_sql.LATEST_PRICES_SQL
-STREAM_ANNUAL_DIVIDENDS_SQL = analytics_sql.ANNUAL_DIVIDENDS_SQL

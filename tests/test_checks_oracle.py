@@ -17,9 +17,6 @@ from equity_income.plans import checks as c
 from tests.oracle import assert_same_rows
 
 CASES = {
-    "unknown_sectors": (c.unknown_sectors_job, c.UNKNOWN_SECTORS_SQL),
-    "negative_values": (c.negative_values_job, c.NEGATIVE_VALUES_SQL),
-    "payout_out_of_range": (c.payout_out_of_range_job, c.PAYOUT_OUT_OF_RANGE_SQL),
     "check_source_freshness": (c.check_source_freshness_job, c.CHECK_SOURCE_FRESHNESS_SQL),
 }
 

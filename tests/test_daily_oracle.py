@@ -8,6 +8,7 @@ import pytest
 
 from equity_income.plans import daily, landing
 from equity_income.plans.models import TABLE_MODELS, VIEW_MODELS, Models, landed_models
+from equity_income.sources.tables import read_stored
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -40,8 +41,8 @@ def test_published_views_are_queryable(spark, sf001):
 def test_a_rerun_of_the_day_gives_the_same_tables(spark, sf0001, scratch):
     landed = landing.Landed.read(spark, sf0001)
     first = sorted(tuple(r) for r in daily.daily_refresh(spark, landed, scratch).collect())
-    reports = {n: spark.read.parquet(os.path.join(scratch, "reports", n)).count() for n in ("data_tests", "freshness", "model_sizes", "landing_audit")}
+    reports = {n: read_stored(spark, os.path.join(scratch, "reports", n)).count() for n in ("data_tests", "freshness", "model_sizes", "landing_audit")}
     again = sorted(tuple(r) for r in daily.daily_refresh(spark, landed, scratch).collect())
     assert first == again
-    assert reports == {n: spark.read.parquet(os.path.join(scratch, "reports", n)).count() for n in reports}
+    assert reports == {n: read_stored(spark, os.path.join(scratch, "reports", n)).count() for n in reports}
     assert reports["data_tests"] == 46 and reports["model_sizes"] == 11 and reports["freshness"] == 2

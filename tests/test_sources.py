@@ -7,12 +7,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from equity_income import schemas
 from equity_income.plans import analytics
 from equity_income.sources import feeds
-from equity_income.sources.tables import publish_tables, read_landed, read_table, read_universe, write_table
+from equity_income.sources.tables import publish_tables, read_landed, read_stored, read_table, read_universe, stored_version, write_table
 
 
 def bag(df) -> Counter:
@@ -58,19 +59,33 @@ def test_raw_table_round_trip(spark, sf0001, scratch):
     raw = feeds.normalize_price_feed(read_landed(spark, sf0001, "price_feed"))
     path = os.path.join(scratch, "raw_prices")
     write_table(raw, path)
-    back = read_table(spark, path, schemas.RAW_PRICES)
+    back = read_stored(spark, path, schemas.RAW_PRICES)
     assert back.schema == schemas.RAW_PRICES
     assert bag(back) == bag(raw)
     write_table(raw.limit(3), path)
-    assert read_table(spark, path, schemas.RAW_PRICES).count() == 3
+    assert read_stored(spark, path, schemas.RAW_PRICES).count() == 3
+    assert bag(back) == bag(raw)  # the earlier version stays readable
+
+
+def test_a_write_that_stops_leaves_the_earlier_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    assert stored_version(spark, path) is None
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, path)
+    write_table(spark.range(5), path)
+    with pytest.raises(Exception, match="ARITHMETIC|DIVIDE_BY_ZERO"):
+        write_table(spark.range(9).select(F.expr("id div (id - 8)").alias("id")), path)
+    assert read_stored(spark, path).count() == 5
+    write_table(spark.range(2), path)
+    assert read_stored(spark, path).count() == 2
 
 
 def test_published_tables_read_back_equal(spark, sf0001, scratch):
     overview = analytics.company_overview_job(spark, sf0001)
     sectors = analytics.sector_summary_job(spark, sf0001)
-    paths = publish_tables(spark, {"company_overview": overview, "sector_summary": sectors}, scratch)
+    stored = publish_tables({"company_overview": overview, "sector_summary": sectors}, scratch)
     assert Counter(tuple(r) for r in spark.table("company_overview").collect()) == Counter(tuple(r) for r in overview.collect())
-    assert spark.read.parquet(paths["sector_summary"]).count() == sectors.count()
+    assert stored["sector_summary"].count() == sectors.count()
     assert spark.sql("select count(*) from sector_summary where company_count > 0").first()[0] == sectors.filter(F.col("company_count") > 0).count()
 
 
