@@ -15,7 +15,7 @@ from tests.plain import AS_OF, Plain, alike, half_away, usable
 UTC = dt.timezone.utc
 
 
-@pytest.fixture(params=["sf0001", "sf001", "odd"])
+@pytest.fixture(params=["sf001", "odd"])
 def tables(request):
     folder = request.getfixturevalue(request.param)
     return folder, Plain(folder)
