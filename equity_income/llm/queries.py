@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from equity_income.llm.decontamination import find_benchmark_text
 from equity_income.llm.fingerprints import fingerprint_edits
 from equity_income.llm.languages import identify_language
+from equity_income.llm.neighbours import search_neighbours
 from equity_income.llm.neural import score_documents
 from equity_income.llm.packing import pack_documents
 from equity_income.llm.personal_data import find_personal_data
+from equity_income.llm.resampling import resample_to_target
 from equity_income.llm.similarity import similar_documents
 from equity_income.llm.tokens import count_tokens
 from equity_income.llm.urls import judge_urls
+from equity_income.llm.whitening import whiten
 
 #: Sites to leave out or let in, as action and rule.
 SITE_RULES = "VALUES ('block', 'net/'), ('allow', 'example.net/en/'), ('block', 'example.com/de/'), ('allow', 'org/fr/') AS rules(action, rule)"
@@ -89,3 +92,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return search_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and which quarter of the documents is drawn by that."""
+    return resample_to_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 main directions, with equal spread."""
+    return whiten(table(spark, folder, "embeddings"))
