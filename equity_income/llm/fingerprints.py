@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, functions as F
 
 from equity_income.llm.batches import map_batches, space_words
 
-#: 16-bit numbers that tell paragraphs apart, and those that tell how alike texts are.
-EXACT, ALIKE = 32, 128
+#: 32-bit numbers that tell paragraphs apart, and those that tell how alike texts are.  No text holds enough paragraphs to wrap them.
+EXACT, ALIKE = 16, 128
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 #: Documents of neighbouring ids that one task reads in turn.
 READ_TOGETHER = 4000
-MAX_RANGES = 4096
+#: Ids of a range that are expected in the sample that sets the limits of ranges.
+SAMPLED_OF_RANGE = 8
 
 
 def fingerprint(text: str | None) -> np.ndarray:
-    """Sum of the vectors of all paragraphs of ``text``, modulo 2**16.
+    """Sum of the vectors of all paragraphs of ``text``, modulo 2**32.
 
     Paragraphs are lines that hold a word.  The vector of a paragraph has
     ``EXACT`` numbers hashed from it as a whole, and ``ALIKE`` numbers in which
@@ -29,31 +30,31 @@ def fingerprint(text: str | None) -> np.ndarray:
     on order, and a paragraph is added to or taken from a document by adding
     or subtracting its vector.
     """
-    exact, words = np.zeros(EXACT, np.uint16), []
+    exact, words = np.zeros(EXACT, np.uint32), []
     for line in (text or "").split("\n"):
         if found := space_words(line):
-            exact += np.frombuffer(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=2 * EXACT).digest(), "<u2")
+            exact += np.frombuffer(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=4 * EXACT).digest(), "<u4")
             words += found
             words += (b"", b"")
     if not words:
-        return np.zeros(EXACT + ALIKE, np.uint16)
+        return np.zeros(EXACT + ALIKE, np.uint32)
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     mixed = h[:-2] * _ODD[0] + h[1:-1] * _ODD[1] + h[2:] * _ODD[2]
     mixed = (mixed ^ (mixed >> np.uint64(32)))[h[:-2] != xxhash.xxh3_64_intdigest(b"")] * _ODD[0] >> np.uint64(40)
     sums = np.bincount((mixed % np.uint64(2 * ALIKE)).astype(np.int64), minlength=2 * ALIKE)
-    return np.concatenate([exact, (sums[:ALIKE] - sums[ALIKE:]).astype(np.uint16)])
+    return np.concatenate([exact, (sums[:ALIKE] - sums[ALIKE:]).astype(np.uint32)])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two texts are in their word runs, 0 to 1: the cosine of their sums; 1 for equal fingerprints."""
     if (a == b).all():
         return 1.0
-    x, y = (v[EXACT:].astype(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[EXACT:].astype(np.int32).astype(np.float64) for v in (a, b))
     return float(min(1.0, max(0.0, x @ y / max(np.sqrt((x @ x) * (y @ y)), 1.0))))
 
 
 def as_string(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def with_next(documents: DataFrame) -> DataFrame:
@@ -64,8 +65,12 @@ def with_next(documents: DataFrame) -> DataFrame:
     the last range is the first document of all.
     """
     ids = documents.select("doc_id")
-    ranges = min(MAX_RANGES, ids.count() // READ_TOGETHER + 1)
-    edges = np.array(ids.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []).astype(np.int64)
+    ranges, edges = 1, np.zeros(0, np.int64)
+    if ids.count() > READ_TOGETHER:
+        one_in = max(1, READ_TOGETHER // SAMPLED_OF_RANGE)
+        sample = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).toArrow().column("doc_id").to_numpy()
+        edges = np.unique(sample)[SAMPLED_OF_RANGE::SAMPLED_OF_RANGE]
+        ranges = len(edges) + 1
 
     @F.pandas_udf("int")
     def range_of(doc_id: pd.Series) -> pd.Series:
