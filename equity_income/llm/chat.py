@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Turn numbers that one row covers at most.  A longer conversation goes on in further rows.
-TURNS_PER_ROW = 64
 #: Turns without a number come last.
 _LAST = 2**62
 
@@ -27,15 +25,12 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame, trained_role: st
     flag ``train``, true for turns of ``trained_role``, whose tokens count in
     the loss; the others are masked.
 
-    ``part`` is 0; conversations that go beyond ``TURNS_PER_ROW`` turns
-    continue in parts 1, 2 and so on, each holding its share of the prompt
-    and the completions, so no task gathers an endless conversation.  Equal
+    A conversation is one example, however its turns are numbered.  Equal
     conversations give a prompt and two empty completions, and one that only
     one side has gives an empty prompt and one completion.  Rows without
     ``conv_id`` belong to no conversation and are left out.  Exact repeats of a
     turn count once; different turns of one number are all kept, by role and
-    text.  Turns without a number come last, together in a part of their own.
-    Other columns are ignored.
+    text.  Turns without a number come last.  Other columns are ignored.
     """
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.where("conv_id is not null").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"), "role", "text", F.lit(name).alias("side"))
@@ -44,15 +39,14 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame, trained_role: st
     turns = side(chosen, "chosen").unionByName(side(rejected, "rejected")).groupBy("conv_id", "turn", "role", "text").agg(has("chosen"), has("rejected"))
     said = F.struct("turn", "role", "text")
     # Both sides are in the same order, so they begin alike up to the first turn that only one of them has.
-    splits = turns.groupBy(F.col("conv_id").alias("split_id")).agg(F.min(F.when(F.col("chosen") != F.col("rejected"), said)).alias("split"), F.min("turn").alias("first"))
+    splits = turns.groupBy(F.col("conv_id").alias("split_id")).agg(F.min(F.when(F.col("chosen") != F.col("rejected"), said)).alias("split"))
     turns = turns.join(splits, F.col("conv_id") == F.col("split_id"))
 
     shared = F.coalesce(said < F.col("split"), F.lit(True))
-    part = F.when(F.col("turn") == _LAST, _LAST).otherwise(F.floor((F.col("turn") - F.col("first")) / TURNS_PER_ROW)).cast("long")
     gather = lambda condition, name: F.array_sort(F.collect_list(F.when(condition, said))).alias(name)
-    rows = turns.groupBy("conv_id", part.alias("part")).agg(
+    rows = turns.groupBy("conv_id").agg(
         gather(shared, "prompt"), gather(~shared & F.col("chosen"), "chosen"), gather(~shared & F.col("rejected"), "rejected")
     )
     rendered = lambda t: render_turn(t["role"], t["text"])
     segments = lambda name: F.transform(name, lambda t: F.struct(rendered(t).alias("text"), F.coalesce(t["role"] == trained_role, F.lit(False)).alias("train"))).alias(name)
-    return rows.select("conv_id", "part", F.array_join(F.transform("prompt", rendered), "").alias("prompt"), segments("chosen"), segments("rejected"))
+    return rows.select("conv_id", F.array_join(F.transform("prompt", rendered), "").alias("prompt"), segments("chosen"), segments("rejected"))
