@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import ahocorasick
@@ -14,12 +15,12 @@ from equity_income.llm.batches import add_columns
 
 UNDETERMINED = "und"
 #: Different labelled texts of each language that are learned from, at most.
-SAMPLE_PER_LANGUAGE = 1500
-#: Distinct words of that sample, the most frequent ones, that are learned from.
-LEARNED_WORDS = 20_000
+SAMPLE_PER_LANGUAGE = 1000
 ROUNDS = 3
-#: Longer runs of letters are scored in stretches of this many.
-LONGEST_WORD = 24
+#: Longer runs of letters are learned from in stretches of this many; they are scored whole.
+STRETCH = 24
+#: Letters of the words that are cut into pieces at once, which bounds memory.
+LETTERS_AT_ONCE = 200_000
 #: Words whose scores one task remembers.
 REMEMBERED = 500_000
 #: More than the length of any piece.
@@ -28,11 +29,24 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Runs of letters in lower case, long ones cut into stretches."""
+    """Runs of letters in lower case."""
     words = _LETTERS.findall(text.lower()) if text else []
-    if words and len(max(words, key=len)) > LONGEST_WORD:
-        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    if all(map(str.isalpha, words)):
+        return words
+    # The pattern also takes signs such as fractions, which are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
+def in_parts(words: list[str]) -> Iterator[list[str]]:
+    """Words by length, in lists that hold at most ``LETTERS_AT_ONCE`` letters when filled up to their longest word."""
+    part: list[str] = []
+    for word in sorted(words, key=len):
+        if part and (len(part) + 1) * len(word) > LETTERS_AT_ONCE:
+            yield part
+            part = []
+        part.append(word)
+    if part:
+        yield part
 
 
 def read_pieces(path: str) -> dict[str, int]:
@@ -97,6 +111,24 @@ class Lattice:
     def totals(self, a: np.ndarray) -> np.ndarray:
         return a[np.arange(self.size), self.lengths]
 
+    def log_totals(self, p: np.ndarray, longest_piece: int) -> np.ndarray:
+        """Log probability of each word, by language.
+
+        Only the last ``longest_piece`` places are looked back at; every few
+        letters they are scaled up again, so that long words don't vanish.
+        """
+        a = np.zeros((self.size, int(self.lengths.max(initial=0)) + 1, p.shape[1]))
+        a[:, 0] = 1
+        logs = np.zeros((self.size, p.shape[1]))
+        for end, (word, start, _, piece), new in self.by_end:
+            a[word[new], end] = np.add.reduceat(a[word, start] * p[piece], new)
+            if end % STRETCH == 0:
+                going_on = np.flatnonzero(self.lengths > end)
+                scale = a[going_on, end]
+                a[going_on, max(0, end - longest_piece) : end + 1] /= scale[:, None]
+                logs[going_on] += np.log(scale)
+        return logs + np.log(self.totals(a))
+
     def expected(self, p: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, by language, where words occur ``counts`` times."""
         a = self.forward(p)
@@ -117,13 +149,13 @@ def learn_pieces(samples: list[tuple[str, str]], pieces: dict[str, int]) -> tupl
     languages = sorted({lang for lang, _ in samples})
     counts = {lang: Counter() for lang in languages}
     for lang, text in samples:
-        counts[lang].update(letter_words(text))
-    words = [w for w, _ in sum(counts.values(), Counter()).most_common(LEARNED_WORDS)]
-    seen = np.array([[counts[lang][w] for lang in languages] for w in words], float).reshape(len(words), len(languages))
-    lattice = Lattice(words, piece_finder(pieces))
+        counts[lang].update(w[i : i + STRETCH] for w in letter_words(text) for i in range(0, len(w), STRETCH))
+    finder, parts = piece_finder(pieces), []
+    for words in in_parts(list(set().union(*counts.values()))):
+        parts.append((Lattice(words, finder), np.array([[counts[lang][w] for lang in languages] for w in words], float)))
     p = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
-    for _ in range(ROUNDS if words else 0):
-        uses = lattice.expected(p, seen) + 0.01
+    for _ in range(ROUNDS if parts else 0):
+        uses = sum(lattice.expected(p, seen) for lattice, seen in parts) + 0.01
         p = uses / uses.sum(axis=0)
     return languages, p
 
@@ -135,7 +167,9 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
     sentencepiece model at the path ``vocabulary``; a word's probability is
     the sum over all ways to cut it into pieces.  The probabilities are learned
     from rows where ``labelled`` holds and ``lang`` is known, at most
-    ``SAMPLE_PER_LANGUAGE`` of each language.  Predictions use the text alone.
+    ``SAMPLE_PER_LANGUAGE`` different texts of each language; all words of them
+    count, long ones in stretches of ``STRETCH`` letters.  Predictions use the
+    text alone, and whole words of any length.
 
     A text that is null or has no letter gets ``und`` and the score 0, and so
     does every text if nothing is labelled.  Existing columns of these names
@@ -152,7 +186,7 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
 
     def prepare():
         pieces, languages, p = model.value
-        finder = piece_finder(pieces)
+        finder, longest = piece_finder(pieces), max(map(len, pieces), default=1)
         places: dict[str, int] = {}
         scores = np.zeros((REMEMBERED, len(languages)))
 
@@ -164,11 +198,9 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
                 places.clear()
                 new = set().union(*words)
                 scores = np.zeros((max(REMEMBERED, len(new)), len(languages)))
-            new = sorted(new)
-            for i in range(0, len(new), 4096):
-                part = new[i : i + 4096]
-                lattice, begin = Lattice(part, finder), len(places)
-                scores[begin : begin + len(part)] = np.log(lattice.totals(lattice.forward(p)))
+            for part in in_parts(sorted(new)):
+                begin = len(places)
+                scores[begin : begin + len(part)] = Lattice(part, finder).log_totals(p, longest)
                 places.update(zip(part, range(begin, begin + len(part))))
             made = {"lang_pred": [], "score": []}
             for found in words:

@@ -133,6 +133,16 @@ def test_fingerprints_of_edited_texts(spark):
     assert fingerprints.fingerprint_edits(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_of_long_repetitive_texts():
+    word = "again "
+    whole, most = (fingerprints.fingerprint(word * n) for n in (70_000, 45_000))
+    assert fingerprints.likeness(whole, most) > 0.99
+    assert fingerprints.likeness(whole, fingerprints.fingerprint("quite another text")) < 0.3
+    assert (fingerprints.fingerprint("line\n" * 65_536) != fingerprints.fingerprint("")).any()
+    parts = [fingerprints.fingerprint(line) for line in ("a b c d", "e f g h", "a b c d")]
+    assert (sum(parts) == fingerprints.fingerprint("e f g h\na b c d\na b c d")).all()
+
+
 def test_documents_in_many_ranges_follow_each_other(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "READ_TOGETHER", 7)
     ids = random.Random(1).sample(range(-500, 10_000), 90)
@@ -268,6 +278,29 @@ def test_language_of_held_out_documents(spark, sf001):
     assert (unlabelled.lang_pred, unlabelled.score) == ("und", 0.0)
 
 
+def test_signs_that_are_no_letters_have_no_language(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = languages.identify_language(documents(spark, ["\u00bd \u00b2", "x\u00b2", "words"]), vocabulary, F.lit(True)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und", "en", "en"]
+    assert languages.letter_words("A\u00b2b \u00bd \u6c49\u5b57") == ["a", "b", "\u6c49\u5b57"]
+
+
+def test_long_words_are_scored_over_all_segmentations():
+    rng = np.random.default_rng(2)
+    pieces = {piece: i + 1 for i, piece in enumerate(["\u2581", "a", "b", "ab", "ba", "aab", "\u2581a", "bbabab"])}
+    p = rng.dirichlet(np.ones(len(pieces) + 1), 2).T
+    words = ["".join(rng.choice(["a", "b"], n)) for n in (1, 24, 25, 90, 3000)]
+    got = languages.Lattice(words, languages.piece_finder(pieces)).log_totals(p, 6)
+    assert np.isfinite(got).all()  # also for the word whose probability is too small for a number
+    for word, logs in zip(words[:4], got):
+        text = "\u2581" + word
+        for k in range(2):
+            sums = [1.0]
+            for end in range(1, len(text) + 1):
+                sums.append(sum(sums[end - n] * p[pieces[text[end - n : end]], k] for n in range(1, 7) if n <= end and text[end - n : end] in pieces))
+            assert logs[k] == pytest.approx(np.log(sums[-1]))
+
+
 def test_a_text_with_many_copies_does_not_fill_the_language_sample(spark, monkeypatch):
     monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 3)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -325,15 +358,17 @@ def test_preference_examples(spark):
     kind = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|user|> yes"), (2, 0, "user", "same"), (3, 0, None, None), (None, 0, "user", "lost"), (1, 0, "user", "hi")]
     rejected = [(1, 0, "user", "hi"), (1, 1, "assistant", "no"), (1, 2, "user", "why"), (2, 0, "user", "same")]
-    long = [(4, k, "user", "t") for k in range(150)]
-    rows = {(r.conv_id, r.part): r for r in chat.preference_examples(spark.createDataFrame(chosen + long, kind), spark.createDataFrame(rejected + long, kind)).collect()}
-    one = rows[1, 0]
+    long = [(4, 100 * k, "user", "t") for k in range(150)]
+    rows = {r.conv_id: r for r in chat.preference_examples(spark.createDataFrame(chosen + long, kind), spark.createDataFrame(rejected + long, kind)).collect()}
+    one = rows[1]
     assert one.prompt == "<|user|>\nhi\n" and [tuple(t) for t in one.chosen] == [("<|assistant|>\n<||user|> yes\n", True)]
     assert [tuple(t) for t in one.rejected] == [("<|assistant|>\nno\n", True), ("<|user|>\nwhy\n", False)]
-    assert (rows[2, 0].prompt, rows[2, 0].chosen, rows[2, 0].rejected) == ("<|user|>\nsame\n", [], [])
-    assert [t.text for t in rows[3, 0].chosen] == ["<|unknown|>\n\n"]
-    assert "".join(rows[4, p].prompt for p in range(3)) == "<|user|>\nt\n" * 150
-    assert {k for k, _ in rows} == {1, 2, 3, 4}
+    assert (rows[2].prompt, rows[2].chosen, rows[2].rejected) == ("<|user|>\nsame\n", [], [])
+    assert [t.text for t in rows[3].chosen] == ["<|unknown|>\n\n"]
+    assert rows[4].prompt == "<|user|>\nt\n" * 150  # one example, whatever the turns' numbers
+    assert set(rows) == {1, 2, 3, 4}
+    empty = spark.createDataFrame([], kind)
+    assert chat.preference_examples(empty, empty).count() == 0
 
 
 def test_different_turns_of_one_number_are_all_kept(spark):
@@ -341,10 +376,24 @@ def test_different_turns_of_one_number_are_all_kept(spark):
     # Made-up turns.
     chosen = [(1, 0, "user", None), (1, 0, "user", "real"), (1, 0, "user", "real"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (1, None, "user", "y"), (1, None, "user", "x")]
     rejected = [*chosen[:3], (1, 1, "assistant", "a"), (1, 1, "assistant", "c")]
-    first, last = chat.preference_examples(spark.createDataFrame(chosen, kind), spark.createDataFrame(rejected, kind)).orderBy("part").collect()
-    assert first.prompt == "<|user|>\n\n<|user|>\nreal\n<|assistant|>\na\n"
-    assert [t.text for t in first.chosen] == ["<|assistant|>\nb\n"] and [t.text for t in first.rejected] == ["<|assistant|>\nc\n"]
-    assert [t.text for t in last.chosen] == ["<|user|>\nx\n", "<|user|>\ny\n"]
+    (one,) = chat.preference_examples(spark.createDataFrame(chosen, kind), spark.createDataFrame(rejected, kind)).collect()
+    assert one.prompt == "<|user|>\n\n<|user|>\nreal\n<|assistant|>\na\n"
+    assert [t.text for t in one.chosen] == ["<|assistant|>\nb\n", "<|user|>\nx\n", "<|user|>\ny\n"] and [t.text for t in one.rejected] == ["<|assistant|>\nc\n"]
+
+
+def test_preference_examples_equal_a_plain_comparison(spark):
+    # Made-up conversations with gaps between turn numbers.
+    rng, sides = random.Random(5), ({}, {})
+    for conv in range(40):
+        turns = [(10 * k, rng.choice(["user", "assistant"]), rng.choice("abc")) for k in range(rng.randrange(1, 9))]
+        sides[0][conv], sides[1][conv] = turns, [(n, r, t if rng.random() < 0.8 else "other") for n, r, t in turns][: rng.randrange(1, 9)]
+    frames = [spark.createDataFrame([(c, *t) for c, turns in side.items() for t in turns], "conv_id long, turn long, role string, text string") for side in sides]
+    shown = lambda turns: [f"<|{role}|>\n{text}\n" for _, role, text in turns]
+    for r in chat.preference_examples(*frames).collect():
+        chosen, rejected = sides[0][r.conv_id], sides[1][r.conv_id]
+        same = next((i for i, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+        assert r.prompt == "".join(shown(chosen[:same]))
+        assert [t.text for t in r.chosen] == shown(chosen[same:]) and [t.train for t in r.rejected] == [t[1] == "assistant" for t in rejected[same:]]
 
 
 def test_pipeline_keeps_clean_documents(spark, scratch):
