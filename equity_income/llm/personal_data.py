@@ -245,8 +245,33 @@ def _spells_address(span: str) -> bool:
     return "@" in span or bool((at := _AT.search(span)) and _DOT.search(span, at.end()))
 
 
+def _holds(kind: str, span: str) -> bool:
+    """Whether a span can be what the tagger takes it for."""
+    digits = "".join(_DIGIT.findall(span))
+    if kind == "email":
+        return _spells_address(span)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and passes_luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    return bool(digits) if kind == "ip" else bool(span)
+
+
+def _bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without the white space and marks around it."""
+    while start < end and text[start] in " \t\r\n\"'([{,.;:" and not (text[start] == "(" and ")" in text[start:end]):
+        start += 1
+    while start < end and text[end - 1] in " \t\r\n\"'.,;:!?]}":
+        end -= 1
+    return start, end
+
+
+def _whole_number(span: str) -> bool:
+    return len(_DIGIT.findall(span)) >= 7
+
+
 def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger finds in each text: runs of words with one tag, without the marks around them."""
+    """Spans that the tagger finds in each text: runs of words with one tag; a further whole phone number starts a new span."""
     places = [[m.span() for m in _WORD.finditer(text)] for text in texts]
     found: list[list[Span]] = [[] for _ in texts]
     for i, (row, tags) in enumerate(zip(places, tagger.tags([_WORD.findall(text) for text in texts]))):
@@ -254,24 +279,40 @@ def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
         for t in np.flatnonzero(tags).tolist():
             if t < free:
                 continue
-            last = t
+            last, phone = t, TAGS[tags[t]] == "phone"
             while last + 1 < len(row) and tags[last + 1] == tags[t]:
+                if phone and _whole_number(text[slice(*row[last + 1])]) and _whole_number(text[row[t][0] : row[last][1]]):
+                    break
                 last += 1
             free = last + 1
             start, end = row[t][0], row[last][1]
             if TAGS[tags[t]] == "secret" and 0 < (named := text[start:end].find("=")) < end - start - 1:
                 start += named + 1
-            while start < end and text[start] in "\"'([{,.;:" and not (text[start] == "(" and ")" in text[start:end]):
-                start += 1
-            while start < end and text[end - 1] in "\"'.,;:!?]}":
-                end -= 1
-            kind, span = TAGS[tags[t]], text[start:end]
-            # Addresses have an @ sign or spell it out; secrets can be any word; all others hold digits.
-            if span and (kind == "secret" or (_spells_address(span) if kind == "email" else _DIGIT.search(span))):
-                found[i].append((kind, start, end))
+            found[i].append((TAGS[tags[t]], start, end))
     return found
 
 
+def added_spans(text: str, plain: list[Span], tagged: list[Span]) -> list[Span]:
+    """What the tagger adds to the plain spans: the parts of its spans where no plain one lies, if they hold by themselves.
+
+    Both lists are gone through once, in order of place.
+    """
+    taken, at, added = sorted((a, b) for _, a, b in plain), 0, []
+    for kind, start, end in tagged:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        parts, ahead = [], at
+        while ahead < len(taken) and taken[ahead][0] < end:
+            parts.append((start, taken[ahead][0]))
+            start = max(start, taken[ahead][1])
+            ahead += 1
+        for part in (*parts, (start, end)):
+            a, b = _bare(text, *part)
+            if a < b and _holds(kind, text[a:b]):
+                added.append((kind, a, b))
+    return added
+
+
 def example_lines() -> list[str]:
     """The marked-up lines that come with the library."""
     text = resources.files(__package__).joinpath("personal_data_examples.txt").read_text(encoding="utf-8")
@@ -293,8 +334,8 @@ def find_personal_data(documents: DataFrame, examples: list[str] | None = None,
 
     ``plain`` lists the spans that the patterns find, ``spans`` these and the
     ones that a conditional random field adds: phone numbers without country
-    code, addresses in words, passwords and keys.  A span it finds counts only
-    where no plain one lies.  Both are strings as ``listed`` makes them, with
+    code, addresses in words, passwords and keys.  Where it overlaps a plain
+    span, only the rest counts, and card numbers must pass their check digit.  Both are strings as ``listed`` makes them, with
     places in characters.  With ``mask``, ``masked_text`` is the text with each
     span replaced by its kind.  ``examples`` are the marked-up lines to train
     on; by default those that come with the library.
@@ -307,9 +348,8 @@ def find_personal_data(documents: DataFrame, examples: list[str] | None = None,
     def prepare():
         def step(texts):
             plain = [plain_spans(t) if t else [] for t in texts]
-            spans = []
-            for own, more in zip(plain, tagged_spans(tagger.value, [t or "" for t in texts])):
-                spans.append(own + [s for s in more if not any(s[1] < b and a < s[2] for _, a, b in own)])
+            tagged = tagged_spans(tagger.value, [t or "" for t in texts])
+            spans = [own + added_spans(t or "", own, more) for t, own, more in zip(texts, plain, tagged)]
             made = {"plain": list(map(listed, plain)), "spans": list(map(listed, spans))}
             if mask:
                 made["masked_text"] = [t and masked(t, s) for t, s in zip(texts, spans)]

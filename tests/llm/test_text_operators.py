@@ -259,6 +259,57 @@ def test_tagger_finds_secrets_of_letters_and_spelled_out_addresses(spark):
     assert [r.masked_text for r in rows] == ["her password=<secret> was seen", "write <email> now", texts[2]]
 
 
+# Made-up lines that the tagger was not trained on, with what it should find.
+UNSEEN = [
+    ("write to max@example.org jane at example dot com", ["jane at example dot com"]),
+    ("call 555-0172 555-0188 now", ["555-0172", "555-0188"]),
+    ("ring 030 1234567 today", ["030 1234567"]),
+    ("her phone: 0407654321", ["0407654321"]),
+    ("passwd: hunter2", ["hunter2"]),
+    ("api_key=zebra", ["zebra"]),
+    ("my password=wintertales was changed", ["wintertales"]),
+    ("mail [peter at sample dot net] please", ["peter at sample dot net"]),
+    ("fax 020 5550 0121 for bookings", ["020 5550 0121"]),
+    ("the token 7c1d9e3fa2b84065d1c7 has leaked", ["7c1d9e3fa2b84065d1c7"]),
+    ("population 1 234 567", []),
+    ("born 12 05 1987 in Rome", []),
+    ("Commit 3f2a9bc", []),
+    ("card 4000.0012.3456.7890 charged", []),
+    ("parcel 6625883203433323 arrived", []),
+    ("they met at noon, dot your letters", []),
+    ("the score was 4-2 in 1998", []),
+    ("a password should be long", []),
+    ("room 12 and room 14 are free", []),
+    ("it rose from 1200 to 3400 in 2020", []),
+]
+
+
+def test_tagger_on_unseen_lines(spark):
+    rows = personal_data.find_personal_data(documents(spark, [line for line, _ in UNSEEN])).orderBy("doc_id").collect()
+    hits = misses = alarms = 0
+    for r, (line, wanted) in zip(rows, UNSEEN):
+        added = set(r.spans.split(",")) - set(r.plain.split(",")) - {""}
+        found = {line[int(s.split(":")[1]) : int(s.split(":")[2])] for s in added}
+        hits, misses, alarms = hits + len(found & set(wanted)), misses + len(set(wanted) - found), alarms + len(found - set(wanted))
+    assert hits >= 10 and alarms <= 1, (hits, misses, alarms)
+
+
+def test_spans_that_overlap_are_cut_in_one_sweep():
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choice("ab12 ") for _ in range(60))
+        cuts = sorted(rng.sample(range(60), 12))
+        plain, tagged = ([("secret", *pair) for pair in zip(c[::2], c[1::2])] for c in (cuts, sorted(rng.sample(range(60), 12))))
+        covered = {i for _, a, b in plain for i in range(a, b)}
+        want = {i for _, a, b in tagged for i in range(a, b)} - covered
+        got = [i for _, a, b in personal_data.added_spans(text, plain, tagged) for i in range(a, b)]
+        assert len(got) == len(set(got)) and set(got) <= want and all(text[i] == " " for i in want - set(got))
+    many = [("secret", 3 * i, 3 * i + 1) for i in range(100_000)]
+    started = time.process_time()
+    assert len(personal_data.added_spans("a" * 300_001, many, [(k, a + 1, b + 1) for k, a, b in many])) == len(many)
+    assert time.process_time() - started < 5
+
+
 def test_word_probability_is_the_sum_over_its_segmentations():
     pieces = {"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5}
     p = np.array([[0.01], [0.2], [0.3], [0.1], [0.25], [0.14]])
