@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows handled at once in a Python step: bounds memory where texts are long.
@@ -91,15 +91,29 @@ def count_chunks(counts: np.ndarray) -> dict[str, list]:
     return {"chunk": list(range(CHUNKS)), "counts": [part.tobytes() for part in np.array_split(counts, CHUNKS)]}
 
 
+#: Tasks whose tables are added up together before all sums meet.
+TASKS_TOGETHER = 64
+
+
 def add_up(chunks: DataFrame, dtype: str, total_dtype: str = "i8") -> np.ndarray:
     """The sum of the tables of all tasks.  Its size is fixed by the tables, not by the input.
 
+    Parts are added as they arrive, first those of ``TASKS_TOGETHER`` tasks
+    and then these sums, so memory doesn't grow with the number of tasks.
     Sums beyond what ``total_dtype`` holds stay at its largest number.
     """
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, dtype).astype(np.int64) for part in parts["counts"])
-        return pd.DataFrame({"chunk": [int(parts["chunk"].iloc[0])], "counts": [np.minimum(total, np.iinfo(total_dtype).max).astype(total_dtype).tobytes()]})
+    def adder(given: str, made: str):
+        def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, chunk = 0, None
+            for some in parts:
+                for chunk, part in zip(some["chunk"], some["counts"]):
+                    total = total + np.frombuffer(part, given).astype(np.int64)
+            yield pd.DataFrame({"chunk": [int(chunk)], "counts": [np.minimum(total, np.iinfo(made).max).astype(made).tobytes()]})
+
+        return add
 
-    rows = chunks.select("chunk", "counts").groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect()
+    group = F.floor(F.spark_partition_id() / TASKS_TOGETHER).alias("group")
+    some = chunks.select("chunk", "counts", group).groupBy("chunk", "group").applyInPandas(adder(dtype, "i8"), "chunk int, counts binary")
+    rows = some.groupBy("chunk").applyInPandas(adder("i8", total_dtype), "chunk int, counts binary").collect()
     return np.concatenate([np.zeros(0, total_dtype), *(np.frombuffer(r["counts"], total_dtype) for r in sorted(rows))])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from equity_income.llm import queries
+from equity_income.llm import batches, queries
 from equity_income.llm.neighbours import search_neighbours
 from equity_income.llm.resampling import resample_to_target
 from equity_income.llm.whitening import whiten
@@ -121,3 +121,18 @@ def test_resampling_of_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b " * 20)], "doc_id long, text string")
     assert resample_to_target(empty, one).collect() == []
     assert [r["rank"] for r in resample_to_target(one, empty, percent=100).collect()] == [1]
+
+
+def test_tables_of_many_tasks_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(batches, "TASKS_TOGETHER", 3)
+    tables = np.random.default_rng(1).integers(0, 200, (11, 500)).astype(np.uint8)
+
+    def count(rows):
+        for row in rows:
+            for i in row["id"]:
+                yield batches.count_chunks(tables[i])
+
+    chunks = batches.map_batches(spark.range(11, numPartitions=11), count, "chunk int, counts binary")
+    assert (batches.add_up(chunks, "u1") == tables.sum(axis=0, dtype=np.int64)).all()
+    assert (batches.add_up(chunks, "u1", "u1") == np.minimum(tables.sum(axis=0, dtype=np.int64), 255)).all()
+    assert len(batches.add_up(chunks.limit(0), "u1")) == 0
