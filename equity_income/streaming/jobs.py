@@ -12,6 +12,8 @@ micro-batch, so a replayed batch neither loses nor repeats rows.
 * ``annual_totals`` keeps per-ticker yearly sums and counts, from a
   streaming aggregation whose state holds one row per ticker and year;
   growth over the prior observed year is derived from the totals when read;
+* ``corrected_totals`` keeps the same totals while the vendor restates or
+  withdraws payments, by adding up anew the years that a batch touches;
 * ``year_end_prices`` keeps each ticker's last close per calendar year the
   same way, so buy signals can be derived from two small per-year tables
   instead of the whole price history (``buy_signals_from_tables``).
@@ -34,7 +36,7 @@ from equity_income.operators import cleaning, metrics, reports, series
 from equity_income.operators.metrics import DEFAULT_AS_OF, with_growth
 from equity_income.plans import landing as landing_sql
 from equity_income.session import input_tag, work_dir
-from equity_income.sources.history import refresh_raw_dividends, refresh_raw_prices
+from equity_income.sources.history import BATCH_COLUMN, DIVIDEND_KEYS, latest_landed, refresh_raw_dividends, refresh_raw_prices
 from equity_income.sources.tables import conform, landed_path, read_landed
 from equity_income.streaming.upsert import read_batches, read_latest, write_batch
 
@@ -124,6 +126,31 @@ def annual_totals(spark: SparkSession, feed: DataFrame, table: str, checkpoint:
     return _start(totals, handle, checkpoint, "update", available_now)
 
 
+def corrected_totals(spark: SparkSession, payments: DataFrame, deliveries: str, totals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep yearly dividend totals right while payments and their corrections arrive in any order.
+
+    Every delivery is kept at ``deliveries``.  After each micro-batch the
+    tickers and years it touches are added up anew from the versions landed
+    last, and stored at ``totals``; a year that lost all its payments gets a
+    count of 0.  A repeated batch replaces its own rows in both tables.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(deliveries, batch, batch_id)
+        stored = read_batches(spark, deliveries, schemas.DIVIDEND_FEED).withColumn("dividend_year", calendar_year(utc_date("Date")))
+        touched = stored.where(F.col(BATCH_COLUMN) == batch_id).select("ticker", "dividend_year").distinct()
+        versions = latest_landed(stored.join(touched, ["ticker", "dividend_year"], "left_semi"), DIVIDEND_KEYS)
+        added = metrics.annual_totals(cleaning.clean_dividends(versions))
+        rows = touched.join(added, ["ticker", "dividend_year"], "left")
+        write_batch(totals, rows.select("ticker", "dividend_year", "annual_dividend", F.coalesce("payment_count", F.lit(0)).alias("payment_count")), batch_id)
+
+    return _start(payments, handle, checkpoint, "append", available_now)
+
+
+def corrected_annual_dividends(spark: SparkSession, totals: str) -> DataFrame:
+    """Annual dividends with growth, from a table kept by ``corrected_totals``."""
+    return with_growth(read_latest(spark, totals, ANNUAL_TOTALS_SCHEMA, ["ticker", "dividend_year"]).where("payment_count > 0"))
+
+
 def year_end_prices(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep each ticker's last usable close per calendar year current at ``table``.
 
@@ -237,6 +264,17 @@ def stream_annual_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame
     return annual_dividends_from_totals(spark, table)
 
 
+def stream_corrected_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream payments and the vendor's corrections into yearly totals and return them with growth."""
+    table, checkpoint = _locations(spark, data_dir, "corrected_dividends")
+    feeds = []
+    for name in ("dividend_feed", "dividend_corrections"):
+        folder, pattern = _feed_source(spark, data_dir, name)
+        feeds.append(read_feed_stream(spark, folder, schemas.DIVIDEND_FEED, pattern, MAX_FILES_PER_BATCH))
+    _run(corrected_totals(spark, feeds[0].unionByName(feeds[1]), f"{table}/deliveries", f"{table}/totals", checkpoint))
+    return corrected_annual_dividends(spark, f"{table}/totals")
+
+
 def stream_buy_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into per-year tables and return the buy signals they give."""
     price_folder, price_pattern = _feed_source(spark, data_dir, "price_feed")

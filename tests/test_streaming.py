@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from equity_income.operators import cleaning, metrics, series
@@ -14,6 +15,7 @@ from equity_income.sources.tables import read_landed
 from equity_income.streaming import jobs
 from equity_income.streaming.upsert import compact, read_latest, write_batch
 from equity_income import schemas
+from tests.plain import Plain, alike
 
 
 def _rows(df):
@@ -157,3 +159,27 @@ def test_a_write_that_stops_half_way_loses_nothing(spark, scratch):
     assert _rows(read_latest(spark, table, schema, ["ticker"])) == Counter([("A", 3.0), ("B", 2.0)])
     compact(spark, table, schema, ["ticker"], table + "-new")
     assert _rows(read_latest(spark, table + "-new", schema, ["ticker"])) == Counter([("A", 3.0), ("B", 2.0)])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_corrected_dividends_in_any_order_equal_a_plain_count(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    plain = Plain(data_dir)
+    latest = {}
+    for r in plain.table("dividend_feed") + plain.table("dividend_corrections"):
+        landed, amounts = latest.get((r["ticker"], r["Date"]), (r["landed_at"], []))
+        if r["landed_at"] >= landed:
+            latest[r["ticker"], r["Date"]] = (r["landed_at"], [*(amounts if r["landed_at"] == landed else []), r["Dividends"]])
+    plain._tables["dividend_feed"] = [{"ticker": t, "Date": d, "Dividends": a} for (t, d), (_, amounts) in latest.items() for a in amounts]
+
+    both = read_landed(spark, data_dir, "dividend_feed").union(read_landed(spark, data_dir, "dividend_corrections"))
+    src, places = os.path.join(scratch, "payments"), [os.path.join(scratch, n) for n in ("deliveries", "totals", "checkpoint")]
+    first, second = both.randomSplit([0.6, 0.4], seed=5)
+    _split(first, src, 2)
+    for more in (None, second):  # the second run goes on where the first one stopped
+        if more is not None:
+            more.write.mode("append").parquet(src)
+        stream = jobs.read_feed_stream(spark, src, schemas.DIVIDEND_FEED, max_files_per_trigger=1)
+        jobs.corrected_totals(spark, stream, *places).awaitTermination()
+    assert alike(jobs.corrected_annual_dividends(spark, places[1]).collect(), plain.annual(), 0.01) > 0
+    assert alike(jobs.stream_corrected_dividends_job(spark, data_dir).collect(), plain.annual(), 0.01) > 0
