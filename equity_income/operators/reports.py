@@ -235,6 +235,39 @@ def approx_sector_medians(fundamentals: DataFrame, accuracy: int = APPROX_MEDIAN
     )
 
 
+def exact_sector_medians(fundamentals: DataFrame, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
+    """The sector medians of ``sector_summary``, for sectors too large for one task.
+
+    Quantile summaries give two bounds that must enclose the middle.  Values
+    below them are only counted, and those between them, about
+    ``4 / accuracy`` of a sector, are counted by value, so the middle is found
+    exactly while no task holds a whole sector.  Sectors without any value of
+    a measure have a NULL median.
+    """
+    measures = ("trailing_pe", "ev_to_ebitda", "payout_ratio")
+    mine = fundamentals.filter(F.col("sector").isNotNull())
+    entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
+    values = mine.select("sector", F.inline(entries)).filter(F.col("value").isNotNull())
+    margin = 2.0 / accuracy
+    bounds = values.groupBy("sector", "measure").agg(F.count("value").alias("n"), F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("bounds"))
+    near = values.join(bounds, ["sector", "measure"]).filter(F.col("value") <= F.col("bounds")[1])
+    kept = F.when(F.col("value") >= F.col("bounds")[0], F.col("value")).alias("value")
+    counted = near.groupBy("sector", "measure", "n", kept).agg(F.count(F.lit(1)).alias("rows"))
+    up_to = F.sum("rows").over(Window.partitionBy("sector", "measure").orderBy(F.col("value").asc_nulls_first()))
+    ranked = counted.withColumn("up_to", up_to)
+
+    def value_at(rank: F.Column) -> F.Column:
+        return F.min(F.when(F.col("up_to") >= rank, F.col("value")))
+
+    middle = value_at(F.floor((F.col("n") + 1) / 2)) * 0.5 + value_at(F.floor(F.col("n") / 2) + 1) * 0.5
+    medians = ranked.groupBy("sector", "measure").agg(middle.alias("median")).groupBy("sector").agg(*[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(m) for m in measures])
+    return mine.select("sector").distinct().join(medians, "sector", "left").select(
+        "sector",
+        round_half_away("trailing_pe", 2).alias("median_trailing_pe"),
+        round_half_away("ev_to_ebitda", 2).alias("median_ev_ebitda"),
+        pct("payout_ratio", 2).alias("median_payout_ratio_pct"),
+    )
+
 
 # The order each model is presented in, as (column, descending); NULLs sort
 # last in both directions.  Sorting is a global shuffle, so it is applied

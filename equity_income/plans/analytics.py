@@ -112,6 +112,11 @@ def approx_sector_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_models(spark, data_dir).approx_sector_medians
 
 
+def exact_sector_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sector medians that no single task has to work out."""
+    return reports.exact_sector_medians(landed_models(spark, data_dir).conform_fundamentals)
+
+
 def top_dividend_growers_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k fastest five-year dividend growers."""
     return leaderboards.top_dividend_growers(landed_models(spark, data_dir).dividend_growth, k)

@@ -1,14 +1,16 @@
-"""Approximate sector medians against the rank bound, checked by brute force."""
+"""Approximate sector medians against the rank bound, and exact ones against all values, checked by brute force."""
 
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from equity_income import schemas
-from equity_income.operators.reports import approx_sector_medians
+from equity_income.functions import pct, round_half_away
+from equity_income.operators.reports import approx_sector_medians, exact_sector_medians
 from equity_income.plans import analytics
 from equity_income.plans.models import landed_models
 
@@ -53,3 +55,24 @@ def test_a_large_skewed_sector(spark):
     )
     conformed = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in ((f.name, f.dataType) for f in schemas.CONFORMED_FUNDAMENTALS.fields)])
     check(approx_sector_medians(conformed), conformed)
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_medians_equal_those_of_all_values(spark, accuracy):
+    rng = random.Random(9)
+    # Made-up sectors: even and odd sizes, one value that fills most of a sector, and one without values.
+    rows = [("even", rng.uniform(-5, 90), rng.gauss(9, 4), rng.random()) for _ in range(1200)]
+    rows += [("odd", float(rng.randrange(40)), 1.5 if i % 10 else rng.random(), None) for i in range(901)]
+    rows += [("two", 1.0, None, 0.25), ("two", 2.0, 7.0, 0.5), ("none", None, None, None), (None, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "sector string, trailing_pe double, ev_to_ebitda double, payout_ratio double")
+    got = {r.sector: tuple(r)[1:] for r in exact_sector_medians(df, accuracy).collect()}
+    want = df.where("sector is not null").groupBy("sector").agg(
+        round_half_away(F.percentile("trailing_pe", 0.5), 2), round_half_away(F.percentile("ev_to_ebitda", 0.5), 2), pct(F.percentile("payout_ratio", 0.5), 2)
+    )
+    assert got == {r[0]: tuple(r)[1:] for r in want.collect()}
+
+
+def test_exact_medians_are_those_of_the_sector_summary(spark, sf001):
+    got = sorted(tuple(r) for r in analytics.exact_sector_medians_job(spark, sf001).collect())
+    shown = analytics.sector_summary_job(spark, sf001).where("sector is not null")
+    assert got == sorted(tuple(r) for r in shown.select("sector", "median_trailing_pe", "median_ev_ebitda", "median_payout_ratio_pct").collect())
