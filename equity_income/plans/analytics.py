@@ -6,10 +6,15 @@ Each ``*_job(spark, data_dir)`` reads the landed tables it needs from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from equity_income.operators import evaluation, leaderboards, reports, watch
+from equity_income.operators import cut_risk, evaluation, leaderboards, reports, watch
+from equity_income.operators.metrics import DEFAULT_AS_OF
+from equity_income.plans.landing import default_out_dir
 from equity_income.plans.models import landed_models
+from equity_income.sources.tables import write_table
 
 
 def clean_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +159,16 @@ def price_drawdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest and the current fall of each company's price below its high."""
     m = landed_models(spark, data_dir)
     return watch.price_drawdowns(m.clean_prices, m.universe)
+
+
+def dividend_cut_risk_job(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """How likely each company's dividend total falls, this year and in the five before.
+
+    Also stores ``estimates`` and, as ``quality``, how well those of each past
+    year did against a constant guess, in the work folder under ``cut_risk``.
+    """
+    m = landed_models(spark, data_dir, as_of)
+    signs, target = cut_risk.payment_signs(m.clean_dividends, m.universe), default_out_dir(spark, data_dir, "cut_risk")
+    estimates = write_table(cut_risk.dividend_cut_risk(signs, as_of), f"{target}/estimates")
+    write_table(cut_risk.judge_cut_risk(estimates, signs, as_of), f"{target}/quality")
+    return estimates
