@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from equity_income.functions import calendar_year
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
 from equity_income.operators.series import rolling_mean
+from equity_income.session import run_together
 
 #: What a year says about the next one; see ``payment_signs``.
 SIGNS = ("regular_part", "last_part", "extra_payments")
@@ -63,7 +63,7 @@ def _fit(signs: DataFrame, year: int) -> list[float]:
     known = signs.where((F.col("dividend_year") + 1 < year) & F.col("fell").isNotNull())
     rows = known.select(*SIGNS, F.col("fell").cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # Half a fall and half a rise after an even year keep estimates off 0 and 1 where little has been seen.
-    even = signs.sparkSession.range(2).select(*(F.lit(0.0).alias(s) for s in SIGNS), F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
+    even = signs.sparkSession.range(0, 2, numPartitions=1).select(*(F.lit(0.0).alias(s) for s in SIGNS), F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
     table = VectorAssembler(inputCols=list(SIGNS), outputCol="features").transform(rows.unionByName(even))
     model = LogisticRegression(weightCol="weight", regParam=PENALTY, tol=1e-8).fit(table)
     return [float(model.intercept), *map(float, model.coefficients)]
@@ -72,18 +72,15 @@ def _fit(signs: DataFrame, year: int) -> list[float]:
 def dividend_cut_risk(signs: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """``cut_probability`` of each company for the year of ``as_of`` and the ``PAST_YEARS`` before it.
 
-    Takes ``payment_signs``.  A company has a row for each ``target_year``
+    Takes ``payment_signs``, best as a stored table, since every year's model
+    reads them.  A company has a row for each ``target_year``
     that follows a year with payments.  Each year has a logistic regression of
     its own, learned only from what was known when the year began, so later
     payments never change an earlier estimate.
     """
     current = as_date(as_of).year
     targets = range(current - PAST_YEARS, current + 1)
-    held = signs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        learned = [(year, *_fit(held, year)) for year in targets]
-    finally:
-        held.unpersist()
+    learned = run_together([lambda year=year: (year, *_fit(signs, year)) for year in targets])
     models = signs.sparkSession.createDataFrame(learned, "target_year long, intercept double, " + ", ".join(f"w_{s} double" for s in SIGNS))
     score = sum((F.col(f"w_{s}") * F.col(s) for s in SIGNS), F.col("intercept"))
     rows = signs.withColumn("target_year", F.col("dividend_year").cast("long") + 1).join(models, "target_year")

@@ -164,11 +164,12 @@ def price_drawdowns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dividend_cut_risk_job(spark: SparkSession, data_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """How likely each company's dividend total falls, this year and in the five before.
 
-    Also stores ``estimates`` and, as ``quality``, how well those of each past
+    Also stores the ``signs`` it learns from, the ``estimates`` and, as ``quality``, how well those of each past
     year did against a constant guess, in the work folder under ``cut_risk``.
     """
     m = landed_models(spark, data_dir, as_of)
-    signs, target = cut_risk.payment_signs(m.clean_dividends, m.universe), default_out_dir(spark, data_dir, "cut_risk")
+    target = default_out_dir(spark, data_dir, "cut_risk")
+    signs = write_table(cut_risk.payment_signs(m.clean_dividends, m.universe), f"{target}/signs")
     estimates = write_table(cut_risk.dividend_cut_risk(signs, as_of), f"{target}/estimates")
     write_table(cut_risk.judge_cut_risk(estimates, signs, as_of), f"{target}/quality")
     return estimates
