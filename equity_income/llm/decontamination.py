@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from equity_income.llm.batches import add_columns, alnum_words
+from equity_income.session import ensure_checkpoint_dir
 
 WINDOW = 10
-#: Characters of benchmark text that one call takes: they bound what is broadcast.
-MAX_BENCHMARK_CHARS = 50_000_000
+#: Characters of benchmark text that are searched at once, about: they bound what is broadcast.
+BLOCK_CHARS = 20_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,23 +27,35 @@ def _keys(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 class WindowIndex:
-    """All windows of the benchmark items: word numbers, sorted window keys and the items of each window."""
+    """All windows of the benchmark items, as places in one row of word numbers, with the items of each window."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
         self.numbers: dict[bytes, int] = {}
-        owners: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            ids = [self.numbers.setdefault(w, len(self.numbers)) for w in alnum_words(text)]
-            length = min(window, len(ids))
-            for i in range(len(ids) - length + 1 if ids else 0):
-                owners[length][tuple(ids[i : i + length])].update([item] if item is not None else [])
+        self.names = [item for item, _ in items]
+        texts = [
+            np.fromiter((self.numbers.setdefault(w, len(self.numbers)) for w in words), np.int32, len(words))
+            for words in (alnum_words(text) for _, text in items)
+        ]
+        self.ids = np.concatenate([np.zeros(0, np.int32), *texts])
+        counts = np.array([len(t) for t in texts], np.int64)
+        lengths, begins = np.minimum(counts, window), np.cumsum(counts) - counts
         self.tables = {}
-        for length, found in owners.items():
-            words = np.array(list(found), np.int64).reshape(-1, length)
-            keys = _keys(words.ravel(), np.arange(len(words)) * length, length)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            mine = np.flatnonzero(lengths == length)
+            windows = counts[mine] - length + 1
+            owner = np.repeat(mine, windows)
+            starts = np.arange(len(owner)) + np.repeat(begins[mine] - (np.cumsum(windows) - windows), windows)
+            keys = _keys(self.ids, starts, length)
             order = np.argsort(keys, kind="stable")
-            names = list(found.values())
-            self.tables[length] = keys[order], words[order], [names[i] for i in order]
+            keys, starts, owner = keys[order], starts[order], owner[order]
+            # Equal windows are one, with the items of all of them.
+            fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
+            for k in range(length):
+                fresh[1:] |= self.ids[starts[1:] + k] != self.ids[starts[:-1] + k]
+            repeated = np.concatenate([[False], ~fresh[1:] & (owner[1:] == owner[:-1])])
+            first = np.flatnonzero(fresh)
+            cuts = np.append(first, len(owner)) - np.concatenate([[0], np.cumsum(repeated)])[np.append(first, len(owner))]
+            self.tables[length] = keys[first], starts[first], cuts, owner[~repeated].astype(np.int32)
 
     def find(self, text: str | None) -> tuple[int, np.ndarray, list[str]]:
         """Number of words, a flag for each hit word, and the sorted ids of the items found."""
@@ -50,7 +63,7 @@ class WindowIndex:
         ids = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
         edges, items = np.zeros(len(words) + 1, np.int64), set()
-        for length, (keys, windows, names) in self.tables.items():
+        for length, (keys, places, cuts, owners) in self.tables.items():
             if len(words) < length:
                 continue
             starts = np.flatnonzero(known[length:] - known[:-length] == length)
@@ -64,12 +77,12 @@ class WindowIndex:
                 starts, wanted, at = starts[inside], wanted[inside], at[inside]
                 same = keys[at] == wanted
                 starts, wanted, at = starts[same], wanted[same], at[same]
-                hit = (ids[starts[:, None] + np.arange(length)] == windows[at]).all(axis=1)
+                hit = (ids[starts[:, None] + np.arange(length)] == self.ids[places[at][:, None] + np.arange(length)]).all(axis=1)
                 np.add.at(edges, starts[hit], 1)
                 np.add.at(edges, starts[hit] + length, -1)
-                items.update(*(names[i] for i in np.unique(at[hit])))
+                items.update(*(owners[cuts[i] : cuts[i + 1]].tolist() for i in np.unique(at[hit])))
                 at = at + 1
-        return len(words), np.cumsum(edges[:-1]) > 0, sorted(items)
+        return len(words), np.cumsum(edges[:-1]) > 0, sorted({self.names[i] for i in items} - {None})
 
 
 def without_hits(text: str, hit: np.ndarray) -> str:
@@ -86,7 +99,7 @@ def without_hits(text: str, hit: np.ndarray) -> str:
     return "".join(c for c, drop in zip(text, gone) if not drop)
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, clean: bool = False, keep: list[str] | None = None) -> DataFrame:
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, clean: bool = False, keep: list[str] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``documents`` with ``n_words``, ``n_hit`` and ``item_ids`` of the benchmark passages in their ``text``.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, in
@@ -97,30 +110,51 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     the columns to pass on, all by default.
 
     A null or wordless text has no words and no hits; an item without words
-    is never found, and one without id marks words but is not named.  The
-    benchmark is a bounded query set: its windows are sent to every task, and
-    a benchmark over ``MAX_BENCHMARK_CHARS`` characters is refused with an
-    error, to be given in several calls.
+    is never found, and one without id marks words but is not named.
+
+    The windows of the benchmark are sent to every task.  A benchmark of more
+    than ``block_chars`` characters is dealt into blocks of about that size,
+    of whole items; the documents meet one block after another, and what was
+    found is stored with them in between.
     """
+    session = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters; give it in blocks of at most {MAX_BENCHMARK_CHARS}")
-    index = documents.sparkSession.sparkContext.broadcast(WindowIndex([tuple(r) for r in items.collect()], window))
-
-    def prepare():
-        found = index.value
-
-        def step(texts):
-            rows = [found.find(t) for t in texts]
-            made = {"n_words": [r[0] for r in rows], "n_hit": [int(r[1].sum()) for r in rows], "item_ids": [r[2] for r in rows]}
-            if clean:
-                made["clean_text"] = [t and without_hits(t, r[1]) for t, r in zip(texts, rows)]
-            return made
-
-        return step
-
-    return add_columns(documents, ["text"], prepare, "n_words long, n_hit long, item_ids array<string>" + ", clean_text string" * clean, keep)
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    kept = documents.columns if keep is None else keep
+    # Longer than the name of any column, so it clashes with none.
+    found = "_" * (1 + max(map(len, documents.columns)))
+
+    def load(block: int) -> Broadcast:
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
+        return session.sparkContext.broadcast(WindowIndex([tuple(r) for r in some.collect()], window))
+
+    def search(index: Broadcast, last: bool):
+        def prepare():
+            windows = index.value
+
+            def step(texts, before=None):
+                rows = [windows.find(t) for t in texts]
+                if before:
+                    rows = [(n, hit | np.unpackbits(np.frombuffer(b["hit"], np.uint8), count=n).astype(bool), sorted({*names, *b["items"]})) for (n, hit, names), b in zip(rows, before)]
+                if not last:
+                    return {found: [{"hit": np.packbits(hit).tobytes(), "items": names} for _, hit, names in rows]}
+                made = {"n_words": [r[0] for r in rows], "n_hit": [int(r[1].sum()) for r in rows], "item_ids": [r[2] for r in rows]}
+                if clean:
+                    made["clean_text"] = [t and without_hits(t, r[1]) for t, r in zip(texts, rows)]
+                return made
+
+            return step
+
+        return prepare
+
+    inputs = ["text"]
+    for block in range(blocks - 1):
+        ensure_checkpoint_dir(session)
+        index = load(block)
+        documents = add_columns(documents, inputs, search(index, False), f"{found} struct<hit: binary, items: array<string>>").checkpoint()
+        index.unpersist()
+        inputs = ["text", found]
+    return add_columns(documents, inputs, search(load(blocks - 1), True), "n_words long, n_hit long, item_ids array<string>" + ", clean_text string" * clean, kept)
 
 
 def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = WINDOW) -> DataFrame:

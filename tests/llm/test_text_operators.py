@@ -226,6 +226,22 @@ def test_benchmark_passages_match_a_plain_search(spark):
     assert decontamination.find_benchmark_text(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_in_blocks_finds_the_same(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    texts = [None, "", "...", *(words(rng.randrange(1, 400)) for _ in range(40))]
+    items = [(i % 25, words(rng.choice([2, 3, 5, 30]))) for i in range(30)] + [(None, words(5)), (7, None), (40, "a " * 500), (41, "a " * 500)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [*texts, "b " + "a " * 30]).withColumn("_", F.lit("mine")).withColumn("n_hit", F.lit("replaced"))
+
+    def found(**options):
+        return sorted(decontamination.find_benchmark_text(docs, benchmark, window=5, clean=True, **options).collect(), key=lambda r: r.doc_id)
+
+    whole = found()
+    assert found(block_chars=600) == whole and {r["_"] for r in whole} == {"mine"}
+    assert {"40", "41"} <= set(whole[-1].item_ids) and len({len(r.item_ids) for r in whole}) > 3
+
+
 def test_plain_personal_data_matches_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
     rng = random.Random(4)
