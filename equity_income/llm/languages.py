@@ -160,6 +160,20 @@ def learn_pieces(samples: list[tuple[str, str]], pieces: dict[str, int]) -> tupl
     return languages, p
 
 
+def smallest_hashes(texts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` smallest values of ``hash`` for each ``lang``, from distinct rows of both.
+
+    Hashes are spread evenly, so those above four times the share that is
+    wanted can go before a language's rows meet in one task.  That task then
+    has about ``4 * most`` rows, however many texts the language has.
+    """
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("texts"))
+    share = F.col("hash") / F.lit(2.0**64) + 0.5
+    few = texts.join(F.broadcast(sizes), "lang").where(share * F.col("texts") <= 4 * most)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return few.select("lang", "hash", place.alias("place")).where(F.col("place") <= most).drop("place")
+
+
 def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, keep: list[str] | None = None) -> DataFrame:
     """``documents`` with ``lang_pred``, the likeliest language of the whole ``text``, and its probability ``score``.
 
@@ -176,9 +190,8 @@ def identify_language(documents: DataFrame, vocabulary: str, labelled: Column, k
     are replaced.
     """
     known = documents.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     # Each text counts once, so a text with many copies can't fill the sample.  Its bound makes it fit a broadcast.
-    chosen = known.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).drop("place")
+    chosen = smallest_hashes(known.select("lang", "hash").distinct(), SAMPLE_PER_LANGUAGE)
     sample = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
     pieces = read_pieces(vocabulary)
     languages, p = learn_pieces([tuple(r) for r in sample.toLocalIterator()], pieces)

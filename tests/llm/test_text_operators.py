@@ -480,3 +480,14 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == rows.keys()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), scratch).count() == 0
+
+
+def test_language_sample_has_the_smallest_hashes(spark):
+    sizes = {"many": 60_000, "some": 900, "few": 3}
+    parts = [spark.range(n).select(F.lit(lang).alias("lang"), F.xxhash64("id").alias("hash")) for lang, n in sizes.items()]
+    texts = parts[0].union(parts[1]).union(parts[2])
+    got, hashes = defaultdict(list), defaultdict(list)
+    for found, rows in ((got, languages.smallest_hashes(texts, 1000)), (hashes, texts)):
+        for r in rows.collect():
+            found[r.lang].append(r.hash)
+    assert {lang: sorted(h) for lang, h in got.items()} == {lang: sorted(h)[:1000] for lang, h in hashes.items()}
