@@ -18,6 +18,7 @@ from equity_income.session import run_together
 SIGNS = ("regular_part", "last_part", "extra_payments")
 #: Past years that are estimated beside the current one.
 PAST_YEARS = 5
+#: Strength of the penalty on large weights.
 PENALTY = 0.001
 
 
@@ -73,10 +74,10 @@ def dividend_cut_risk(signs: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) ->
     """``cut_probability`` of each company for the year of ``as_of`` and the ``PAST_YEARS`` before it.
 
     Takes ``payment_signs``, best as a stored table, since every year's model
-    reads them.  A company has a row for each ``target_year``
-    that follows a year with payments.  Each year has a logistic regression of
-    its own, learned only from what was known when the year began, so later
-    payments never change an earlier estimate.
+    reads them.  A company has a row for each ``target_year`` that follows a
+    year with payments.  Each year has a logistic regression of its own,
+    learned only from what was known when the year began, so later payments
+    never change an earlier estimate.
     """
     current = as_date(as_of).year
     targets = range(current - PAST_YEARS, current + 1)
