@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equity_income.functions import calendar_year, compound_growth, is_usable_positive, pct, round_half_away, safe_ratio, utc_date
+from equity_income.operators.series import spread
 from equity_income.sources.feeds import VENDOR_KEYS
 
 PRICE_YEARS = 10
@@ -97,7 +98,9 @@ def figures_on_days(price_feed: DataFrame, dividend_feed: DataFrame, days: DataF
     day has one row per observed year, which bounds every group below.
     """
     spans = year_end_spans(price_feed).unionByName(dividend_spans(dividend_feed), allowMissingColumns=True)
-    known = on_days(spans, days, first, last).groupBy("ticker", "run_date", "year").agg(
+    dealt = on_days(spans, days, first, last)
+    # Short spans become very many rows, so they are spread before any are grouped, over tasks that stay apart.
+    known = spread(dealt, "ticker", "run_date").groupBy("ticker", "run_date", "year").agg(
         F.min_by("date", "place").alias("date"), F.min_by("close", "place").alias("close"), F.sum("total").alias("total")
     )
     recent = F.col("date") >= F.add_months("run_date", -12 * price_years)

@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from equity_income.functions import calendar_year
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as the session sets for shuffles.
+
+    Adaptive execution merges tasks by their compressed size, which says little
+    where rows compress well; it leaves these tasks as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the ``values`` of the row that sorts last by ``order``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from equity_income import schemas
+from equity_income.operators import replay
 from equity_income.operators.metrics import dividend_cagr
 from equity_income.operators.reports import relative_valuation
 from equity_income.plans import analytics, checks, landing
@@ -176,3 +178,13 @@ def test_a_hot_group_of_copies_is_split_across_tasks(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_replayed_days_are_spread_before_they_are_grouped(spark, sf0001):
+    """Spans become many rows that compress well; dealt by number, adaptive execution can't merge them into a few large tasks."""
+    prices, dividends = (read_landed(spark, sf0001, n) for n in ("price_feed", "dividend_feed"))
+    first, last = dt.date(2026, 9, 1), dt.date(2026, 9, 15)
+    days = spark.range(15).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("run_date"))
+    plan = plan_text(replay.figures_on_days(prices, dividends, days, first, last))
+    assert re.search(r"hashpartitioning\(ticker#\d+, run_date#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(ticker#\d+, run_date#\d+, year#\d+", plan)
