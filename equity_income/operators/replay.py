@@ -177,6 +177,7 @@ def signal_changes(states: DataFrame, earlier: DataFrame | None = None) -> DataF
         last = earlier.groupBy("ticker").agg(F.max("run_date").alias("run_date"), F.max_by("change", "run_date").alias("change"), F.max_by("started_on", "run_date").alias("since"))
         carried = last.select("ticker", F.when(F.col("change") == "new", F.col("since")).otherwise(F.col("run_date")).alias("run_date"), (F.col("change") == "new").alias("signalled"), F.lit(False).alias("fresh"))
         known = known.unionByName(carried, allowMissingColumns=True)
+    known = spread(known, "ticker")
     in_order = Window.partitionBy("ticker").orderBy("run_date")
     turned = F.col("signalled") != F.coalesce(F.lag("signalled").over(in_order), F.lit(False))
     turns = known.withColumn("turned", turned).where("turned and (fresh or signalled)")

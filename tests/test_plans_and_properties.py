@@ -188,3 +188,8 @@ def test_replayed_days_are_spread_before_they_are_grouped(spark, sf0001):
     plan = plan_text(replay.figures_on_days(prices, dividends, days, first, last))
     assert re.search(r"hashpartitioning\(ticker#\d+, run_date#\d+, \d+\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"hashpartitioning\(ticker#\d+, run_date#\d+, year#\d+", plan)
+
+
+def test_states_of_a_ticker_are_spread_before_they_are_ordered(spark):
+    states = spark.createDataFrame([("A", dt.date(2026, 9, 1), True, 1.0)], "ticker string, run_date date, signalled boolean, yield_premium_pct double")
+    assert re.search(r"hashpartitioning\(ticker#\d+, \d+\), REPARTITION_BY_NUM", plan_text(replay.signal_changes(states)))
