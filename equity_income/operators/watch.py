@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from equity_income.functions import is_usable_positive, utc_date
 from equity_income.operators.metrics import DEFAULT_AS_OF, as_date
+from equity_income.operators.series import spread
 
 
 def dividend_calendar(dividends: DataFrame, universe: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, recent: int = 5) -> DataFrame:
@@ -71,7 +72,8 @@ def missing_price_days(price_feed: DataFrame, universe: DataFrame) -> DataFrame:
     date is a trading day of it when at least half of its tickers that have
     started by then have a price.  Trading days are numbered per exchange, so
     a gap shows as a jump between the numbers of two priced days, and no day
-    has to be listed for every ticker.  A company without any price has one
+    has to be listed for every ticker.  Days compress very well, so they are
+    spread over tasks that stay apart.  A company without any price has one
     row with NULLs.
     """
     exchange = F.regexp_extract("ticker", r"(\.[^.]*)$", 1).alias("exchange")
@@ -79,6 +81,7 @@ def missing_price_days(price_feed: DataFrame, universe: DataFrame) -> DataFrame:
     mine = price_feed.join(tickers, "ticker", "left_semi")
     usable = F.coalesce(is_usable_positive("close"), F.lit(False))
     seen = mine.groupBy("ticker", utc_date("bar_time").alias("date")).agg(F.bool_or(usable).alias("priced"))
+    seen = spread(seen, "ticker")
     in_order = Window.partitionBy("ticker").orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = seen.select("ticker", exchange, "date", "priced", (F.min(F.when(F.col("priced"), F.col("date"))).over(so_far)).alias("first_date")).where("first_date is not null")
@@ -92,7 +95,7 @@ def missing_price_days(price_feed: DataFrame, universe: DataFrame) -> DataFrame:
     last = trading_days.groupBy("exchange").agg(F.max("number").alias("last_number"))
 
     placed = days.join(calendar.select("exchange", "date", "trading", "number"), ["exchange", "date"]).where("trading or starts")
-    placed = placed.withColumn("after", F.last(F.when(F.col("priced"), F.col("number")), ignorenulls=True).over(so_far))
+    placed = spread(placed, "ticker").withColumn("after", F.last(F.when(F.col("priced"), F.col("number")), ignorenulls=True).over(so_far))
     gaps = placed.groupBy("ticker", "exchange", "after").agg(F.count_if(~F.col("priced")).alias("rejected_days"))
     following = F.lead("after").over(Window.partitionBy("ticker").orderBy("after"))
     gaps = gaps.join(last, "exchange").withColumn("before", F.coalesce(following, F.col("last_number") + 1)).where("before - after > 1")

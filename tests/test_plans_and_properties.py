@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from equity_income import schemas
-from equity_income.operators import replay
+from equity_income.operators import replay, watch
 from equity_income.operators.metrics import dividend_cagr
 from equity_income.operators.reports import relative_valuation
 from equity_income.plans import analytics, checks, landing
@@ -193,3 +193,8 @@ def test_replayed_days_are_spread_before_they_are_grouped(spark, sf0001):
 def test_states_of_a_ticker_are_spread_before_they_are_ordered(spark):
     states = spark.createDataFrame([("A", dt.date(2026, 9, 1), True, 1.0)], "ticker string, run_date date, signalled boolean, yield_premium_pct double")
     assert re.search(r"hashpartitioning\(ticker#\d+, \d+\), REPARTITION_BY_NUM", plan_text(replay.signal_changes(states)))
+
+
+def test_price_days_of_a_ticker_are_spread_before_they_are_ordered(spark, sf0001):
+    plan = plan_text(watch.missing_price_days(read_landed(spark, sf0001, "price_feed"), read_landed(spark, sf0001, "securities")))
+    assert re.search(r"hashpartitioning\(ticker#\d+, \d+\), REPARTITION_BY_NUM", plan)
