@@ -88,7 +88,8 @@ class Lattice:
         length = np.concatenate([length, np.ones_like(other)])
         word = np.searchsorted(begins, end - 1, "right") - 1
         end = end - begins[word]
-        arcs = np.array([word, end - length, end, piece], np.int64)
+        # All words that are learned from stay in memory, so their arcs take 32-bit numbers.
+        arcs = np.array([word, end - length, end, piece], np.int32)
         self.by_end = self._steps(arcs, 2)
         self.by_start = self._steps(arcs, 1)[::-1]
 
@@ -98,7 +99,7 @@ class Lattice:
         arcs = arcs[:, np.lexsort((arcs[0], arcs[key]))]
         cuts = np.flatnonzero(np.diff(arcs[key])) + 1
         groups = np.split(arcs, cuts, axis=1) if arcs.shape[1] else []
-        return [(int(g[key][0]), g, np.flatnonzero(np.diff(g[0], prepend=-1))) for g in groups]
+        return [(int(g[key][0]), g, np.flatnonzero(np.diff(g[0], prepend=-1)).astype(np.int32)) for g in groups]
 
     def forward(self, p: np.ndarray) -> np.ndarray:
         """Probability of each beginning of each word, summed over its segmentations, by language."""

@@ -194,6 +194,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert similarity.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_words_that_are_learned_from_take_little_memory():
+    lattice = languages.Lattice(["abab", "ba", "b"], languages.piece_finder({"▁": 1, "a": 2, "b": 3, "ab": 4}))
+    for steps in (lattice.by_end, lattice.by_start):
+        held = [arcs for _, arcs, _ in steps]
+        assert sum(a.nbytes for a in held) == 16 * sum(a.shape[1] for a in held) > 0
+
+
 def test_benchmark_passages_match_a_plain_search(spark):
     rng, vocabulary = random.Random(2), [f"w{i}" for i in range(40)] + ["é1", "Ärger"]
     items = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.choice([3, 9, 10, 14, 30])))) for i in range(12)]
