@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from equity_income.llm.batches import add_up, count_chunks, map_batches, space_words
 from equity_income.llm.components import connected_components
@@ -14,8 +15,12 @@ from equity_income.session import ensure_checkpoint_dir
 WORDS = 5
 #: Two documents link when their shared shingles are at least this share, in percent, of all their shingles.
 PERCENT = 75
-#: Counters for shingles.  They only decide the order in which shingles are compared, never the result.
-COUNTERS = 2**23
+#: One of so many texts is read to find frequent shingles, and this many places keep how frequent they are.
+#: Both only decide the order in which shingles are compared, never the result.
+SAMPLED = 4
+PLACES = 2**23
+#: A shingle is frequent from so many sampled documents on.
+FREQUENT = 3
 #: Shingles that one block of the product takes, about.
 BLOCK = 4_000_000
 #: A shingle with more documents than this is compared by way of one of them first.
@@ -50,22 +55,63 @@ def _class(codes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(codes.tobytes()) - 2**63
 
 
+def _sketch(codes: np.ndarray) -> bytes:
+    """Which of some bits an odd number of shingles falls on.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    There is about a bit for each shingle, so sets that share little show it.
+    """
+    bits = 1 << max(6, (len(codes) - 1).bit_length())
+    return np.packbits(np.bincount((codes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
 def _sets(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``class`` of each document, and rows of counters in ``chunk`` and ``counts``."""
+    """``doc_id``, ``n_shingles``, ``class`` and ``sketch`` of each document."""
 
-    def count(batches):
-        seen = np.zeros(COUNTERS, np.uint32)
+    def measure(batches):
         for rows in batches:
             sets = [shingles(t, words) for t in rows["text"]]
-            for codes in sets:
-                np.add.at(seen, (codes % np.uint64(COUNTERS)).astype(np.int64), 1)
-            none = [None] * len(sets)
-            yield {"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "class": [_class(s) if len(s) else None for s in sets], "chunk": none, "counts": none}
-        made = count_chunks(np.minimum(seen, 255).astype(np.uint8))
-        none = [None] * len(made["chunk"])
-        yield {"doc_id": none, "n_shingles": none, "class": none} | made
+            yield {
+                "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets],
+                "class": [_class(s) if len(s) else None for s in sets], "sketch": [_sketch(s) if len(s) else None for s in sets],
+            }
+
+    return map_batches(documents, measure, "doc_id long, n_shingles long, class long, sketch binary")
 
-    return map_batches(documents, count, "doc_id long, n_shingles long, class long, chunk int, counts binary")
+
+def _levels(documents: DataFrame, total: int, words: int) -> np.ndarray:
+    """How frequent shingles are, as a logarithm, in one row of places for each block of them; 0 for all that are rare.
+
+    Every block counts its shingles one by one, so rare ones stay apart from
+    frequent ones however many there are.
+    """
+    blocks = total // (SAMPLED * BLOCK) + 8
+    places = max(1, PLACES // blocks)
+
+    def deal(batches):
+        for rows in batches:
+            codes = np.concatenate([shingles(t, words) for t in rows["text"]])
+            block = ((codes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            parts = np.split(codes[order].astype(np.uint32), np.searchsorted(block[order], np.arange(1, blocks)))
+            yield {"block": list(range(blocks)), "codes": [p.tobytes() for p in parts]}
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, times = np.unique(np.concatenate([np.frombuffer(c, np.uint32) for c in rows["codes"]]), return_counts=True)
+        often = times >= FREQUENT
+        if often.sum() > places // 4:
+            # The most frequent ones matter most, and too many would cover the places of rare ones.
+            often &= times > np.partition(times, -(places // 4) - 1)[-(places // 4) - 1]
+        levels = np.zeros(places, np.uint8)
+        np.maximum.at(levels, codes[often] % places, np.log2(times[often]).astype(np.uint8))
+        return pd.DataFrame({"block": rows["block"][:1], "levels": [levels.tobytes()]})
+
+    # Texts are chosen by their hash, so copies are all in or all out.
+    some = documents.select("text").where(F.xxhash64("text") % SAMPLED == 0)
+    levels = np.zeros((blocks, places), np.uint8)
+    for row in map_batches(some, deal, "block int, codes binary").groupBy("block").applyInPandas(count, "block int, levels binary").collect():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels
 
 
 def _blocks(documents: DataFrame, levels: np.ndarray, blocks: int, words: int, percent: int) -> DataFrame:
@@ -77,15 +123,18 @@ def _blocks(documents: DataFrame, levels: np.ndarray, blocks: int, words: int, p
     """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
-    def deal(batches):
+    def level(codes):
         levels = shared.value
+        return levels[(codes >> np.uint64(32)) % np.uint64(levels.shape[0]), codes.astype(np.uint32) % levels.shape[1]]
+
+    def deal(batches):
         for rows in batches:
             sets = [s for s in (shingles(t, words) for t in rows["text"]) if len(s)]
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets])
             first = sizes - -(-sizes * percent // 100) + 1
-            codes = np.concatenate([s[np.argsort(levels[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")[:k]] for s, k in zip(sets, first)])
+            codes = np.concatenate([s[np.argsort(level(s), kind="stable")[:k]] for s, k in zip(sets, first)])
             place = np.concatenate([np.arange(k, dtype=np.uint32) for k in first])
             size, own = np.repeat(sizes.astype(np.uint32), first), np.repeat(np.array([_class(s) for s in sets]), first)
             block = ((codes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
@@ -134,6 +183,27 @@ def _product(blocks: DataFrame, percent: int) -> DataFrame:
     return map_batches(blocks, multiply, "a long, b long, shared long, code long, size long, size_b long, place long")
 
 
+def _able(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` of documents that can link by their sizes and sketches, without these."""
+    kept = [f for f in pairs.schema if f.name not in ("size", "size_b", "sketch", "sketch_b")]
+
+    def compare(batches):
+        for rows in batches:
+            able = []
+            for i, (size, size_b, x, y) in enumerate(zip(rows["size"], rows["size_b"], rows["sketch"], rows["sketch_b"])):
+                bits = 8 * min(len(x), len(y))
+                x, y = int.from_bytes(x, "little"), int.from_bytes(y, "little")
+                differ = x ^ y
+                while differ >> bits:
+                    # The longer sketch is folded to the length of the other.
+                    differ = differ & ((1 << bits) - 1) ^ differ >> bits
+                if differ.bit_count() * (100 + percent) <= (100 - percent) * (size + size_b):
+                    able.append(i)
+            yield {f.name: [rows[f.name][i] for i in able] for f in kept}
+
+    return map_batches(pairs, compare, T.StructType(kept))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` of documents whose whole sets of shingles overlap enough."""
 
@@ -201,17 +271,13 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = _sets(documents, words).checkpoint()
-    counts = add_up(rows.where("chunk is not null"), "u1", "u2")
-    total = int(counts.sum(dtype=np.int64))
-    # Only shingles well above what a counter holds by chance count as frequent.
-    usual = 32 + 2 * total // COUNTERS
-    levels = np.where(counts < usual, 0, np.log2(np.maximum(counts, 1) / usual * 2)).astype(np.uint8)
-    found = rows.where("doc_id is not null").select("doc_id", "n_shingles", "class")
+    found = _sets(documents, words).checkpoint()
+    total = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    levels = _levels(documents, total, words)
     # From here on, a class goes by its smallest document.
-    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).checkpoint()
+    classes = found.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")).checkpoint()
     product = _product(_blocks(documents, levels, total // BLOCK + 8, words, percent), percent).checkpoint()
-    long = product.where("code >= 0").join(classes, F.col("a") == F.col("class")).select("code", F.col("first").alias("doc"), "size", "place").checkpoint()
+    long = product.where("code >= 0").join(classes, F.col("a") == F.col("class")).select("code", F.col("first").alias("doc"), "size", "place", "sketch").checkpoint()
 
     # A pair can't link if what it shares among the first shingles, and all that follows in the set that goes on
     # longer, is too little.  Shingles with long lists aren't in the sums, so the smaller number of them is added.
@@ -220,13 +286,14 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     after = lambda size: F.ceil(F.col(size) * percent / 100) - 1
     room = F.greatest(after("size"), after("size_b")) + F.col("shared")
     pairs = (
-        pairs.join(classes.toDF("a", "first_a"), "a").join(classes.toDF("b", "first_b"), "b")
+        pairs.join(classes.toDF("a", "first_a", "sketch"), "a").join(classes.toDF("b", "first_b", "sketch_b"), "b")
         .join(lists.toDF("first_a", "lists_a"), "first_a", "left").join(lists.toDF("first_b", "lists_b"), "first_b", "left")
         .where((room + F.least(F.coalesce("lists_a", F.lit(0)), F.coalesce("lists_b", F.lit(0)))) * (100 + percent) >= percent * (F.col("size") + F.col("size_b")))
-        .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"), "shared").checkpoint()
+        .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"), "shared", "size", "size_b", "sketch", "sketch_b")
     )
-    hubs = long.groupBy("code").agg(F.min("doc").alias("hub"))
-    by_hub = long.join(hubs, "code").where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    pairs = _able(pairs, percent).checkpoint()
+    hubs = long.groupBy("code").agg(F.min(F.struct("doc", "size", "sketch")).alias("hub")).select("code", F.col("hub.doc").alias("a"), F.col("hub.size").alias("size_b"), F.col("hub.sketch").alias("sketch_b"))
+    by_hub = _able(long.join(hubs, "code").where("doc != a").select("a", F.col("doc").alias("b"), "size", "size_b", "sketch", "sketch_b"), percent).distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(long.select("doc"))
     sets = _candidate_sets(documents, wanted, words).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -246,12 +313,12 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     members = group(long.withColumnRenamed("doc", "a"), "a")
     main = members.groupBy("code", "group_a").agg(F.count("*").alias("n")).groupBy("code").agg(F.max(F.struct("n", "group_a"))["group_a"].alias("main"), F.count("*").alias("groups"))
     members = members.join(main.where("groups > 1"), "code")
-    others = members.where("group_a != main").select("code", F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+    others = members.where("group_a != main").select("code", F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("sketch").alias("sketch_b"))
     able = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
     mixed = members.join(others, "code").where((F.col("group_a") != F.col("group_b")) & able & ((F.col("group_a") == F.col("main")) | (F.col("a") < F.col("b"))))
-    rest = mixed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _able(mixed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size", "size_b", "sketch", "sketch_b"), percent)
     more = _links(apart.union(rest).distinct(), sets, percent)
 
     whole = connected_components(links.union(more))
-    classes = classes.join(whole, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component_id"))
-    return found.join(classes, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = classes.drop("sketch").join(whole, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component_id"))
+    return found.drop("sketch").join(classes, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

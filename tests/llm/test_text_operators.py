@@ -194,6 +194,20 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert similarity.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_documents_with_a_common_phrase_are_not_compared_whole(spark, monkeypatch):
+    compared, links = [], similarity._links
+
+    def seen(pairs, *rest):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_links", seen)
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) + " " + " ".join(f"common{k}" for k in range(20)) for i in range(30)]
+    got = similarity.similar_documents(documents(spark, [*texts, texts[4] + " again"])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(1, 31)} | {31: 5}
+    assert set(compared) == {(5, 31)}
+
+
 def test_words_that_are_learned_from_take_little_memory():
     lattice = languages.Lattice(["abab", "ba", "b"], languages.piece_finder({"▁": 1, "a": 2, "b": 3, "ab": 4}))
     for steps in (lattice.by_end, lattice.by_start):
