@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from equity_income.llm.batches import mark_ids, may_be_marked
 from equity_income.llm.decontamination import remove_benchmark_text
 from equity_income.llm.languages import UNDETERMINED, identify_language
 from equity_income.llm.packing import pack_documents
@@ -38,8 +39,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the document with the smallest id.  Documents without id stay, and so do all rows of one id."""
     groups = similar_documents(docs)
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("copy_id")).distinct().checkpoint()
+    # Only documents that can be copies are moved to be joined; all others stay where they are read.
+    marked = may_be_marked(docs, "doc_id", mark_ids(copies))
+    doubtful = docs.where(marked)
+    return docs.where(~marked).union(doubtful.join(copies, doubtful["doc_id"] == copies["copy_id"], "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

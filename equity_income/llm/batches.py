@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows handled at once in a Python step: bounds memory where texts are long.
@@ -117,3 +117,35 @@ def add_up(chunks: DataFrame, dtype: str, total_dtype: str = "i8") -> np.ndarray
     some = chunks.select("chunk", "counts", group).groupBy("chunk", "group").applyInPandas(adder(dtype, "i8"), "chunk int, counts binary")
     rows = some.groupBy("chunk").applyInPandas(adder("i8", total_dtype), "chunk int, counts binary").collect()
     return np.concatenate([np.zeros(0, total_dtype), *(np.frombuffer(r["counts"], total_dtype) for r in sorted(rows))])
+
+
+#: Places on which marked ids fall.
+MARKS = 2**22
+
+
+def mark_ids(ids: DataFrame) -> np.ndarray:
+    """Bits for the places on which the ids fall, the only column of ``ids``.  Its size is fixed, however many there are."""
+    name = ids.columns[0]
+
+    def mark(batches):
+        marks = np.zeros(MARKS, np.uint8)
+        for rows in batches:
+            marks[np.array(rows[name], np.int64) % MARKS] = 1
+        yield count_chunks(marks)
+
+    marked = np.zeros(MARKS, bool)
+    total = add_up(map_batches(ids, mark, "chunk int, counts binary"), "u1", "u1")
+    marked[: len(total)] = total > 0
+    return np.packbits(marked, bitorder="little")
+
+
+def may_be_marked(df: DataFrame, name: str, marks: np.ndarray) -> Column:
+    """Whether the id in column ``name`` can be one of those that ``marks`` was made of; if not, its row needs no join with them."""
+    marks_of = df.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def look(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((marks_of.value[at // 8] >> (at % 8) & 1).astype(bool))
+
+    return look(F.coalesce(F.pmod(df[name].cast("long"), F.lit(MARKS)), F.lit(0)))

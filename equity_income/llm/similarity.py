@@ -8,7 +8,7 @@ import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from equity_income.llm.batches import add_up, count_chunks, map_batches, space_words
+from equity_income.llm.batches import MARKS, map_batches, mark_ids, may_be_marked, space_words
 from equity_income.llm.components import connected_components
 from equity_income.session import ensure_checkpoint_dir
 
@@ -25,7 +25,6 @@ FREQUENT = 3
 BLOCK = 4_000_000
 #: A shingle with more documents than this is compared by way of one of them first.
 LONG_LIST = 64
-MARKS = 2**22
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _CODE = np.dtype([("low", "<u4"), ("high", "<u2")])
 
@@ -114,6 +113,15 @@ def _levels(documents: DataFrame, total: int, words: int) -> np.ndarray:
     return levels
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next ones: the upper bytes of small numbers hardly differ, so they compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def _blocks(documents: DataFrame, levels: np.ndarray, blocks: int, words: int, percent: int) -> DataFrame:
     """The columns of the product that can decide a link, dealt into blocks.
 
@@ -141,7 +149,9 @@ def _blocks(documents: DataFrame, levels: np.ndarray, blocks: int, words: int, p
             order = np.argsort(block, kind="stable")
             cuts = np.searchsorted(block[order], np.arange(1, blocks))
             columns = [np.split(c[order], cuts) for c in (codes.astype(np.uint32), own, size, place)]
-            yield {"block": list(range(blocks))} | {n: [p.tobytes() for p in parts] for n, parts in zip(("code", "class", "size", "place"), columns)}
+            yield {"block": list(range(blocks))} | {
+                n: [to_bytes(p) for p in parts] for n, to_bytes, parts in zip(("code", "class", "size", "place"), (np.ndarray.tobytes, np.ndarray.tobytes, _pack, _pack), columns)
+            }
 
     return map_batches(documents.select("text"), deal, "block int, code binary, class binary, size binary, place binary").repartition(blocks, "block")
 
@@ -154,7 +164,8 @@ def _product(blocks: DataFrame, percent: int) -> DataFrame:
     """
 
     def multiply(batches):
-        parts = [[np.frombuffer(x, t) for x in column] for rows in batches for column, t in zip((rows["code"], rows["class"], rows["size"], rows["place"]), ("u4", "i8", "u4", "u4"))]
+        columns = (("code", np.frombuffer, "u4"), ("class", np.frombuffer, "i8"), ("size", _unpack, "u4"), ("place", _unpack, "u4"))
+        parts = [[read(x, t) for x in rows[name]] for rows in batches for name, read, t in columns]
         if not parts:
             return
         code, own, size, place = (np.concatenate([p for some in parts[i::4] for p in some]) for i in range(4))
@@ -183,6 +194,23 @@ def _product(blocks: DataFrame, percent: int) -> DataFrame:
     return map_batches(blocks, multiply, "a long, b long, shared long, code long, size long, size_b long, place long")
 
 
+def _that_can_link(product: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes whose ``shared`` shingles, added up over all blocks, leave room for a link.
+
+    A pair can't link if what it shares among the first shingles, and all that
+    follows in the set that goes on longer, is too little.  Shingles with long
+    lists aren't in the sums, so the smaller number of them is added.  Most
+    pairs met by chance and end here, after they were moved once.
+    """
+    lists = product.where("code >= 0").groupBy("a").agg(F.count("*").alias("lists"))
+    after = lambda size: F.ceil(F.col(size) * percent / 100) - 1
+    lacking = F.ceil(percent * (F.col("size") + F.col("size_b")) / (100 + percent)) - F.greatest(after("size"), after("size_b")) - F.col("shared")
+    pairs = product.where("code < 0").select("a", "b", "size", "size_b", "shared").repartition("a").groupBy("a", "b", "size", "size_b").agg(F.sum("shared").alias("shared"))
+    for side in ("a", "b"):
+        pairs = pairs.join(lists.toDF(side, "lists"), side, "left").where(F.coalesce("lists", F.lit(0)) >= lacking).drop("lists")
+    return pairs
+
+
 def _able(pairs: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` of documents that can link by their sizes and sketches, without these."""
     kept = [f for f in pairs.schema if f.name not in ("size", "size_b", "sketch", "sketch_b")]
@@ -227,14 +255,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _candidate_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and its shingles as 6-byte ``codes``, for all documents of ``wanted`` and perhaps some more."""
 
-    def mark(batches):
-        marks = np.zeros(MARKS, np.uint8)
-        for rows in batches:
-            marks[np.array(rows["doc_id"], np.int64) % MARKS] = 1
-        yield count_chunks(marks)
-
-    marked = add_up(map_batches(wanted, mark, "chunk int, counts binary"), "u1", "u1")
-    marks_of = documents.sparkSession.sparkContext.broadcast(np.packbits(marked > 0, bitorder="little"))
+    marks_of = documents.sparkSession.sparkContext.broadcast(mark_ids(wanted))
 
     def pick(batches):
         marks = marks_of.value
@@ -242,7 +263,7 @@ def _candidate_sets(documents: DataFrame, wanted: DataFrame, words: int) -> Data
             made = {"doc_id": [], "codes": []}
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 at = doc_id % MARKS
-                if len(marks) and marks[at // 8] >> (at % 8) & 1:
+                if marks[at // 8] >> (at % 8) & 1:
                     codes = shingles(text, words)
                     small = np.empty(len(codes), _CODE)
                     small["low"], small["high"] = codes & np.uint64(0xFFFFFFFF), codes >> np.uint64(32) & np.uint64(0xFFFF)
@@ -279,16 +300,8 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     product = _product(_blocks(documents, levels, total // BLOCK + 8, words, percent), percent).checkpoint()
     long = product.where("code >= 0").join(classes, F.col("a") == F.col("class")).select("code", F.col("first").alias("doc"), "size", "place", "sketch").checkpoint()
 
-    # A pair can't link if what it shares among the first shingles, and all that follows in the set that goes on
-    # longer, is too little.  Shingles with long lists aren't in the sums, so the smaller number of them is added.
-    lists = long.groupBy("doc").agg(F.count("*").alias("lists"))
-    pairs = product.where("code < 0").groupBy("a", "b", "size", "size_b").agg(F.sum("shared").alias("shared"))
-    after = lambda size: F.ceil(F.col(size) * percent / 100) - 1
-    room = F.greatest(after("size"), after("size_b")) + F.col("shared")
     pairs = (
-        pairs.join(classes.toDF("a", "first_a", "sketch"), "a").join(classes.toDF("b", "first_b", "sketch_b"), "b")
-        .join(lists.toDF("first_a", "lists_a"), "first_a", "left").join(lists.toDF("first_b", "lists_b"), "first_b", "left")
-        .where((room + F.least(F.coalesce("lists_a", F.lit(0)), F.coalesce("lists_b", F.lit(0)))) * (100 + percent) >= percent * (F.col("size") + F.col("size_b")))
+        _that_can_link(product, percent).join(classes.toDF("a", "first_a", "sketch"), "a").join(classes.toDF("b", "first_b", "sketch_b"), "b")
         .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"), "shared", "size", "size_b", "sketch", "sketch_b")
     )
     pairs = _able(pairs, percent).checkpoint()
@@ -317,7 +330,9 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     able = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
     mixed = members.join(others, "code").where((F.col("group_a") != F.col("group_b")) & able & ((F.col("group_a") == F.col("main")) | (F.col("a") < F.col("b"))))
     rest = _able(mixed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size", "size_b", "sketch", "sketch_b"), percent)
-    more = _links(apart.union(rest).distinct(), sets, percent)
+    left = apart.union(rest).distinct().checkpoint()
+    ends = left.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    more = _links(left, sets.where(may_be_marked(sets, "doc_id", mark_ids(ends))), percent)
 
     whole = connected_components(links.union(more))
     classes = classes.drop("sketch").join(whole, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component_id"))

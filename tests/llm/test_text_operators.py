@@ -208,6 +208,32 @@ def test_documents_with_a_common_phrase_are_not_compared_whole(spark, monkeypatc
     assert set(compared) == {(5, 31)}
 
 
+def test_pairs_met_by_chance_end_before_more_is_joined(spark):
+    row = lambda a, b, shared, code=-1: (a, b, shared, code, 100, 100, 0)
+    pairs = [row(1, 2, 1), row(1, 3, 5), row(1, 3, 6), row(4, 5, 8), row(4, 6, 8), row(7, 8, 12)]
+    lists = [row(a, a, 0, code) for a in (4, 5) for code in range(4)]
+    product = spark.createDataFrame(pairs + lists, "a long, b long, shared long, code long, size long, size_b long, place long")
+    # Of 100 and 100 shingles, 86 must be shared; up to 74 follow the first ones.
+    assert {(r.a, r.b, r.shared) for r in similarity._that_can_link(product, 75).collect()} == {(4, 5, 8), (7, 8, 12)}
+    assert {(r.a, r.b) for r in similarity._that_can_link(product.replace(6, 7, "shared"), 75).collect()} == {(1, 3), (4, 5), (7, 8)}
+
+
+def test_documents_without_copies_are_not_moved(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(40)]
+    rows = [(i - 10, t) for i, t in enumerate(texts)] + [(100, texts[3]), (101, texts[30]), (None, texts[5]), (2**62, "Alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    places = lambda df: {tuple(sorted(r.ids)) for r in df.groupBy(F.spark_partition_id()).agg(F.collect_list("doc_id").alias("ids")).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were very many copies
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted(kept.collect(), key=str) == sorted((r for r in docs.collect() if r.doc_id not in (100, 101)), key=str)
+        before = places(docs.where("doc_id not in (100, 101)"))
+        assert len(before) > 1 and before <= places(kept)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_words_that_are_learned_from_take_little_memory():
     lattice = languages.Lattice(["abab", "ba", "b"], languages.piece_finder({"▁": 1, "a": 2, "b": 3, "ab": 4}))
     for steps in (lattice.by_end, lattice.by_start):
