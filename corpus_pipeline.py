@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from equity_income.llm.batches import mark_ids, may_be_marked
+from equity_income.llm.batches import mark_ids, may_be_marked, text_apart, text_back
 from equity_income.llm.decontamination import remove_benchmark_text
 from equity_income.llm.languages import UNDETERMINED, identify_language
 from equity_income.llm.packing import pack_documents
@@ -25,15 +25,11 @@ from equity_income.session import work_dir
 LEAST_SCORE = 0.5
 
 
-def _whole(docs: DataFrame) -> Column:
-    """All columns as one, so that none can clash with those an operator adds."""
-    return F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a recognised language; texts that are null or have no letter go."""
-    read = identify_language(docs.select(_whole(docs), "doc_id", "text", "lang"), tokenizer_path("piece_bpe_32k.model"), fold(5) != 0, keep=["document"])
-    return read.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("document.*")
+    apart = text_apart(docs).select("*", "document.doc_id", "document.lang")
+    read = identify_language(apart, tokenizer_path("piece_bpe_32k.model"), fold(5) != 0, keep=["text", "document"])
+    return read.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*text_back(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +49,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their text replaced by its kind and ``n_chars`` counted anew."""
-    found = find_personal_data(docs.select(_whole(docs), "text"), mask=True, keep=["document"])
-    new = {"text": F.col("masked_text"), "n_chars": F.length("masked_text").cast("long")}
-    return found.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+    found = find_personal_data(text_apart(docs), mask=True, keep=["document"])
+    return found.select(*text_back(docs.columns, "masked_text", n_chars=F.length("masked_text").cast("long")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

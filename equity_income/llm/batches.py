@@ -63,10 +63,12 @@ def add_columns(df: DataFrame, inputs: list[str], prepare: Callable[[], Callable
     """
     added = T._parse_datatype_string(schema)
     kept = [f for f in df.schema if f.name.lower() not in {a.name.lower() for a in added} and (keep is None or f.name in keep)]
-    arrow, names = to_arrow_schema(added), [f.name for f in kept]
+    arrow = to_arrow_schema(added)
     out = T.StructType(kept + list(added))
-    # Inputs travel under names of their own, so a replaced column can also be an input.
-    given = [df[c].alias(f"__input_{i}") for i, c in enumerate(inputs)]
+    # Inputs that are passed on anyway travel once; others have names of their own, so a replaced column can also be an input.
+    kept_names = [f.name for f in kept]
+    given = [c for c in inputs if c not in kept_names]
+    places = [kept_names.index(c) if c in kept_names else len(kept) + given.index(c) for c in inputs]
 
     def run(batches):
         step = prepare()
@@ -74,12 +76,23 @@ def add_columns(df: DataFrame, inputs: list[str], prepare: Callable[[], Callable
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
                 columns = batch.columns
-                made = step(*(c.to_pylist() for c in columns[len(names):]))
+                made = step(*(columns[i].to_pylist() for i in places))
                 yield pa.RecordBatch.from_arrays(
-                    columns[: len(names)] + [pa.array(made[f.name], f.type) for f in arrow], names=names + [f.name for f in arrow]
+                    columns[: len(kept_names)] + [pa.array(made[f.name], f.type) for f in arrow], names=kept_names + [f.name for f in arrow]
                 )
 
-    return df.select(*(df[f"`{n}`"] for n in names), *given).mapInArrow(run, out)
+    return df.select(*(df[f"`{n}`"] for n in kept_names), *(df[c].alias(f"__input_{i}") for i, c in enumerate(given))).mapInArrow(run, out)
+
+
+def text_apart(df: DataFrame) -> DataFrame:
+    """``text``, and all other columns as one named ``document``, so that none can clash with those an operator adds."""
+    return df.select("text", F.struct(*(df[f"`{c}`"] for c in df.columns if c.lower() != "text")).alias("document"))
+
+
+def text_back(columns: list[str], text: str = "text", **new: Column) -> list[Column]:
+    """The ``columns`` that ``text_apart`` took apart, with the text from column ``text`` and ``new`` ones in place of their own."""
+    new = {"text": F.col(text)} | new
+    return [new.get(c.lower(), F.col(f"document.`{c}`")).alias(c) for c in columns]
 
 
 #: Parts into which a table of counts is cut, so that many tasks share the work of adding it up.

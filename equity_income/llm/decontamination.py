@@ -8,7 +8,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from equity_income.llm.batches import add_columns, alnum_words
+from equity_income.llm.batches import add_columns, alnum_words, text_apart, text_back
 from equity_income.session import ensure_checkpoint_dir
 
 WINDOW = 10
@@ -161,7 +161,6 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, remove: st
     """``documents`` without benchmark passages: whole documents that hold one go, or with ``remove="spans"`` only the hit words."""
     if remove not in ("documents", "spans"):
         raise ValueError("remove is 'documents' or 'spans'")
-    found = find_benchmark_text(documents.select(F.struct(*(documents[f"`{c}`"] for c in documents.columns)).alias("document"), "text"), benchmark, window, remove == "spans", ["document"])
     if remove == "documents":
-        return found.where("n_hit = 0").select("document.*")
-    return found.select(*(F.col("clean_text").alias(c) if c.lower() == "text" else F.col(f"document.`{c}`") for c in documents.columns))
+        return find_benchmark_text(text_apart(documents), benchmark, window, keep=["text", "document"]).where("n_hit = 0").select(*text_back(documents.columns))
+    return find_benchmark_text(text_apart(documents), benchmark, window, True, ["document"]).select(*text_back(documents.columns, "clean_text"))

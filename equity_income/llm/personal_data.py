@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from importlib import resources
 
 import numpy as np
@@ -67,8 +68,8 @@ def listed(spans: list[Span]) -> str:
 _WORD = re.compile(r"\S+")
 _AT, _DOT = re.compile(r"\bat\b", re.IGNORECASE), re.compile(r"\bdot\b|\w\.\w", re.IGNORECASE)
 _PLAIN_WORD = re.compile("([A-ZÀ-ÖØ-Þ]?)([a-zà-öø-ÿ]+)([.,]?)")
-#: Words whose scores one task remembers, and words that it tags at once.
-REMEMBERED, TOGETHER = 1_000_000, 400_000
+#: Words that one process remembers, words among them whose scores differ, and words that it tags at once.
+REMEMBERED, DIFFERENT, TOGETHER = 200_000, 100_000, 200_000
 _RUNS = [(re.compile(p), s) for p, s in ((r"[a-zà-öø-ÿ]+", "a"), (r"[A-ZÀ-ÖØ-Þ]+", "A"), (r"[0-9]+", "9"))]
 TAGS = ("", *KINDS)
 
@@ -118,7 +119,7 @@ class SpanTagger:
         self.names: dict[str, int] = {}
         self.places: dict[str, int] = {}
         self.alike: dict[tuple | str, int] = {}
-        self.scores: list[np.ndarray] = []
+        self.scores = np.zeros((0, 1 + len(_STEPS), len(TAGS)))
         rows = [_features(words) for words, _ in known]
         for name in (n for row in rows for here in row for n in here):
             self.names.setdefault(name, len(self.names))
@@ -197,20 +198,33 @@ class SpanTagger:
         key = (plain[1] != "", min(len(plain[1] + plain[2]) // 5, 3), plain[3]) if plain and not any(f"{step} {beside}" in self.names for step in _STEPS) else w
         if key not in self.alike:
             shape, own = _alone(w)
-            self.alike[key] = len(self.scores)
-            self.scores.append(self._sums(own, *([f"{step} {beside}", f"{step} {shape}"] for step in _STEPS)))
+            self.alike[key] = at = len(self.alike) + 1
+            if at == len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            self.scores[at] = self._sums(own, *([f"{step} {beside}", f"{step} {shape}"] for step in _STEPS))
         return self.alike[key]
 
-    def tags(self, rows: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest tags of each row of words (Viterbi), rows of similar length together."""
-        if not self.scores or len(self.places) > REMEMBERED:
-            self.places, self.alike = {}, {}
-            self.scores = [self._sums([], *([f"{step} none"] for step in _STEPS))]
-        for w in set().union(*rows).difference(self.places):
+    def _row(self, words: list[str]) -> np.ndarray:
+        """The place of each word."""
+        if len(self.places) > REMEMBERED:
+            self.places = {}
+        for w in set(words).difference(self.places):
             self.places[w] = self._place(w)
-        scores = np.array(self.scores)
+        return np.fromiter(map(self.places.__getitem__, words), np.int32, len(words))
+
+    def tags(self, texts: Iterable[list[str]]) -> list[np.ndarray]:
+        """The likeliest tags of each row of words (Viterbi), rows of similar length together.
+
+        Of each row, only the places of its words are kept, so the words of all rows are never in memory together.
+        """
+        if not len(self.scores) or len(self.alike) > DIFFERENT:
+            self.places, self.alike = {}, {}
+            self.scores = np.zeros((1024, *self.scores.shape[1:]))
+            self.scores[0] = self._sums([], *([f"{step} none"] for step in _STEPS))
+        rows = [self._row(words) for words in texts]
+        scores = self.scores
         made: list[np.ndarray] = [np.zeros(0, np.int64)] * len(rows)
-        order = sorted((i for i, r in enumerate(rows) if r), key=lambda i: len(rows[i]))
+        order = sorted((i for i, r in enumerate(rows) if len(r)), key=lambda i: len(rows[i]))
         while order:
             # Padded batches hold a bounded number of words; a single long row may be larger.
             size = len(rows[order[-1]])
@@ -218,9 +232,9 @@ class SpanTagger:
             del order[-len(some) :]
             lengths = np.array([len(rows[i]) for i in some])
             # Place 0 stands for no word, before and after each row.
-            x = np.zeros((len(some), size + 3), np.int64)
+            x = np.zeros((len(some), size + 3), np.int32)
             for own, i in zip(x, some):
-                own[2 : len(rows[i]) + 2] = [self.places[w] for w in rows[i]]
+                own[2 : len(rows[i]) + 2] = rows[i]
             score = scores[x[:, 2:-1], 0]
             for k, step in enumerate(_STEPS, 1):
                 score += scores[x[:, 2 + step : 2 + step + size], k]
@@ -272,10 +286,9 @@ def _whole_number(span: str) -> bool:
 
 def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
     """Spans that the tagger finds in each text: runs of words with one tag; a further whole phone number starts a new span."""
-    places = [[m.span() for m in _WORD.finditer(text)] for text in texts]
     found: list[list[Span]] = [[] for _ in texts]
-    for i, (row, tags) in enumerate(zip(places, tagger.tags([_WORD.findall(text) for text in texts]))):
-        text, free = texts[i], 0
+    for i, (text, tags) in enumerate(zip(texts, tagger.tags(map(_WORD.findall, texts)))):
+        free, row = 0, [m.span() for m in _WORD.finditer(text)] if tags.any() else []
         for t in np.flatnonzero(tags).tolist():
             if t < free:
                 continue

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from equity_income.llm import chat, decontamination, fingerprints, languages, neural, packing, personal_data, queries, similarity, tokens, urls
+from equity_income.llm import batches, chat, decontamination, fingerprints, languages, neural, packing, personal_data, queries, similarity, tokens, urls
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, score double, document string"
 LONG = "ein sehr langes Wort und noch eins " * 3000
@@ -357,6 +358,23 @@ def test_tagger_on_unseen_lines(spark):
     assert hits >= 10 and alarms <= 1, (hits, misses, alarms)
 
 
+def test_words_of_all_texts_are_never_in_memory_together():
+    tagger = personal_data.SpanTagger(["write to [email|me at home dot net] today"], rounds=5)
+    texts = [" ".join(f"word{n % 3000}" for n in range(i, i + 1000)) for i in range(300)]
+    tracemalloc.start()
+    personal_data.tagged_spans(tagger, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45e6, peak
+
+
+def test_texts_that_are_passed_on_travel_once(spark):
+    made = batches.add_columns(documents(spark, ODD), ["text", "score"], lambda: lambda texts, scores: {"score": [len(t or "") + s for t, s in zip(texts, scores)]}, "score double")
+    assert [(r.text, r.score, r.document) for r in made.orderBy("doc_id").collect()] == [(t, len(t or "") + 0.5, "kept") for t in ODD]
+    given = made._jdf.queryExecution().analyzed().children().head().output().toString()
+    assert given.count("text") == 1 and given.count("__input") == 1, given
+
+
 def test_spans_that_overlap_are_cut_in_one_sweep():
     rng = random.Random(6)
     for _ in range(300):
